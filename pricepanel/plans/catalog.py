@@ -112,3 +112,27 @@ def price_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_to_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_means(Tables(spark, tables_dir).daily_prices)
+
+
+def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search documents of the registry, written as JSON lines (NULL fields kept) and returned."""
+    from pricepanel import session
+    from pricepanel.operators.search import search_documents
+    from pricepanel.sources import sinks
+
+    docs = search_documents(Tables(spark, tables_dir).card_registry)
+    path = session.new_run_folder(spark, "search_documents")
+    sinks.write_json_lines(docs, path)
+    return spark.read.schema(docs.schema).json(path)
+
+
+def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricepanel.operators.search import search_catalog as run_search, search_documents
+
+    t = Tables(spark, tables_dir)
+    return run_search(search_documents(t.card_registry), t.search_queries)
+
+
+def features_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return mkt.features_as_of(clean_monthly(t.monthly_prices), t.forecast_requests)
