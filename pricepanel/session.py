@@ -81,9 +81,10 @@ def table_store(spark: SparkSession) -> str:
     configured = spark.conf.get(TABLE_STORE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    # checkpoint dirs carry a per-application uuid leaf; keep tables beside it
-    return f"{base}/pricepanel-tables"
+    # the configured checkpoint folder is shared by applications; the context's
+    # checkpoint directory adds a per-application leaf
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/pricepanel-tables"
 
 
 def new_run_folder(spark: SparkSession, kind: str) -> str:
