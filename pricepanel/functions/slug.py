@@ -17,10 +17,11 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def ascii_fold(texts: pd.Series) -> pd.Series:
     """NFKD-decompose and drop every non-ASCII character."""
     return texts.map(lambda t: None if t is None else
