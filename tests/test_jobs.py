@@ -121,7 +121,15 @@ def planted_rows(spark, n=600):
     for row in data:
         for b in bools:
             row[b] = row[b] > 0.5
-    return spark.createDataFrame(data)
+    from pyspark.sql import types as T
+
+    fields = [T.StructField(f, T.BooleanType() if f in bools else T.DoubleType()) for f in fc.NUMERIC
+              if f not in ("monthly_price",)]
+    fields += [T.StructField(c, T.StringType()) for c in ("rarity", "variant", "set_id", "card_id")]
+    fields += [T.StructField("price_date", T.DateType()), T.StructField(fc.LABEL, T.DoubleType()),
+               T.StructField("monthly_price", T.DoubleType()), T.StructField("next_3m_price", T.DoubleType())]
+    schema = T.StructType(fields)
+    return spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in data], schema)
 
 
 def test_model_learns_planted_signal_and_reloads_identically(spark):
