@@ -27,6 +27,10 @@ MART_COLUMNS = [
     "month_of_year", "price_vs_set_index", "next_1m_price", "next_3m_price", "next_6m_price",
 ]
 
+# Registry columns the mart carries.
+REGISTRY_FIELDS = ["name", "set_id", "set_name", "set_release_date", "rarity", "is_specialty_set",
+                   "packs_per_specific_card"]
+
 PANEL_COLUMNS = ["card_id", "variant", "price_date", "monthly_price", "name", "set_id", "set_name",
                  "set_release_date", "rarity", "is_specialty_set", "packs_per_specific_card", "daily_price",
                  "launch_price", "price_running_max"]

@@ -45,23 +45,23 @@ def forward_price_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return mt.calendar_features(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry))
+    return mt.calendar_features(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry, ["set_release_date"]))
 
 
 def price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return mt.price_panel(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry),
+    return mt.price_panel(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry, mt.REGISTRY_FIELDS),
                           daily_to_monthly(t.daily_prices))
 
 
 def set_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return mt.set_price_index(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry))
+    return mt.set_price_index(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry, ["set_id"]))
 
 
 def price_vs_set_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return mt.price_vs_set_index(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry))
+    return mt.price_vs_set_index(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry, ["set_id"]))
 
 
 def set_hype_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,10 +95,20 @@ def attach_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.attach_interest(clean_monthly(t.monthly_prices), monthly_interest_frame(spark, tables_dir))
 
 
-def feature_mart_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 50-column mart as a lazy DataFrame (not stored)."""
+def feature_mart_frame(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
+    """The 50-column mart as a DataFrame (not stored).
+
+    With ``materialize`` the cleaned monthly prices are checkpointed first:
+    the set index, set scores and release dates all read them, and a
+    checkpoint replaces three scans and de-duplication shuffles of the raw
+    table by one, cutting the lineage as well.
+    """
     t = Tables(spark, tables_dir)
-    return mt.build_feature_mart(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry),
+    monthly = clean_monthly(t.monthly_prices)
+    if materialize:
+        session.checkpoint_dir(spark)
+        monthly = monthly.checkpoint(eager=True)
+    return mt.build_feature_mart(monthly, registry_by_key(t.card_registry, mt.REGISTRY_FIELDS),
                                  t.card_registry, daily_to_monthly(t.daily_prices),
                                  monthly_interest_frame(spark, tables_dir))
 

@@ -24,15 +24,18 @@ def scan_registry(registry_raw: DataFrame) -> DataFrame:
     )
 
 
-def registry_by_key(registry_raw: DataFrame) -> DataFrame:
+def registry_by_key(registry_raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One registry row per ``(card_id, variant)`` with the variant defaulted.
 
     Among repeated keys the row with the highest market price wins (NULL
     lowest); the remaining columns break ties so the choice is repeatable.
-    Output: ``card_id, variant, stored_variant`` and every other registry
-    column.  A partial aggregate, so repeated rows collapse before the shuffle.
+    Output: ``card_id, variant, tcgplayer_market_price, stored_variant`` and the
+    other registry columns (only those in ``keep`` when given, so the scan
+    reads no more).  A partial aggregate: repeated rows collapse before the
+    shuffle.
     """
-    others = [c for c in REGISTRY_COLUMNS if c not in ("id", "variant", "tcgplayer_market_price")]
+    others = [c for c in REGISTRY_COLUMNS if c not in ("id", "variant", "tcgplayer_market_price")
+              and (keep is None or c in keep)]
     keyed = registry_raw.select(
         F.col("id").alias("card_id"), default_variant("variant").alias("variant"),
         F.col("variant").alias("stored_variant"), "tcgplayer_market_price", *others)
