@@ -173,7 +173,10 @@ def build_feature_mart(monthly: DataFrame, registry_keyed: DataFrame, registry_r
     panel = attach_metadata(monthly, registry_keyed, daily_monthly)
     feats = series_indicators(panel)
     index = set_price_index(monthly, registry_keyed)
-    release = release_features(monthly, set_hype_scores(monthly, registry_raw))
+    # One row per distinct price date: bounded by the calendar, never by the
+    # number of series.  Broadcasting it keeps the wide mart rows from being
+    # shuffled onto the few dozen month keys a price-date join would use.
+    release = F.broadcast(release_features(monthly, set_hype_scores(monthly, registry_raw)))
     scores = F.broadcast(interest.select(F.col("trend_date").alias("_month"), "interest_score"))
     out = (feats.join(index.select("set_id", "price_date", "set_price_index"), ["set_id", "price_date"], "left")
            .join(release, "price_date", "left")

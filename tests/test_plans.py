@@ -47,3 +47,14 @@ def test_indicators_share_one_series_exchange(spark, sf001):
 def test_single_series_lookup_pushes_filter_to_scan(spark, sf001):
     plan = plan_of(job("price_history")(spark, sf001, card_id="et1-1", variant="normal"))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(id,et1-1\)", plan)
+
+
+def test_mart_is_never_shuffled_on_price_date_alone(spark, sf001):
+    from pricepanel.plans import mart
+
+    df = mart.feature_mart_frame(spark, sf001, materialize=False)
+    df.write.format("noop").mode("overwrite").save()
+    plan = plan_of(df)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert not [e for e in exchanges if re.fullmatch(r"price_date#\d+, \d+", e)], exchanges
+    assert "SortMergeJoin" not in plan.split("Window")[0]
