@@ -151,6 +151,27 @@ def naive_residuals(test: DataFrame) -> DataFrame:
     return test.select((F.col("monthly_price") - F.col("next_3m_price")).alias("error"))
 
 
+def model_vs_naive(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """One row: dollar errors of the model and of the no-change forecast on the same test rows.
+
+    Both forecasts are scored in one pass over the test rows; ``mae_ratio``
+    below 1 (and ``beats_naive``) means the model earns its keep.
+    """
+    scored = predict(model, test).select(
+        (F.col("monthly_price") * F.exp("prediction") - F.col("next_3m_price")).alias("model_error"),
+        (F.col("monthly_price") - F.col("next_3m_price")).alias("naive_error"))
+    totals = scored.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.abs("model_error")).alias("model_mae"),
+        F.sqrt(F.avg(F.col("model_error") * F.col("model_error"))).alias("model_rmse"),
+        F.avg(F.abs("naive_error")).alias("naive_mae"),
+        F.sqrt(F.avg(F.col("naive_error") * F.col("naive_error"))).alias("naive_rmse"))
+    return totals.withColumns({
+        "mae_ratio": F.try_divide(F.col("model_mae"), F.col("naive_mae")),
+        "beats_naive": F.col("model_mae") < F.col("naive_mae"),
+    })
+
+
 def worst_predictions(residuals: DataFrame, k: int = 10) -> DataFrame:
     """The k rows with the largest absolute error (a distributed top-k), ranked from 1."""
     order = [F.col("abs_error").desc(), F.col("card_id").asc(), F.col("variant").asc(), F.col("price_date").asc()]

@@ -169,6 +169,12 @@ def evaluate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.dollar_errors(fc.prediction_residuals(model, _test_rows(spark, tables_dir)))
 
 
+def model_beats_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecaster's dollar errors beside the no-change forecast's, on the same test rows."""
+    model, _ = trained_model(spark, tables_dir)
+    return fc.model_vs_naive(model, _test_rows(spark, tables_dir))
+
+
 def prediction_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = trained_model(spark, tables_dir)
     return fc.prediction_residuals(model, _test_rows(spark, tables_dir))

@@ -100,3 +100,37 @@ def start(spark: SparkSession, feed_path: str, registry: DataFrame, output: str,
 def read_output(spark: SparkSession, output: str) -> DataFrame:
     """Final rows of the stream: ``id, variant, market_price, date``."""
     return spark.read.schema(OUTPUT_SCHEMA).parquet(output).select("id", "variant", "market_price", "date")
+
+
+QUARANTINE_SCHEMA = ("id string, variant string, market_price double, date date, fetched_at timestamp, "
+                     "batch_id long")
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Late rows the stream set aside, one row per quarantined price entry, with the batch that saw it."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+
+
+def late_landings(late: DataFrame, output: DataFrame) -> DataFrame:
+    """Per run date: what was quarantined as late and which series still lack an on-time price.
+
+    ``late_rows`` counts quarantined price entries as landed (repeated
+    landings included), ``late_series`` the distinct ``(id, variant)`` among
+    them, and ``uncovered_series`` those with no on-time row for that date in
+    the stream's output -- the keys a batch catch-up has to fill.  The output
+    table is only semi-joined with the late keys, so it is never shuffled
+    against the (much smaller) quarantine as a whole; adaptive execution
+    broadcasts the late keys when they are small.
+    """
+    keys = ["id", "variant", "date"]
+    late_keys = late.select(*keys).distinct()
+    covered = (output.select(*keys).join(late_keys, keys, "left_semi")
+               .withColumn("_covered", F.lit(True)))
+    flagged = late.join(covered, keys, "left")
+    series = F.struct("id", "variant")
+    return (flagged.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("late_rows"),
+                 F.count_distinct(series).alias("late_series"),
+                 F.count_distinct(F.when(F.col("_covered").isNull(), series)).alias("uncovered_series"),
+                 F.min("fetched_at").alias("first_fetched_at"),
+                 F.max("fetched_at").alias("last_fetched_at")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import tempfile
 
 from pyspark.ml import PipelineModel
@@ -149,3 +151,43 @@ def test_model_learns_planted_signal_and_reloads_identically(spark):
     assert max(weights, key=lambda p: p[1])[0] == "price_change_3m_pct"
     unseen = test.withColumn("set_id", F.lit("never-seen")).withColumn("rarity", F.lit(None).cast("string"))
     assert fc.predict(model, unseen).filter(F.col("prediction").isNull()).count() == 0
+
+
+def test_model_vs_naive_matches_errors_computed_by_hand(spark):
+    rows = planted_rows(spark)
+    train, test = rows.filter(F.col("card_id") < "c4"), rows.filter(F.col("card_id") >= "c4")
+    model = fc.fit_forecaster(train, fc.Settings(trees=20, learning_rate=0.3, max_depth=3))
+    got = fc.model_vs_naive(model, test).first()
+    scored = fc.predict(model, test).select("monthly_price", "next_3m_price", "prediction").collect()
+    model_err = [r["monthly_price"] * math.exp(r["prediction"]) - r["next_3m_price"] for r in scored]
+    naive_err = [r["monthly_price"] - r["next_3m_price"] for r in scored]
+    n = len(scored)
+    assert got["test_rows"] == n
+    assert math.isclose(got["model_mae"], sum(abs(e) for e in model_err) / n, rel_tol=1e-9)
+    assert math.isclose(got["model_rmse"], math.sqrt(sum(e * e for e in model_err) / n), rel_tol=1e-9)
+    assert math.isclose(got["naive_mae"], sum(abs(e) for e in naive_err) / n, rel_tol=1e-9)
+    assert math.isclose(got["naive_rmse"], math.sqrt(sum(e * e for e in naive_err) / n), rel_tol=1e-9)
+    assert got["beats_naive"] and got["mae_ratio"] < 1
+
+
+def test_late_landings_per_run_date(spark):
+    ts = dt.datetime
+    late = spark.createDataFrame([
+        # a late repeat of a key that also landed on time: covered
+        ("c1", "normal", 5.5, dt.date(2026, 5, 1), ts(2026, 5, 6, 1), 0),
+        ("c1", "normal", 5.5, dt.date(2026, 5, 1), ts(2026, 5, 7, 2), 1),
+        # a key that only ever landed late: uncovered
+        ("c2", "holofoil", 9.0, dt.date(2026, 5, 1), ts(2026, 5, 5, 0), 0),
+        ("c2", "holofoil", 8.0, dt.date(2026, 5, 2), ts(2026, 5, 9, 0), 1),
+    ], stream.QUARANTINE_SCHEMA)
+    output = spark.createDataFrame([
+        ("c1", "normal", 5.0, dt.date(2026, 5, 1)),
+        ("c2", "holofoil", 9.5, dt.date(2026, 5, 2)),
+    ], "id string, variant string, market_price double, date date")
+    got = {r["date"]: r.asDict() for r in stream.late_landings(late, output).collect()}
+    assert set(got) == {dt.date(2026, 5, 1), dt.date(2026, 5, 2)}
+    first = got[dt.date(2026, 5, 1)]
+    assert (first["late_rows"], first["late_series"], first["uncovered_series"]) == (3, 2, 1)
+    assert (first["first_fetched_at"], first["last_fetched_at"]) == (ts(2026, 5, 5, 0), ts(2026, 5, 7, 2))
+    second = got[dt.date(2026, 5, 2)]
+    assert (second["late_rows"], second["late_series"], second["uncovered_series"]) == (1, 1, 0)
