@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pricepanel.sources.registry import registry_by_key
 
 PAGE_SIZE = 10
+# Hash buckets a query's matches are spread over before the per-query ranking.
+RANK_BUCKETS = 64
 WHITESPACE = r"\s+"
 
 
@@ -44,7 +46,28 @@ def document_prefixes(documents: DataFrame) -> DataFrame:
     ).select("prefix", "object_id", (F.col("prefix") == F.col("word")).alias("exact"))
 
 
-def search_catalog(documents: DataFrame, queries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def ranked_page_candidates(matches: DataFrame, page_size: int = PAGE_SIZE,
+                           buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Per query, its matches that can reach its deepest requested page, with their 1-based rank.
+
+    Order: exact word hits descending, then object id.  A query matching a
+    large share of the catalog must not be ranked in one task, so the top-N
+    (N = rows up to the deepest page) is taken twice: first within each
+    ``(query, bucket)``, the bucket a hash of the object id, then over the
+    at most ``buckets * N`` survivors of each query.  The order is total, so
+    the overall top N is contained in the union of the per-bucket top Ns.
+    """
+    order = [F.col("exact_hits").desc(), F.col("object_id").asc()]
+    limit = (F.col("max_page") + 1) * page_size
+    bucketed = matches.withColumn("_bucket", F.pmod(F.xxhash64("object_id"), F.lit(buckets)))
+    local = (bucketed.withColumn("_r", F.row_number().over(Window.partitionBy("qkey", "_bucket").orderBy(*order)))
+             .filter(F.col("_r") <= limit))
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("qkey").orderBy(*order)).cast("long"))
+    return ranked.filter(F.col("rank") <= limit).drop("_bucket", "_r")
+
+
+def search_catalog(documents: DataFrame, queries: DataFrame, page_size: int = PAGE_SIZE,
+                   rank_buckets: int = RANK_BUCKETS) -> DataFrame:
     """Each query's requested page of matching documents, ranked by exact word hits, then object id.
 
     Every query word must be a prefix of some document word.  Output
@@ -63,10 +86,7 @@ def search_catalog(documents: DataFrame, queries: DataFrame, page_size: int = PA
         F.count(F.lit(1)).alias("matched"), F.sum("exact").cast("long").alias("exact_hits"),
         F.first("nwords").alias("nwords"), F.first("max_page").alias("max_page"))
     matches = per_doc.filter(F.col("matched") == F.col("nwords"))
-    w = Window.partitionBy("qkey").orderBy(F.col("exact_hits").desc(), F.col("object_id").asc())
-    ranked = (matches.withColumn("rank", F.row_number().over(w).cast("long"))
-              .filter(F.col("rank") <= (F.col("max_page") + 1) * page_size))
-    wanted = q.select("query_id", "page", "qkey")
-    out = wanted.join(ranked, "qkey").filter(
-        (F.col("rank") > F.col("page") * page_size) & (F.col("rank") <= (F.col("page") + 1) * page_size))
+    ranked = ranked_page_candidates(matches, page_size, rank_buckets).withColumn(
+        "page", ((F.col("rank") - 1) / page_size).cast("int"))
+    out = q.select("query_id", "page", "qkey").join(ranked, ["qkey", "page"])
     return out.select("query_id", "rank", "object_id", "exact_hits")

@@ -206,3 +206,37 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     got = sorted(ind.moving_average_features(clean_monthly(raw)).collect())
     want = sorted(ind.moving_average_features(monthly(spark, GAPPED)).collect())
     assert got == want
+
+
+def brute_force_search(docs, queries, page_size=10):
+    """Search by the definition: every query word a prefix of a document word; rank by exact hits, then id."""
+    out = []
+    for qid, text, page in queries:
+        qwords = text.lower().split()
+        if not qwords:
+            continue
+        found = []
+        for object_id, name, set_name, variant, rarity in docs:
+            dwords = " ".join(x for x in (name, set_name, variant, rarity) if x is not None).lower().split()
+            if all(any(d.startswith(w) for d in dwords) for w in qwords):
+                found.append((-sum(w in dwords for w in qwords), object_id))
+        for rank, (neg_hits, object_id) in enumerate(sorted(found), start=1):
+            if page * page_size < rank <= (page + 1) * page_size:
+                out.append((qid, rank, object_id, -neg_hits))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 3, 64])
+def test_search_pages_match_brute_force_when_one_query_matches_most_documents(spark, buckets):
+    from pricepanel.operators.search import search_catalog
+
+    docs = [(f"c{i:03d}_normal", f"alpha {'beta' if i % 3 else 'bet'} {i}", "Base Set", "normal",
+             None if i % 7 == 0 else "Rare") for i in range(60)]
+    docs.append(("z1_holofoil", "gamma", "Other", "holofoil", "Rare"))
+    queries = [(1, "al", 0), (2, "al", 2), (3, "AL bet", 1), (4, "  alpha   beta ", 4), (5, "rare", 5),
+               (6, "", 0), (7, "bet", 0), (8, "al", 9), (9, "gam hol", 0), (10, "al", 2)]
+    doc_df = spark.createDataFrame(docs, "object_id string, name string, set_name string, variant string, "
+                                         "rarity string")
+    q_df = spark.createDataFrame(queries, "query_id long, query string, page int")
+    got = search_catalog(doc_df, q_df, rank_buckets=buckets).collect()
+    assert sorted(tuple(r) for r in got) == brute_force_search(docs, queries)
