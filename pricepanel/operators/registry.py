@@ -30,28 +30,26 @@ def _exploded(cards: DataFrame) -> DataFrame:
     return cards.select("card", F.explode_outer(c["tcgplayer"]["prices"]).alias("variant", "px"))
 
 
-def explode_registry_variants(feed: DataFrame, run_date=None, min_price: float = MIN_PRICE,
-                              require_url: bool = False) -> DataFrame:
-    """One row per card and variant whose market price is strictly above ``min_price``.
+def latest_cards(feed: DataFrame, run_date=None) -> DataFrame:
+    """The latest usable payload per card id (of ``run_date`` when given), parsed."""
+    return latest_payload_per_card(parse_feed(feed), run_date)
 
-    Cards come from the usable payloads (of ``run_date`` when given), the
-    latest per card id.  With ``require_url`` cards without a marketplace URL
-    give nothing.
-    """
-    cards = latest_payload_per_card(parse_feed(feed), run_date)
+
+def variants_above_floor(cards: DataFrame, min_price: float = MIN_PRICE, require_url: bool = False) -> DataFrame:
+    """One row per card of ``cards`` and variant whose market price is strictly above ``min_price``."""
     rows = _exploded(cards).filter(F.col("px.market") > F.lit(float(min_price)))
     if require_url:
         rows = rows.filter(F.col("card.tcgplayer.url").isNotNull())
     return rows.select(*card_columns()[:10], "variant", F.col("px.market").alias("tcgplayer_market_price"))
 
 
-def explode_with_placeholders(feed: DataFrame, run_date=None, min_price: float = MIN_PRICE) -> DataFrame:
-    """Like the floor filter, plus one unpriced placeholder row for a card listed with a URL and no prices.
+def variants_with_placeholders(cards: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
+    """Variants above the floor plus one unpriced placeholder for a card listed with a URL and no prices.
 
     No URL: no row.  Prices present but none above the floor: no row.
     """
-    cards = latest_payload_per_card(parse_feed(feed), run_date).filter(F.col("card.tcgplayer.url").isNotNull())
-    rows = _exploded(cards).filter(F.col("variant").isNull() | (F.col("px.market") > F.lit(float(min_price))))
+    rows = _exploded(cards.filter(F.col("card.tcgplayer.url").isNotNull()))
+    rows = rows.filter(F.col("variant").isNull() | (F.col("px.market") > F.lit(float(min_price))))
     c = F.col("card")
     return rows.select(
         c["id"].alias("id"), c["name"].alias("name"), c["number"].alias("number"), c["rarity"].alias("rarity"),
@@ -61,6 +59,22 @@ def explode_with_placeholders(feed: DataFrame, run_date=None, min_price: float =
         "variant", F.col("px.market").alias("tcgplayer_market_price"))
 
 
+def explode_registry_variants(feed: DataFrame, run_date=None, min_price: float = MIN_PRICE,
+                              require_url: bool = False) -> DataFrame:
+    """One row per card and variant whose market price is strictly above ``min_price``.
+
+    Cards come from the usable payloads (of ``run_date`` when given), the
+    latest per card id.  With ``require_url`` cards without a marketplace URL
+    give nothing.
+    """
+    return variants_above_floor(latest_cards(feed, run_date), min_price, require_url)
+
+
+def explode_with_placeholders(feed: DataFrame, run_date=None, min_price: float = MIN_PRICE) -> DataFrame:
+    """Like the floor filter, plus one unpriced placeholder row for a card listed with a URL and no prices."""
+    return variants_with_placeholders(latest_cards(feed, run_date), min_price)
+
+
 def _specialty_lookup(rules: DataFrame) -> DataFrame:
     return small_side(rules.filter(F.col("is_specialty")).select(F.col("set_id").alias("_spec_set"))
                       .distinct())
@@ -188,18 +202,22 @@ def replace_placeholders(registry: DataFrame, priced: DataFrame, rules: DataFram
     return align_registry(kept).unionByName(enriched)
 
 
-def refresh_registry(registry: DataFrame, feed: DataFrame, card_sets: DataFrame, rules: DataFrame,
-                     rates: DataFrame, run_date=None, min_price: float = MIN_PRICE) -> DataFrame:
-    """The daily registry update.
+def refresh_registry(registry: DataFrame, cards: DataFrame, card_sets: DataFrame, rules: DataFrame,
+                     rates: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
+    """The daily registry update from ``cards``, the run's latest payload per card (``latest_cards``).
 
     1. Replace placeholders of sets now priced in the feed.
     2. Add sets new to the feed (cards above the floor, placeholders for
        unpriced cards), enriched as their own batch.
     3. Overwrite set series and images from the set list.
+
+    Both steps read ``cards``; callers materialize it once (a checkpoint), so
+    the feed -- the largest input -- is parsed and reduced to one row per
+    card a single time.
     """
-    priced = explode_registry_variants(feed, run_date, min_price, require_url=True)
+    priced = variants_above_floor(cards, min_price, require_url=True)
     step1 = replace_placeholders(align_registry(registry), priced, rules, rates)
     fresh = new_sets(card_sets, step1).select("set_id")
-    arrivals = explode_with_placeholders(feed, run_date, min_price).join(fresh, "set_id", "left_semi")
+    arrivals = variants_with_placeholders(cards, min_price).join(fresh, "set_id", "left_semi")
     step2 = align_registry(append_registry(step1, arrivals, rules, rates))
     return backfill_set_details(step2, card_sets)

@@ -123,11 +123,17 @@ def append_registry(spark: SparkSession, tables_dir: str, run_date=FEED_RUN_DATE
     return reg.append_registry(t.card_registry, arrivals, t.set_rules, t.slot_rates)
 
 
+def run_cards(spark: SparkSession, feed: DataFrame, run_date) -> DataFrame:
+    """The run's latest payload per card, checkpointed: the registry refresh reads it in several places."""
+    session.checkpoint_dir(spark)
+    return reg.latest_cards(feed, run_date).checkpoint(eager=True)
+
+
 def refresh_registry(spark: SparkSession, tables_dir: str, run_date=FEED_RUN_DATE) -> DataFrame:
     """The daily registry update, stored as a new registry version."""
     t = Tables(spark, tables_dir)
-    refreshed = reg.refresh_registry(t.card_registry, t.card_feed, t.card_sets, t.set_rules, t.slot_rates,
-                                     run_date)
+    refreshed = reg.refresh_registry(t.card_registry, run_cards(spark, t.card_feed, run_date), t.card_sets,
+                                     t.set_rules, t.slot_rates)
     return store_registry(spark, refreshed)
 
 

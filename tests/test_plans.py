@@ -58,3 +58,15 @@ def test_mart_is_never_shuffled_on_price_date_alone(spark, sf001):
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert not [e for e in exchanges if re.fullmatch(r"price_date#\d+, \d+", e)], exchanges
     assert "SortMergeJoin" not in plan.split("Window")[0]
+
+
+def test_registry_refresh_parses_the_feed_once(spark, sf001):
+    from pricepanel.operators import registry as reg
+    from pricepanel.plans.registry import FEED_RUN_DATE, run_cards
+    from pricepanel.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    cards = run_cards(spark, t.card_feed, FEED_RUN_DATE)
+    df = reg.refresh_registry(t.card_registry, cards, t.card_sets, t.set_rules, t.slot_rates)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "card_feed" not in plan and "from_json" not in plan
