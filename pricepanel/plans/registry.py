@@ -109,9 +109,15 @@ def unmapped_rarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.unmapped_rarities(t.card_registry, t.slot_rates)
 
 
+def run_cards(spark: SparkSession, feed: DataFrame, run_date) -> DataFrame:
+    """The run's latest payload per card, checkpointed: the registry refresh reads it in several places."""
+    session.checkpoint_dir(spark)
+    return reg.latest_cards(feed, run_date).checkpoint(eager=True)
+
+
 def replace_placeholders(spark: SparkSession, tables_dir: str, run_date=FEED_RUN_DATE) -> DataFrame:
     t = Tables(spark, tables_dir)
-    priced = reg.explode_registry_variants(t.card_feed, run_date, reg.MIN_PRICE, require_url=True)
+    priced = reg.variants_above_floor(run_cards(spark, t.card_feed, run_date), reg.MIN_PRICE, require_url=True)
     return reg.replace_placeholders(t.card_registry, priced, t.set_rules, t.slot_rates)
 
 
@@ -119,16 +125,11 @@ def append_registry(spark: SparkSession, tables_dir: str, run_date=FEED_RUN_DATE
     """Append the feed's rows of sets new to the registry (with placeholders), enriched as one batch."""
     t = Tables(spark, tables_dir)
     fresh = reg.new_sets(t.card_sets, t.card_registry).select("set_id")
-    arrivals = reg.explode_with_placeholders(t.card_feed, run_date).join(fresh, "set_id", "left_semi")
+    cards = run_cards(spark, t.card_feed, run_date)
+    arrivals = reg.variants_with_placeholders(cards).join(fresh, "set_id", "left_semi")
     return reg.append_registry(t.card_registry, arrivals, t.set_rules, t.slot_rates)
 
 
-def run_cards(spark: SparkSession, feed: DataFrame, run_date) -> DataFrame:
-    """The run's latest payload per card, checkpointed: the registry refresh reads it in several places."""
-    session.checkpoint_dir(spark)
-    return reg.latest_cards(feed, run_date).checkpoint(eager=True)
-
-
 def refresh_registry(spark: SparkSession, tables_dir: str, run_date=FEED_RUN_DATE) -> DataFrame:
     """The daily registry update, stored as a new registry version."""
     t = Tables(spark, tables_dir)

@@ -68,5 +68,5 @@ def test_registry_refresh_parses_the_feed_once(spark, sf001):
     t = Tables(spark, sf001)
     cards = run_cards(spark, t.card_feed, FEED_RUN_DATE)
     df = reg.refresh_registry(t.card_registry, cards, t.card_sets, t.set_rules, t.slot_rates)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "card_feed" not in plan and "from_json" not in plan
+    plan = plan_of(df)
+    assert "FileScan" in plan and "card_feed.parquet" not in plan and "from_json" not in plan
