@@ -240,3 +240,40 @@ def test_search_pages_match_brute_force_when_one_query_matches_most_documents(sp
     q_df = spark.createDataFrame(queries, "query_id long, query string, page int")
     got = search_catalog(doc_df, q_df, rank_buckets=buckets).collect()
     assert sorted(tuple(r) for r in got) == brute_force_search(docs, queries)
+
+
+def _catalog_rows(spark, n):
+    """A catalog with repeated and NULL names and NULL stored variants (made up for the test)."""
+    rows = []
+    for i in range(n):
+        name = None if i % 11 == 0 else f"card {i % 7}"
+        stored = None if i % 5 == 0 else ["holofoil", "normal"][i % 2]
+        rows.append((f"s{i % 4}-{i}", stored or "normal", name, str(i), "Rare", f"s{i % 4}", "Set", None,
+                     1.0, 2.0, 1.5, None, 1.5, stored))
+    schema = ", ".join(f"{c} {t}" for c, t in zip(
+        cat.CATALOG_COLUMNS + ["stored_variant"],
+        ["string"] * 8 + ["double"] * 5 + ["string"]))
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize("source", ["built", "sf0.01", "odd"])
+def test_deep_pages_equal_top_k_pages(spark, source):
+    from conftest import data_root
+    from pricepanel.session import checkpoint_dir
+    from pricepanel.sources.tables import Tables
+
+    if source == "built":
+        catalog, sizes = _catalog_rows(spark, 40), (7, 20)
+    else:
+        t = Tables(spark, f"{data_root()}/{source}")
+        catalog, sizes = cat.catalog_with_latest(t.card_registry, t.monthly_prices, t.daily_prices), (20,)
+    checkpoint_dir(spark)
+    catalog = catalog.checkpoint(eager=True)
+    total = catalog.count()
+    for page_size in sizes:
+        for page in range(1, total // page_size + 3):
+            direct = cat.paginate_catalog(catalog, page, page_size).collect()
+            deep = cat.paginate_catalog(catalog, page, page_size, direct_rows=0).orderBy("position").collect()
+            assert [tuple(r) for r in deep] == [tuple(r) for r in direct], (page, page_size)
+            assert [r["position"] for r in deep] == list(range((page - 1) * page_size + 1,
+                                                              min(page * page_size, total) + 1))
