@@ -20,6 +20,24 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Partition sizing for large inputs: scan splits of 256 MB, and shuffle output
+# that adaptive execution coalesces towards 128 MB per partition (by size, not
+# by the number of cores), so one task's input fits executor memory at any
+# scale.  Values already set when the application was submitted win.
+SIZING_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+# On a cluster, coalesce by size rather than keeping one partition per core
+# (locally, small inputs would collapse onto a single task).
+CLUSTER_SIZING_CONF = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
+# Initial shuffle partitions per core on a cluster; adaptive execution merges
+# the small ones, and skewed ones are split, so starting high is cheap.
+SHUFFLE_PARTITIONS_PER_CORE = 3
+
 TABLE_STORE_CONF = "spark.pricepanel.tableStore"
 
 
@@ -37,9 +55,22 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_sql_defaults(spark)
+    apply_sizing(spark, shuffle_partitions is None)
     return spark
 
 
+def apply_sizing(spark: SparkSession, size_shuffle: bool = True) -> None:
+    """Partition-size settings not given at submission; on a cluster also the initial shuffle partitions."""
+    submitted = spark.sparkContext.getConf()
+    sizing = dict(SIZING_CONF) if _is_local(spark) else {**SIZING_CONF, **CLUSTER_SIZING_CONF}
+    for key, value in sizing.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    if size_shuffle and not _is_local(spark) and not submitted.contains("spark.sql.shuffle.partitions"):
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(200, SHUFFLE_PARTITIONS_PER_CORE * cores)))
+
+
 def apply_sql_defaults(spark: SparkSession) -> None:
     """Apply the runtime-settable defaults to an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",

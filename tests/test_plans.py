@@ -70,3 +70,9 @@ def test_registry_refresh_parses_the_feed_once(spark, sf001):
     df = reg.refresh_registry(t.card_registry, cards, t.card_sets, t.set_rules, t.slot_rates)
     plan = plan_of(df)
     assert "FileScan" in plan and "card_feed.parquet" not in plan and "from_json" not in plan
+
+
+def test_session_sizes_scan_splits_and_shuffle_output(spark):
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") in ("256m", str(256 * 1024 * 1024))
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in ("128m", str(128 * 1024 * 1024))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
