@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.columns import dash_date, default_variant, exact_mean
+from pricepanel.functions.columns import CENTS, dash_date, default_variant
 
 SERIES = ["card_id", "variant"]
 
@@ -59,10 +59,21 @@ def daily_to_monthly(daily_raw: DataFrame) -> DataFrame:
     Rows identical in every column count once; the variant is matched as
     stored, a NULL variant forming its own group.  Output ``card_id, variant,
     price_month, daily_price, day_count``.
+
+    One shuffle: each group gathers its distinct ``(date, price)`` pairs --
+    at most the days of one month times the prices seen on a day -- and the
+    set is built map-side, so exact repeats collapse before the exchange.
+    The mean is an exact decimal sum over the pairs.
     """
-    days = daily_raw.dropDuplicates().select(
-        F.col("id").alias("card_id"), "variant",
-        dash_date("date").alias("day"), "market_price")
-    return (days.groupBy("card_id", "variant", F.trunc("day", "month").alias("price_month"))
-            .agg(exact_mean("market_price").alias("daily_price"),
-                 F.count_distinct("day").alias("day_count")))
+    grouped = (daily_raw.groupBy(F.col("id").alias("card_id"), "variant",
+                                 F.trunc(dash_date("date"), "month").alias("price_month"))
+               .agg(F.collect_set(F.struct("date", "market_price")).alias("rows")))
+    prices = F.filter("rows", lambda r: r["market_price"].isNotNull())
+    total = F.aggregate(prices, F.lit(0).cast("decimal(38,2)"),
+                        lambda acc, r: acc + r["market_price"].cast(CENTS))
+    days = F.array_distinct(F.transform(F.filter("rows", lambda r: dash_date(r["date"]).isNotNull()),
+                                        lambda r: dash_date(r["date"])))
+    return grouped.select(
+        "card_id", "variant", "price_month",
+        F.when(F.size(prices) > 0, total.cast("double") / F.size(prices).cast("double")).alias("daily_price"),
+        F.size(days).cast("long").alias("day_count"))

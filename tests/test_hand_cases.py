@@ -277,3 +277,26 @@ def test_deep_pages_equal_top_k_pages(spark, source):
             assert [tuple(r) for r in deep] == [tuple(r) for r in direct], (page, page_size)
             assert [r["position"] for r in deep] == list(range((page - 1) * page_size + 1,
                                                               min(page * page_size, total) + 1))
+
+
+def test_daily_to_monthly_matches_brute_force(spark):
+    from decimal import Decimal
+
+    from pricepanel.sources.prices import daily_to_monthly
+
+    rows = [("c1", "normal", 1.10, "2026-03-31"), ("c1", "normal", 1.10, "2026-03-31"),  # exact repeat
+            ("c1", "normal", 1.30, "2026-03-31"),  # same day, another price
+            ("c1", "normal", 2.00, "2026-04-01"), ("c1", None, 3.00, "2026-04-02"),
+            ("c1", None, 3.00, "2026-04-02"), ("c2", "holofoil", 0.10, "2026-04-15"),
+            ("c2", "holofoil", 0.20, "2026-04-16"), ("c2", "holofoil", 0.10, "2026-04-17")]
+    df = spark.createDataFrame(rows, schemas.DAILY_PRICES)
+    got = {(r["card_id"], r["variant"], r["price_month"].isoformat()): (r["daily_price"], r["day_count"])
+           for r in daily_to_monthly(df).collect()}
+    want = {}
+    for card, variant, price, day in sorted(set(rows), key=repr):
+        key = (card, variant, day[:8] + "01")
+        prices, days = want.setdefault(key, ([], set()))
+        prices.append(Decimal(str(price)))
+        days.add(day)
+    want = {k: (float(sum(p)) / len(p), len(d)) for k, (p, d) in want.items()}
+    assert got == want
