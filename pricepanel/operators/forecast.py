@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.columns import round_half_up
+from pricepanel.functions.topk import two_sided_top_k
 
 # The 35 model features, in model order (the last three are categorical).
 FEATURES = [
@@ -202,18 +203,11 @@ def validation_curve(model: PipelineModel, test: DataFrame) -> list[float]:
 
 
 def predicted_movers(model: PipelineModel, newest_rows: DataFrame, k: int = 10) -> DataFrame:
-    """Top and bottom k series by predicted log return at their newest row."""
-    scored = predict(model, newest_rows)
-    sides = []
-    for side, order in (("top", F.col("prediction").desc()), ("bottom", F.col("prediction").asc())):
-        keys = [order, F.col("card_id").asc(), F.col("variant").asc()]
-        picked = scored.orderBy(*keys).limit(k)
-        sides.append(picked.select(F.lit(side).alias("side"),
-                                   F.row_number().over(Window.orderBy(*keys)).cast("long").alias("rank"),
-                                   "card_id", "variant", "price_date", "monthly_price",
-                                   round_half_up("prediction", 6).alias("log_return_3m"),
-                                   round_half_up(F.col("monthly_price") * F.exp("prediction"), 2).alias("pred_3m")))
-    return sides[0].unionByName(sides[1])
+    """Top and bottom k series by predicted log return at their newest row (scored once, ranked in one pass)."""
+    picked = two_sided_top_k(predict(model, newest_rows), "prediction", k, ["card_id", "variant"])
+    return picked.select("side", "rank", "card_id", "variant", "price_date", "monthly_price",
+                         round_half_up("prediction", 6).alias("log_return_3m"),
+                         round_half_up(F.col("monthly_price") * F.exp("prediction"), 2).alias("pred_3m"))
 
 
 def forecast_report(scored: DataFrame) -> DataFrame:

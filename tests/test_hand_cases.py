@@ -300,3 +300,22 @@ def test_daily_to_monthly_matches_brute_force(spark):
         days.add(day)
     want = {k: (float(sum(p)) / len(p), len(d)) for k, (p, d) in want.items()}
     assert got == want
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 64])
+@pytest.mark.parametrize("k", [1, 3, 40])
+def test_two_sided_top_k_matches_sorting(spark, buckets, k):
+    from pricepanel.functions.topk import two_sided_top_k
+
+    rows = [(f"c{i % 9}", ["normal", "holofoil"][i % 2], float((i * 7) % 5) - 2.0 if i % 6 else None)
+            for i in range(30)]
+    rows = list({(c, v): (c, v, s) for c, v, s in rows}.values())  # keys identify a row
+    df = spark.createDataFrame(rows, "card_id string, variant string, score double")
+    got = {(r["side"], r["rank"]): (r["card_id"], r["variant"])
+           for r in two_sided_top_k(df, "score", k, ["card_id", "variant"], buckets).collect()}
+    scored = [r for r in rows if r[2] is not None]
+    top = sorted(scored, key=lambda r: (-r[2], r[0], r[1]))[:k]
+    bottom = sorted(scored, key=lambda r: (r[2], r[0], r[1]))[:k]
+    want = {**{("top", i + 1): r[:2] for i, r in enumerate(top)},
+            **{("bottom", i + 1): r[:2] for i, r in enumerate(bottom)}}
+    assert got == want
