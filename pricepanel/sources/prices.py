@@ -35,22 +35,33 @@ def scan_daily_prices(daily_raw: DataFrame) -> DataFrame:
     )
 
 
+# Orders scrapes by time, then price: scrape time in microseconds, shifted left
+# by enough digits to hold any price in cents (offset to stay non-negative).
+PRICE_DIGITS = 10 ** 13
+PRICE_OFFSET = 5 * 10 ** 12
+
+
+def scrape_order(scraped_at: str = "scraped_at", price: str = "nm_price") -> F.Column:
+    """A fixed-width ``decimal(38,0)`` ordering rows by scrape time, then price.
+
+    An unparsable scrape time counts as the oldest.  Being a plain number (not
+    a struct with text), it lets the de-duplication run as a hash aggregate.
+    """
+    micros = F.coalesce(F.unix_micros(F.try_to_timestamp(F.col(scraped_at))), F.lit(0)).cast("decimal(38,0)")
+    cents = F.round(F.col(price) * 100).try_cast("decimal(38,0)")
+    return micros * F.lit(PRICE_DIGITS).cast("decimal(38,0)") + cents + F.lit(PRICE_OFFSET).cast("decimal(38,0)")
+
+
 def clean_monthly(monthly_raw: DataFrame) -> DataFrame:
     """One price per series and month: the latest scrape wins, then the higher price.
 
-    Output ``card_id, variant, price_date, p``.  The de-duplication is a plain
-    aggregate, so exact copies collapse in the map-side partial aggregate
-    before any shuffle.
+    Output ``card_id, variant, price_date, p``.  The de-duplication is a hash
+    aggregate over a numeric ordering, so exact copies collapse in the
+    map-side partial aggregate before any shuffle.
     """
     scanned = scan_monthly_prices(monthly_raw)
-    best = F.max(F.struct(
-        F.try_to_timestamp(F.col("scraped_at")).alias("ts"),
-        F.col("scraped_at").alias("raw"),
-        F.col("nm_price").alias("p"),
-    ))
     return (scanned.groupBy("card_id", "variant", "price_date")
-            .agg(best.alias("best"))
-            .select("card_id", "variant", "price_date", F.col("best.p").alias("p")))
+            .agg(F.max_by("nm_price", scrape_order()).alias("p")))
 
 
 def daily_to_monthly(daily_raw: DataFrame) -> DataFrame:

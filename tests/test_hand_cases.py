@@ -319,3 +319,21 @@ def test_two_sided_top_k_matches_sorting(spark, buckets, k):
     want = {**{("top", i + 1): r[:2] for i, r in enumerate(top)},
             **{("bottom", i + 1): r[:2] for i, r in enumerate(bottom)}}
     assert got == want
+
+
+def test_clean_monthly_keeps_latest_scrape_then_higher_price(spark):
+    rows = [
+        ("c1", "normal", "2024-01-01", 10.0, "2026-01-01T00:00:00.000001+00:00"),
+        ("c1", "normal", "2024-01-01", 99.0, "2026-01-01T00:00:00.000000+00:00"),  # older by a microsecond
+        ("c1", None, "2024-02-01", 5.0, "2026-02-01T00:00:00.000000+00:00"),
+        ("c1", None, "2024-02-01", 7.5, "2026-02-01T00:00:00.000000+00:00"),  # same scrape, higher price
+        ("c1", "normal", "2024-02-01", 1.0, "2026-02-01T00:00:00.000000+00:00"),  # NULL variant reads as normal
+        ("c2", "holofoil", "2024-03-01", 3.0, "not a time"),
+        ("c2", "holofoil", "2024-03-01", 2.0, "2020-01-01T00:00:00.000000+00:00"),  # parsable beats unparsable
+        ("c2", "holofoil", "2024-04-01", 0.01, "2026-04-01T00:00:00.000000+00:00"),
+        ("c2", "holofoil", "2024-04-01", 0.01, "2026-04-01T00:00:00.000000+00:00"),  # exact copy
+    ]
+    got = {(r["card_id"], r["variant"], r["price_date"].isoformat()): r["p"]
+           for r in clean_monthly(spark.createDataFrame(rows, schemas.MONTHLY_PRICES)).collect()}
+    assert got == {("c1", "normal", "2024-01-01"): 10.0, ("c1", "normal", "2024-02-01"): 7.5,
+                   ("c2", "holofoil", "2024-03-01"): 2.0, ("c2", "holofoil", "2024-04-01"): 0.01}
