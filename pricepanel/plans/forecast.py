@@ -22,13 +22,12 @@ from pyspark.sql import types as T
 from pricepanel import session
 from pricepanel.operators import forecast as fc
 from pricepanel.operators.market import features_as_of
-from pricepanel.plans.mart import feature_mart_frame
+from pricepanel.plans.mart import MART_INPUTS, input_listing, stored_feature_mart
 from pricepanel.sources import sinks
 from pricepanel.sources.prices import clean_monthly
 from pricepanel.sources.registry import registry_series
-from pricepanel.sources.tables import Tables, table_path
+from pricepanel.sources.tables import Tables
 
-MART_INPUTS = ["monthly_prices", "card_registry", "daily_prices", "search_interest"]
 MODEL_VERSION = "gbt-v1"
 
 RUN_SCHEMA = T.StructType([
@@ -50,17 +49,8 @@ _loaded: dict[str, tuple[PipelineModel, dict]] = {}
 
 def input_fingerprint(spark: SparkSession, tables_dir: str, settings: fc.Settings) -> str:
     """Hash of the mart inputs' files (path, size, modification time) and the settings."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in MART_INPUTS:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
-    blob = json.dumps([sorted(parts), settings.as_dict(), fc.FEATURES, MODEL_VERSION], sort_keys=True)
+    listing = input_listing(spark, tables_dir, MART_INPUTS)
+    blob = json.dumps([listing, settings.as_dict(), fc.FEATURES, MODEL_VERSION], sort_keys=True)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 
@@ -72,7 +62,7 @@ def labelled(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFrame:
     """Labelled mart rows (train and test), checkpointed so training reads them once."""
     t = Tables(spark, tables_dir)
     session.checkpoint_dir(spark)
-    rows = fc.labelled_rows(feature_mart_frame(spark, tables_dir), registry_series(t.card_registry), cutoff)
+    rows = fc.labelled_rows(stored_feature_mart(spark, tables_dir), registry_series(t.card_registry), cutoff)
     return rows.checkpoint(eager=True)
 
 
@@ -127,13 +117,13 @@ def trained_model(spark: SparkSession, tables_dir: str, settings: fc.Settings |
 def _test_rows(spark: SparkSession, tables_dir: str, settings: fc.Settings | None = None) -> DataFrame:
     settings = settings or fc.Settings()
     t = Tables(spark, tables_dir)
-    rows = fc.labelled_rows(feature_mart_frame(spark, tables_dir), registry_series(t.card_registry), settings.cutoff)
+    rows = fc.labelled_rows(stored_feature_mart(spark, tables_dir), registry_series(t.card_registry), settings.cutoff)
     return rows.filter(F.col("split") == "test")
 
 
 def training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fc.training_examples(fc.labelled_rows(feature_mart_frame(spark, tables_dir),
+    return fc.training_examples(fc.labelled_rows(stored_feature_mart(spark, tables_dir),
                                                  registry_series(t.card_registry)))
 
 
@@ -156,12 +146,12 @@ def model_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = trained_model(spark, tables_dir)
-    return fc.feature_matrix(model, feature_mart_frame(spark, tables_dir))
+    return fc.feature_matrix(model, stored_feature_mart(spark, tables_dir))
 
 
 def score_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = trained_model(spark, tables_dir)
-    return fc.score_prices(model, feature_mart_frame(spark, tables_dir))
+    return fc.score_prices(model, stored_feature_mart(spark, tables_dir))
 
 
 def evaluate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +194,7 @@ def validation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predicted_movers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     model, _ = trained_model(spark, tables_dir)
-    mart = feature_mart_frame(spark, tables_dir)
+    mart = stored_feature_mart(spark, tables_dir)
     newest = mart.withColumn("_rn", F.row_number().over(
         Window.partitionBy("card_id", "variant").orderBy(F.col("price_date").desc()))).filter("_rn = 1").drop("_rn")
     return fc.predicted_movers(model, newest, k)
@@ -215,7 +205,7 @@ def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     model, _ = trained_model(spark, tables_dir)
     picks = features_as_of(clean_monthly(t.monthly_prices), t.forecast_requests)
-    mart = feature_mart_frame(spark, tables_dir)
+    mart = stored_feature_mart(spark, tables_dir)
     rows = picks.select("request_id", "card_id", "variant", F.col("feature_date").alias("price_date")).join(
         mart, ["card_id", "variant", "price_date"])
     return fc.forecast_report(fc.predict(model, rows))

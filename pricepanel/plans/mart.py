@@ -6,6 +6,9 @@ building jobs also store their table as a new version in the table store.
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel import session
@@ -16,7 +19,12 @@ from pricepanel.sources.prices import clean_monthly, daily_to_monthly
 from pricepanel.sources.registry import registry_by_key, scan_registry as scan_registry_rows
 from pricepanel.sources.prices import scan_daily_prices as scan_daily_rows
 from pricepanel.sources.prices import scan_monthly_prices as scan_monthly_rows
-from pricepanel.sources.tables import Tables
+from pricepanel.sources.tables import Tables, table_path
+
+# Tables the mart is computed from.
+MART_INPUTS = ["monthly_prices", "card_registry", "daily_prices", "search_interest"]
+# Part of every stored mart's key; change it whenever the mart's definition changes.
+MART_VERSION = "mart-v1"
 
 
 def scan_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +129,36 @@ def store_feature_mart(spark: SparkSession, tables_dir: str) -> str:
 def build_feature_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the mart, then return the stored table."""
     return spark.read.parquet(store_feature_mart(spark, tables_dir))
+
+
+def input_listing(spark: SparkSession, tables_dir: str, names: list[str]) -> list[tuple]:
+    """Sorted ``(path, size, modification time)`` of every file of the named tables."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return sorted(parts)
+
+
+def mart_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """Key of the mart of the current inputs: their files, the mart version and its columns."""
+    blob = json.dumps([input_listing(spark, tables_dir, MART_INPUTS), MART_VERSION, mt.MART_COLUMNS])
+    return hashlib.sha256(blob.encode()).hexdigest()[:24]
+
+
+def stored_feature_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart of the current inputs, built and stored once per input version, then read.
+
+    Serving and model jobs read this instead of recomputing the 50 columns
+    from the raw tables; a read keeps only the columns a job uses.  Copies
+    are keyed by ``mart_fingerprint``; the newest complete one is read, so a
+    build interrupted half-way is never seen.
+    """
+    root = f"{session.table_store(spark)}/feature_mart_by_input/{mart_fingerprint(spark, tables_dir)}"
+    path = sinks.latest_version_path(spark, root) or sinks.write_snapshot(feature_mart_frame(spark, tables_dir), root)
+    return spark.read.parquet(path)

@@ -37,3 +37,16 @@ def test_mart_columns_equal_component_jobs(spark, sf001):
     bad = joined.filter(~(F.col("m.days_since_recent_set_release").eqNullSafe(F.col("r.days_since_recent_set_release")))
                         | ~(F.col("m.hype_weighted_release_90d").eqNullSafe(F.col("r.hype_weighted_release_90d"))))
     assert bad.count() == 0
+
+
+def test_stored_mart_is_built_once_per_input_version_and_equals_a_fresh_build(spark, sf001):
+    from pricepanel import session
+    from pricepanel.sources import sinks
+
+    first = mart.stored_feature_mart(spark, sf001)
+    root = f"{session.table_store(spark)}/feature_mart_by_input/{mart.mart_fingerprint(spark, sf001)}"
+    assert len(sinks.versions(spark, root)) == 1
+    second = mart.stored_feature_mart(spark, sf001)
+    assert len(sinks.versions(spark, root)) == 1 and second.columns == MART_COLUMNS
+    fresh = mart.feature_mart_frame(spark, sf001)
+    assert first.exceptAll(fresh).count() == 0 and fresh.exceptAll(first).count() == 0
