@@ -103,10 +103,12 @@ def feature_stages(train: DataFrame) -> tuple[list, int]:
 def fit_forecaster(train: DataFrame, settings: Settings) -> PipelineModel:
     """Fit the feature stages and the boosted trees on the training rows."""
     stages, categories = feature_stages(train)
+    # Predictions are checkpointed every 10 trees (lineage stays short over 500
+    # rounds); the node-id cache only pays off for trees much deeper than 6.
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction", lossType="squared",
                        maxIter=settings.trees, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
                        seed=settings.seed, maxBins=max(32, categories), checkpointInterval=10,
-                       cacheNodeIds=True)
+                       cacheNodeIds=False)
     return Pipeline(stages=stages + [gbt]).fit(train)
 
 
