@@ -78,7 +78,8 @@ def search_catalog(documents: DataFrame, queries: DataFrame, page_size: int = PA
     distinct_q = q.groupBy("qkey").agg(F.first("qwords").alias("qwords"), F.max("page").alias("max_page"))
     qw = distinct_q.select("qkey", "max_page", F.size("qwords").alias("nwords"),
                            F.posexplode("qwords").alias("pos", "prefix"))
-    hits = qw.join(document_prefixes(documents), "prefix")
+    # one exchange on (query, document) serves both aggregations below
+    hits = qw.join(document_prefixes(documents), "prefix").repartition("qkey", "object_id")
     per_word = hits.groupBy("qkey", "object_id", "pos").agg(
         F.max(F.col("exact").cast("int")).alias("exact"), F.first("nwords").alias("nwords"),
         F.first("max_page").alias("max_page"))
