@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.lookups import small_side
 from pricepanel.sources.feed import card_columns, first_listed_sets, latest_payload_per_card, parse_feed
-from pricepanel.sources.schemas import REGISTRY_COLUMNS
+from pricepanel.sources.schemas import CARD_REGISTRY
 
 MIN_PRICE = 5.0
 
@@ -174,8 +174,9 @@ def unmapped_rarities(registry: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def align_registry(rows: DataFrame) -> DataFrame:
-    """Registry columns in stored order, NULL-filling missing ones."""
-    return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in REGISTRY_COLUMNS])
+    """Registry columns in stored order, NULL-filling missing ones with their declared types."""
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in CARD_REGISTRY.fields])
 
 
 def append_registry(registry: DataFrame, new_rows: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:

@@ -26,8 +26,10 @@ DUE_RUN_DATE = "2026-05-17"
 
 
 def read_card_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed payload rows; unusable rows are counted per status into the ``unusable_feed_rows`` table."""
     feed = Tables(spark, tables_dir).card_feed
-    counts = fd.unusable_by_status(feed).collect()  # one row per HTTP status
+    path = sinks.write_snapshot(fd.unusable_by_status(feed), f"{session.table_store(spark)}/unusable_feed_rows")
+    counts = spark.read.parquet(path).collect()  # one row per HTTP status
     log.info("unusable feed rows by status: %s", {r["status"]: r["rows"] for r in counts})
     return fd.read_card_payloads(feed)
 
@@ -61,11 +63,10 @@ def store_registry(spark: SparkSession, registry: DataFrame, root: str | None =
 
 
 def bootstrap_registry(spark: SparkSession, tables_dir: str, min_price=reg.MIN_PRICE) -> DataFrame:
-    """Build the registry from the whole feed, store it as a new version, return it."""
+    """Build the registry from the whole feed and store it as the registry's newest version; return it."""
     t = Tables(spark, tables_dir)
     built = reg.bootstrap_registry(t.card_feed, t.set_rules, t.slot_rates, min_price)
-    path = sinks.write_snapshot(built, f"{session.table_store(spark)}/bootstrap_registry")
-    return spark.read.parquet(path).select(*reg.BOOTSTRAP_COLUMNS)
+    return store_registry(spark, built).select(*reg.BOOTSTRAP_COLUMNS)
 
 
 def backfill_set_details(spark: SparkSession, tables_dir: str) -> DataFrame:

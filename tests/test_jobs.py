@@ -191,3 +191,28 @@ def test_late_landings_per_run_date(spark):
     assert (first["first_fetched_at"], first["last_fetched_at"]) == (ts(2026, 5, 5, 0), ts(2026, 5, 7, 2))
     second = got[dt.date(2026, 5, 2)]
     assert (second["late_rows"], second["late_series"], second["uncovered_series"]) == (1, 1, 0)
+
+
+def test_bootstrap_is_stored_as_the_newest_registry_version(spark, sf001):
+    from pricepanel.operators import registry as reg
+    from pricepanel.sources import sinks
+
+    root = registry.registry_root(spark)
+    before = len(sinks.versions(spark, root))
+    out = registry.bootstrap_registry(spark, sf001)
+    assert len(sinks.versions(spark, root)) == before + 1
+    newest = sinks.read_latest(spark, root, schemas.CARD_REGISTRY).select(*reg.BOOTSTRAP_COLUMNS)
+    assert newest.count() == out.count() and newest.exceptAll(out).count() == 0
+
+
+def test_unusable_feed_rows_are_counted_per_status(spark, sf001):
+    from pricepanel import session
+    from pricepanel.sources import sinks
+
+    registry.read_card_payloads(spark, sf001)
+    counts = {r["status"]: r["rows"] for r in
+              sinks.read_latest(spark, f"{session.table_store(spark)}/unusable_feed_rows").collect()}
+    feed = Tables(spark, sf001).card_feed
+    assert counts.get(429, 0) == feed.filter("status = 429").count() and counts.get(429, 0) > 0
+    # every failed response is unusable; truncated payloads of status 200 add to that
+    assert sum(counts.values()) >= feed.filter("status <> 200").count()
