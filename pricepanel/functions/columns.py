@@ -77,3 +77,19 @@ def slash_date(c) -> Column:
 def dash_date(c) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; anything else gives NULL."""
     return F.try_to_date(col(c), "yyyy-MM-dd")
+
+
+# Shifts a time in microseconds left of any price in cents (offset keeps cents non-negative).
+PRICE_DIGITS = 10 ** 13
+PRICE_OFFSET = 5 * 10 ** 12
+
+
+def time_then_price(ts, price) -> Column:
+    """A ``decimal(38,0)`` ordering rows by a timestamp, then by price.
+
+    A NULL time counts as the oldest.  A plain number rather than a struct,
+    so ``min_by``/``max_by`` over it run as hash aggregates.
+    """
+    micros = F.coalesce(F.unix_micros(col(ts)), F.lit(0)).cast("decimal(38,0)")
+    cents = F.round(col(price) * 100).try_cast("decimal(38,0)")
+    return micros * F.lit(PRICE_DIGITS).cast("decimal(38,0)") + cents + F.lit(PRICE_OFFSET).cast("decimal(38,0)")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.columns import CENTS, dash_date, default_variant
+from pricepanel.functions.columns import CENTS, dash_date, default_variant, time_then_price
 
 SERIES = ["card_id", "variant"]
 
@@ -35,21 +35,9 @@ def scan_daily_prices(daily_raw: DataFrame) -> DataFrame:
     )
 
 
-# Orders scrapes by time, then price: scrape time in microseconds, shifted left
-# by enough digits to hold any price in cents (offset to stay non-negative).
-PRICE_DIGITS = 10 ** 13
-PRICE_OFFSET = 5 * 10 ** 12
-
-
 def scrape_order(scraped_at: str = "scraped_at", price: str = "nm_price") -> F.Column:
-    """A fixed-width ``decimal(38,0)`` ordering rows by scrape time, then price.
-
-    An unparsable scrape time counts as the oldest.  Being a plain number (not
-    a struct with text), it lets the de-duplication run as a hash aggregate.
-    """
-    micros = F.coalesce(F.unix_micros(F.try_to_timestamp(F.col(scraped_at))), F.lit(0)).cast("decimal(38,0)")
-    cents = F.round(F.col(price) * 100).try_cast("decimal(38,0)")
-    return micros * F.lit(PRICE_DIGITS).cast("decimal(38,0)") + cents + F.lit(PRICE_OFFSET).cast("decimal(38,0)")
+    """Scrape time (parsed from text; unparsable counts as the oldest), then price, as one number."""
+    return time_then_price(F.try_to_timestamp(F.col(scraped_at)), F.col(price))
 
 
 def clean_monthly(monthly_raw: DataFrame) -> DataFrame:

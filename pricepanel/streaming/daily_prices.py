@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricepanel.functions.columns import time_then_price
 from pricepanel.sources import schemas, sinks
 from pricepanel.sources.feed import parse_feed
 
@@ -42,10 +43,10 @@ def price_events(feed_stream: DataFrame, registry: DataFrame) -> DataFrame:
 
 def earliest_per_key(rows: DataFrame) -> DataFrame:
     """One row per ``(id, variant, date)``: the earliest landing, ties to the lower price."""
-    best = F.min(F.struct("fetched_at", "market_price")).alias("b")
-    return (rows.groupBy("id", "variant", "date").agg(best)
-            .select("id", "variant", F.col("b.market_price").alias("market_price"), "date",
-                    F.col("b.fetched_at").alias("fetched_at")))
+    return (rows.groupBy("id", "variant", "date")
+            .agg(F.min_by("market_price", time_then_price("fetched_at", "market_price")).alias("market_price"),
+                 F.min("fetched_at").alias("fetched_at"))
+            .select("id", "variant", "market_price", "date", "fetched_at"))
 
 
 OUTPUT_SCHEMA = "id string, variant string, market_price double, date date, fetched_at timestamp"

@@ -216,3 +216,18 @@ def test_unusable_feed_rows_are_counted_per_status(spark, sf001):
     assert counts.get(429, 0) == feed.filter("status = 429").count() and counts.get(429, 0) > 0
     # every failed response is unusable; truncated payloads of status 200 add to that
     assert sum(counts.values()) >= feed.filter("status <> 200").count()
+
+
+def test_stream_merge_keeps_earliest_landing_then_lower_price(spark):
+    ts = dt.datetime
+    rows = spark.createDataFrame([
+        ("c1", "normal", 9.0, dt.date(2026, 5, 1), ts(2026, 5, 1, 8)),
+        ("c1", "normal", 7.0, dt.date(2026, 5, 1), ts(2026, 5, 1, 9)),  # later: loses despite a lower price
+        ("c2", "holofoil", 4.5, dt.date(2026, 5, 1), ts(2026, 5, 2, 0)),
+        ("c2", "holofoil", 4.25, dt.date(2026, 5, 1), ts(2026, 5, 2, 0)),  # same landing: lower price wins
+        ("c2", "holofoil", 1.0, dt.date(2026, 5, 2), ts(2026, 5, 3, 0)),
+    ], stream.OUTPUT_SCHEMA)
+    got = {(r["id"], r["date"]): (r["market_price"], r["fetched_at"]) for r in stream.earliest_per_key(rows).collect()}
+    assert got == {("c1", dt.date(2026, 5, 1)): (9.0, ts(2026, 5, 1, 8)),
+                   ("c2", dt.date(2026, 5, 1)): (4.25, ts(2026, 5, 2, 0)),
+                   ("c2", dt.date(2026, 5, 2)): (1.0, ts(2026, 5, 3, 0))}
