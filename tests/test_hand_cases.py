@@ -337,3 +337,23 @@ def test_clean_monthly_keeps_latest_scrape_then_higher_price(spark):
            for r in clean_monthly(spark.createDataFrame(rows, schemas.MONTHLY_PRICES)).collect()}
     assert got == {("c1", "normal", "2024-01-01"): 10.0, ("c1", "normal", "2024-02-01"): 7.5,
                    ("c2", "holofoil", "2024-03-01"): 2.0, ("c2", "holofoil", "2024-04-01"): 0.01}
+
+
+def test_features_as_of_matches_brute_force_with_a_hot_card(spark):
+    history = [("hot", "normal", "2024-01-01", 1.0), ("hot", "normal", "2024-03-01", 3.0),
+               ("hot", "normal", "2024-06-01", 6.0), ("c2", "holofoil", "2024-02-01", 20.0)]
+    raw = spark.createDataFrame([(c, v, d, p, SCRAPED) for c, v, d, p in history], schemas.MONTHLY_PRICES)
+    asks = [("hot", "normal", D(2024, 4, 15))] * 5 + [("hot", "normal", None)] * 4 + [
+        ("hot", "normal", D(2023, 12, 31)),  # before any history: no row
+        ("hot", "normal", D(2024, 3, 1)), ("c2", "holofoil", None), ("nope", "normal", None),
+        ("hot", None, None), ("hot", "holofoil", D(2024, 6, 1))]
+    requests = spark.createDataFrame([(i, c, v, d) for i, (c, v, d) in enumerate(asks)],
+                                     "request_id long, card_id string, variant string, price_date date")
+    got = sorted(tuple(r) for r in mkt.features_as_of(clean_monthly(raw), requests).collect())
+    want = []
+    for i, (c, v, d) in enumerate(asks):
+        rows = [(D.fromisoformat(hd), p) for hc, hv, hd, p in history
+                if hc == c and hv == v and (d is None or D.fromisoformat(hd) <= d)]
+        if rows:
+            want.append((i, c, v, *max(rows)))
+    assert got == sorted(want)
