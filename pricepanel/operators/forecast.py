@@ -213,10 +213,11 @@ def predicted_movers(model: PipelineModel, newest_rows: DataFrame, k: int = 10)
 
 
 def forecast_report(scored: DataFrame) -> DataFrame:
-    """Identity columns plus seven groups: prices, averages, momentum, volatility, trend, market, forecast."""
+    """Per scored mart row: identity columns plus seven groups (prices, averages, momentum, volatility, trend,
+    market, forecast)."""
     c = F.col
     return scored.select(
-        "request_id", "card_id", "name", "variant", "rarity", "set_id", "set_name", "price_date",
+        "card_id", "name", "variant", "rarity", "set_id", "set_name", "price_date",
         F.struct(c("monthly_price"), c("daily_price"), c("launch_price"),
                  c("price_running_max").alias("all_time_high")).alias("prices"),
         F.struct(c("price_ma_3m").alias("ma_3m"), c("price_ma_6m").alias("ma_6m"),

@@ -201,11 +201,17 @@ def predicted_movers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
 
 def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per forecast request: its as-of mart row and forecast, in nested groups."""
+    """Per forecast request: its as-of mart row and forecast, in nested groups.
+
+    Each distinct mart row asked for is scored once and its report joined
+    back to the requests, so a card asked for very often is not re-scored per
+    request.
+    """
     t = Tables(spark, tables_dir)
     model, _ = trained_model(spark, tables_dir)
     picks = features_as_of(clean_monthly(t.monthly_prices), t.forecast_requests)
-    mart = stored_feature_mart(spark, tables_dir)
-    rows = picks.select("request_id", "card_id", "variant", F.col("feature_date").alias("price_date")).join(
-        mart, ["card_id", "variant", "price_date"])
-    return fc.forecast_report(fc.predict(model, rows))
+    asked = picks.select("request_id", "card_id", "variant", F.col("feature_date").alias("price_date"))
+    key = ["card_id", "variant", "price_date"]
+    rows = asked.select(*key).distinct().join(stored_feature_mart(spark, tables_dir), key)
+    report = fc.forecast_report(fc.predict(model, rows))
+    return asked.join(report, key).select("request_id", *report.columns)
