@@ -103,6 +103,17 @@ def attach_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.attach_interest(clean_monthly(t.monthly_prices), monthly_interest_frame(spark, tables_dir))
 
 
+def cleaned_monthly_checkpoint(spark: SparkSession, monthly_raw: DataFrame) -> DataFrame:
+    """Cleaned monthly prices written once to the checkpoint folder.
+
+    The mart reads them four times (panel, set index, set scores, release
+    dates); one checkpoint replaces four scans and de-duplications of the raw
+    table and cuts the lineage of every job that builds the mart.
+    """
+    session.checkpoint_dir(spark)
+    return clean_monthly(monthly_raw).checkpoint(eager=True)
+
+
 def feature_mart_frame(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
     """The 50-column mart as a DataFrame (not stored).
 
@@ -112,10 +123,7 @@ def feature_mart_frame(spark: SparkSession, tables_dir: str, materialize: bool =
     table by one, cutting the lineage as well.
     """
     t = Tables(spark, tables_dir)
-    monthly = clean_monthly(t.monthly_prices)
-    if materialize:
-        session.checkpoint_dir(spark)
-        monthly = monthly.checkpoint(eager=True)
+    monthly = cleaned_monthly_checkpoint(spark, t.monthly_prices) if materialize else clean_monthly(t.monthly_prices)
     return mt.build_feature_mart(monthly, registry_by_key(t.card_registry, mt.REGISTRY_FIELDS),
                                  t.card_registry, daily_to_monthly(t.daily_prices),
                                  monthly_interest_frame(spark, tables_dir))
