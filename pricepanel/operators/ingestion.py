@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.columns import time_then_price
 from pricepanel.sources.feed import latest_payload_per_card, parse_feed
 
 
@@ -64,7 +65,8 @@ def daily_rows_to_append(feed: DataFrame, registry: DataFrame, stored_daily: Dat
     rows = tracked.select("fetched_at", F.col("card.id").alias("id"),
                           F.explode(F.col("card.tcgplayer.prices")).alias("variant", "px"))
     rows = rows.filter(F.col("px.market").isNotNull() & (F.col("px.market") != 0))
-    best = F.max(F.struct("fetched_at", F.col("px.market").alias("market"))).alias("best")
-    return (rows.groupBy("id", "variant").agg(best)
-            .select("id", "variant", F.col("best.market").alias("market_price"),
+    rows = rows.select("id", "variant", "fetched_at", F.col("px.market").alias("market"))
+    return (rows.groupBy("id", "variant")
+            .agg(F.max_by("market", time_then_price("fetched_at", "market")).alias("market_price"))
+            .select("id", "variant", "market_price",
                     F.date_format(F.lit(run_date).cast("date"), "yyyy-MM-dd").alias("date")))
