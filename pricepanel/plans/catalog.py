@@ -25,7 +25,9 @@ def catalog_with_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_catalog(spark: SparkSession, tables_dir: str, name="vor", set_id=None, variant=None,
                    rarity=None) -> DataFrame:
-    rows = cat.filter_catalog(_catalog(Tables(spark, tables_dir)), name, set_id, variant, rarity)
+    t = Tables(spark, tables_dir)
+    rows = cat.catalog_with_latest(t.card_registry, t.monthly_prices, t.daily_prices,
+                                   keep=lambda keyed: cat.filter_catalog(keyed, name, set_id, variant, rarity))
     return rows.select(*cat.CATALOG_COLUMNS)
 
 
