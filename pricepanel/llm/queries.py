@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pricepanel.llm.bpe import encode_documents
 from pricepanel.llm.licenses import scan_licenses
 
 
+def _tokenizer(name: str, folder: str | None) -> str:
+    """Path of a tokenizer file; the folder defaults to the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases, labels and restriction of every document."""
     return scan_licenses(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def byte_pair_codes(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count, id digest and decoded-text digest of every document."""
+    return encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"),
+                            _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers))
