@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.llm.bpe import encode_documents
 from pricepanel.llm.licenses import scan_licenses
+from pricepanel.llm.packing import pack_documents
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -24,3 +25,9 @@ def byte_pair_codes(spark: SparkSession, tables_dir: str, tokenizers: str | None
     """Token count, id digest and decoded-text digest of every document."""
     return encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"),
                             _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4096 tokens."""
+    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"),
+                          _tokenizer("word_bpe_49k.json", tokenizers))
