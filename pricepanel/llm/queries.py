@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.llm.bpe import encode_documents
 from pricepanel.llm.licenses import scan_licenses
 from pricepanel.llm.packing import pack_documents
+from pricepanel.llm.toxicity import score_toxicity
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -31,3 +32,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     """Place of every piece of every document in training sequences of 4096 tokens."""
     return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"),
                           _tokenizer("word_bpe_49k.json", tokenizers))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones that are not held out."""
+    return score_toxicity(spark.read.parquet(f"{tables_dir}/documents.parquet"),
+                          spark.read.parquet(f"{tables_dir}/labels.parquet"))
