@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepanel.llm.bpe import encode_documents
 from pricepanel.llm.licenses import scan_licenses
 from pricepanel.llm.packing import pack_documents
+from pricepanel.llm.topk import top_matches
 from pricepanel.llm.toxicity import score_toxicity
 
 
@@ -38,3 +40,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled ones that are not held out."""
     return score_toxicity(spark.read.parquet(f"{tables_dir}/documents.parquet"),
                           spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector among all vectors."""
+    return top_matches(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
