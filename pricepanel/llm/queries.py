@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.bpe import encode_documents
 from pricepanel.llm.licenses import scan_licenses
+from pricepanel.llm.near_duplicates import near_duplicate_classes
 from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.topk import top_matches
 from pricepanel.llm.toxicity import score_toxicity
@@ -45,3 +46,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest inner products for every hundredth vector among all vectors."""
     return top_matches(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    return near_duplicate_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))

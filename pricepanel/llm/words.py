@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text handled at once; a longer single text is handled alone.
+# Text and rows handled at once; a longer single text is handled alone.
 CHUNK_BYTES = 2 << 20
+ROW_BITS = 16
 
 # Any odd multiplier above 256 gives a polynomial hash that can be inverted modulo 2^64.
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -35,7 +36,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
     """Slices of the batches with their text as one byte array and row offsets.
 
     A NULL text counts as empty.  A slice holds at most ``size`` bytes of text,
-    or one row.
+    or one row, and fewer than 2 ** ROW_BITS rows.
     """
     for batch in batches:
         text = pc.fill_null(batch.column(batch.schema.get_field_index(column)).cast(pa.large_string()), "")
@@ -45,7 +46,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
         first = 0
         while first < len(text):
             last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-            last = min(max(last, first + 1), len(text))
+            last = min(max(last, first + 1), first + (1 << ROW_BITS) - 1, len(text))
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
