@@ -12,6 +12,7 @@ from pricepanel.llm.licenses import scan_licenses
 from pricepanel.llm.near_duplicates import near_duplicate_classes
 from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.topk import top_matches
+from pricepanel.llm.vector_duplicates import vector_classes
 from pricepanel.llm.toxicity import score_toxicity
 
 
@@ -51,3 +52,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicate_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every vector among those of its label."""
+    return vector_classes(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
