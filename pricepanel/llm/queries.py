@@ -11,6 +11,7 @@ from pricepanel.llm.bpe import encode_documents
 from pricepanel.llm.licenses import scan_licenses
 from pricepanel.llm.near_duplicates import near_duplicate_classes
 from pricepanel.llm.packing import pack_documents
+from pricepanel.llm.passages import repeated_passages
 from pricepanel.llm.topk import top_matches
 from pricepanel.llm.vector_duplicates import vector_classes
 from pricepanel.llm.toxicity import score_toxicity
@@ -57,3 +58,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every vector among those of its label."""
     return vector_classes(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of every document that an earlier document already holds."""
+    return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
