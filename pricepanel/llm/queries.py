@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm.bpe import encode_documents
+from pricepanel.llm.language_model import score_documents
 from pricepanel.llm.licenses import scan_licenses
 from pricepanel.llm.near_duplicates import near_duplicate_classes
 from pricepanel.llm.packing import pack_documents
@@ -63,3 +64,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of every document that an earlier document already holds."""
     return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under the language model and under token frequencies."""
+    return score_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
