@@ -93,7 +93,10 @@ def dart_signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, ro
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (hash of the shingle set, NULL without words) and band keys of every document."""
+    """``doc_id``, ``text_key`` and ``content`` (hashes of the text and of its shingle set) and band keys of every document.
+
+    ``content`` is NULL for a text without words.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
             rows = batch.num_rows
@@ -103,12 +106,13 @@ def fingerprints(documents: DataFrame) -> DataFrame:
             for coordinate in range(BAND_COORDINATES):
                 keys = mix(keys * STEP + signatures[:, :, coordinate])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), _set_hashes(row, shingle, rows),
+                [batch.column(0).cast(pa.int64()), batch.column(2), _set_hashes(row, shingle, rows),
                  pa.ListArray.from_arrays(np.arange(0, rows * BANDS + 1, BANDS, dtype=np.int32),
                                           pa.array(keys.reshape(-1).view(np.int64)))],
-                names=["doc_id", "content", "bands"])
+                names=["doc_id", "text_key", "content", "bands"])
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, content long, bands array<long>")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        sign, "doc_id long, text_key long, content long, bands array<long>")
 
 
 def _set_hashes(row: np.ndarray, shingle: np.ndarray, rows: int) -> pa.Array:
@@ -158,14 +162,15 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Class of every document: ``doc_id``, ``content``, ``class_id`` and ``kept``.
+    """Class of every document: ``doc_id``, ``class_id``, ``kept``, ``text_key`` and ``component``.
 
     Documents whose sets of five-word shingles have a Jaccard similarity of at
     least ``similarity`` are linked, and linked documents form a class, named by
     its smallest ``doc_id``; that document is the one kept.  A text of fewer
     than five words is one shingle.  Texts that are NULL or without words
     resemble nothing and are kept.  Repeated rows share their class and their
-    mark.
+    mark.  ``text_key`` is the hash of the text, and ``component`` tells classes
+    apart where ids repeat; it is NULL for texts without words.
     """
     checkpoint_dir(documents.sparkSession)
     signed = fingerprints(documents).checkpoint()
@@ -189,7 +194,22 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
                .join(connected_components(links).withColumnRenamed("node", "content"), "content", "left")
                .withColumn("component", F.coalesce("component", "content")).where("content is not null"))
     classes = members.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    named = members.join(classes, "component").select("content", "class_id")
-    return (signed.select("doc_id", "content").join(named, "content", "left")
-            .select("doc_id", "content", F.coalesce("class_id", "doc_id").alias("class_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    named = members.join(classes, "component").select("content", "component", "class_id")
+    return (signed.select("doc_id", "text_key", "content").join(named, "content", "left")
+            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "text_key", "component")
+            .select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"), "text_key", "component"))
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The documents with one of each near-duplicate class, the one with the smallest id.
+
+    Repeated rows count as copies, also those without words.
+    """
+    classes = near_duplicate_classes(documents, similarity)
+    first = F.min(F.struct("doc_id", "text_key"))
+    keepers = (classes.where("component is not null").groupBy("component").agg(first.alias("first")).select("first.*")
+               .union(classes.where("component is null").select("doc_id", "text_key")).distinct()
+               .select(F.struct("doc_id", "text_key").alias("keeper")))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    return (documents.select(F.struct("*").alias("row"), key.alias("key")).join(keepers, F.col("key") == F.col("keeper"), "left_semi")
+            .groupBy("key").agg(F.first("row").alias("row")).select("row.*"))
