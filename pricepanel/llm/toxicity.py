@@ -27,7 +27,7 @@ PREFIXES = (5, 6, 7, 8)
 # Terms used: in at least so many sampled texts, and this far (chi-squared) from independence of the label.
 MIN_TEXTS = 3
 MIN_CHI_SQUARED = 15.0
-MAX_TERMS = 20_000
+MAX_TERMS = 4_000
 
 FACTORS = 4
 STEPS = 200
@@ -87,16 +87,20 @@ def fit_machine(buckets: np.ndarray, row: np.ndarray, term: np.ndarray, label: n
 
 
 def text_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Row and bucket of every distinct term of each row, sorted by row."""
+    """Row and bucket of every occurrence of a term."""
     found = [(words.row, words.hashes())]
     for length in PREFIXES:
         long = words.end - words.start > length
         start = words.start[long]
         found.append((words.row[long], words.hashes(start, start + length) + np.uint64(length)))
-    row = np.concatenate([row for row, _ in found])
-    bucket = (np.concatenate([hashes for _, hashes in found]) >> np.uint64(13)) % np.uint64(BUCKETS)
-    distinct = np.unique(row.astype(np.int64) * BUCKETS + bucket.astype(np.int64))
-    return distinct // BUCKETS, distinct % BUCKETS
+    return (np.concatenate([row for row, _ in found]),
+            (np.concatenate([hashes for _, hashes in found]) & np.uint64(BUCKETS - 1)).astype(np.int64))
+
+
+def _distinct(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct terms, sorted by row."""
+    both = np.unique(row * BUCKETS + term)
+    return both // BUCKETS, both % BUCKETS
 
 
 def _held_out() -> F.Column:
@@ -115,7 +119,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
-            row, bucket = text_terms(find_words(data, offsets))
+            row, bucket = _distinct(*text_terms(find_words(data, offsets)))
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.astype(np.int32)))],
@@ -162,26 +166,38 @@ def places(buckets: np.ndarray) -> np.ndarray:
     return place
 
 
+def _scored_chunks(batches: Iterator[pa.RecordBatch],
+                   machine: FactorizationMachine) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    place = places(machine.buckets)
+    for batch, data, offsets in text_chunks(batches):
+        row, bucket = text_terms(find_words(data, offsets))
+        term = place[bucket]
+        used = term >= 0
+        yield batch, machine.scores(*_distinct(row[used], term[used]), batch.num_rows)
+
+
 def score_texts(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
-    """Adds ``score`` (0 to 1, higher means more likely toxic) to every row, from its whole text.
+    """``doc_id`` and ``score`` (0 to 1, higher means more likely toxic) of every row, from its whole text.
 
     A NULL or empty text, or one without any used term, gets the score that the
     labelled texts' overall rate suggests.
     """
-    rest = [name for name in documents.columns if name != "text"]
-    ordered = documents.select("text", *rest)
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in ordered.dtypes) + ", score double"
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = places(machine.buckets)
-        for batch, data, offsets in text_chunks(batches):
-            row, bucket = text_terms(find_words(data, offsets))
-            term = place[bucket]
-            used = term >= 0
-            scores = machine.scores(row[used], term[used], batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "score"])
+        for batch, scores in _scored_chunks(batches, machine):
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(scores)], names=["doc_id", "score"])
+
+    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below the threshold, with all their columns."""
+    machine = train_toxicity(documents, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in _scored_chunks(batches, machine):
+            yield batch.filter(pa.array(scores < threshold))
 
-    return ordered.mapInArrow(score, schema)
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -191,6 +207,6 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
     Repeated rows are scored each time.
     """
     machine = train_toxicity(documents, labels, training_rows)
-    return (score_texts(documents.select("doc_id", "text"), machine)
+    return (score_texts(documents, machine)
             .select("doc_id", _held_out().alias("held_out"), "score",
                     (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
