@@ -63,17 +63,17 @@ def thread_roots(links: DataFrame) -> DataFrame:
     n replies takes about log2(n) rounds.
     """
     checkpoint_dir(links.sparkSession)
-    known = links.select(*MESSAGE, F.col("parent_turn").alias("thread_turn"), F.lit(1).cast("long").alias("depth")).checkpoint()
-    while True:
+    known = links.select(*MESSAGE, F.col("parent_turn").alias("thread_turn"), F.lit(1).cast("long").alias("depth"),
+                         F.lit(True).alias("moving")).checkpoint()
+    while not known.where("moving").isEmpty():
         above = known.select("conv_id", F.col("turn").alias("thread_turn"), F.col("thread_turn").alias("higher"),
                              F.col("depth").alias("more"))
-        longer = known.join(above, ["conv_id", "thread_turn"], "left").select(
+        # messages that have reached the first one of their thread are left out
+        longer = known.where("moving").join(above, ["conv_id", "thread_turn"], "left").select(
             *MESSAGE, F.coalesce("higher", "thread_turn").alias("thread_turn"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved")).checkpoint()
-        known = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return known
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moving"))
+        known = known.where("not moving").union(longer).checkpoint()
+    return known.drop("moving")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
