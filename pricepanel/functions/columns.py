@@ -35,35 +35,11 @@ def exact_mean(c, window=None) -> Column:
                         _over(F.count(c), window).cast("double"))
 
 
-def exact_stddev_samp(c, window=None) -> Column:
-    """Sample standard deviation from exact decimal moments; NULL below two points."""
-    x = col(c).cast(CENTS)
-    n = _over(F.count(x), window)
-    s1 = _over(F.sum(x), window)
-    s2 = _over(F.sum(x * x), window)
-    num = (n.cast("decimal(10,0)") * s2 - s1 * s1).cast("double")
-    den = (n * (n - 1)).cast("double")
-    return F.when(n >= 2, F.sqrt(F.greatest(num, F.lit(0.0)) / den))
-
-
-def above_exact_mean(c, window=None) -> Column:
-    """p strictly above the mean, compared as ``p * count > sum`` in decimal."""
-    x = col(c).cast(CENTS)
-    n = _over(F.count(x), window)
-    s1 = _over(F.sum(x), window)
-    return x * n.cast("decimal(10,0)") > s1
-
-
 def round_half_up(c, places: int) -> Column:
     """Round half away from zero on the decimal reading of a double."""
     return F.round(col(c).cast("decimal(38,12)"), places).cast("double")
 
 
-def safe_ratio(num, den) -> Column:
-    """num / den, NULL when den is NULL or 0."""
-    return F.try_divide(col(num), col(den))
-
-
 def default_variant(c="variant") -> Column:
     """A NULL variant reads as 'normal'."""
     return F.coalesce(col(c), F.lit("normal"))

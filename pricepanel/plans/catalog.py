@@ -44,7 +44,8 @@ def catalog_count(spark: SparkSession, tables_dir: str, name="vor", set_id=None,
 
 
 def paginate_catalog(spark: SparkSession, tables_dir: str, page=1, page_size=20) -> DataFrame:
-    return cat.paginate_catalog(_catalog(Tables(spark, tables_dir)), page, page_size)
+    t = Tables(spark, tables_dir)
+    return cat.paginate_catalog(t.card_registry, t.monthly_prices, t.daily_prices, page, page_size)
 
 
 def card_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:

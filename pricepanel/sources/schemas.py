@@ -44,9 +44,6 @@ DAILY_PRICES = _struct(("id", S), ("variant", S), ("market_price", D), ("date",
 
 PRICE_PAGES = _struct(("url", S), ("status", I), ("html", S), ("fetched_at", T.TimestampType()))
 
-SEARCH_INTEREST = _struct(("date", T.TimestampNTZType()), ("kw_trading_cards", D), ("kw_card_prices", D),
-                          ("kw_booster_box", D), ("isPartial", B))
-
 FORECAST_REQUESTS = _struct(("request_id", L), ("card_id", S), ("variant", S), ("price_date", T.DateType()),
                             ("requested_at", T.TimestampType()))
 
@@ -54,6 +51,9 @@ SEARCH_QUERIES = _struct(("query_id", L), ("query", S), ("page", I), ("searched_
 
 MONTHLY_INTEREST = _struct(("trend_date", T.DateType()), ("interest_score", D))
 
+# Tables with a column per searched keyword, read with whatever columns they hold.
+OPEN_TABLES = ["search_interest"]
+
 TABLES: dict[str, T.StructType] = {
     "card_sets": CARD_SETS,
     "set_rules": SET_RULES,
@@ -64,7 +64,6 @@ TABLES: dict[str, T.StructType] = {
     "monthly_prices": MONTHLY_PRICES,
     "daily_prices": DAILY_PRICES,
     "price_pages": PRICE_PAGES,
-    "search_interest": SEARCH_INTEREST,
     "forecast_requests": FORECAST_REQUESTS,
     "search_queries": SEARCH_QUERIES,
 }

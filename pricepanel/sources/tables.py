@@ -13,7 +13,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one stored table with its declared schema (columns absent in a file read as NULL)."""
+    """Scan one stored table with its declared schema (columns absent in a file read as NULL).
+
+    A table without a declared schema gives every column that any of its files holds.
+    """
+    if name in schemas.OPEN_TABLES:
+        return spark.read.option("mergeSchema", "true").parquet(table_path(tables_dir, name))
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
@@ -25,6 +30,6 @@ class Tables:
         self.tables_dir = tables_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLES:
+        if name in schemas.TABLES or name in schemas.OPEN_TABLES:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
