@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.lookups import small_side
 from pricepanel.sources.feed import card_columns, first_listed_sets, latest_payload_per_card, parse_feed
 from pricepanel.sources.schemas import CARD_REGISTRY
 
@@ -40,7 +39,7 @@ def variants_above_floor(cards: DataFrame, min_price: float = MIN_PRICE, require
     rows = _exploded(cards).filter(F.col("px.market") > F.lit(float(min_price)))
     if require_url:
         rows = rows.filter(F.col("card.tcgplayer.url").isNotNull())
-    return rows.select(*card_columns()[:10], "variant", F.col("px.market").alias("tcgplayer_market_price"))
+    return rows.select(*card_columns(), "variant", F.col("px.market").alias("tcgplayer_market_price"))
 
 
 def variants_with_placeholders(cards: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
@@ -50,13 +49,7 @@ def variants_with_placeholders(cards: DataFrame, min_price: float = MIN_PRICE) -
     """
     rows = _exploded(cards.filter(F.col("card.tcgplayer.url").isNotNull()))
     rows = rows.filter(F.col("variant").isNull() | (F.col("px.market") > F.lit(float(min_price))))
-    c = F.col("card")
-    return rows.select(
-        c["id"].alias("id"), c["name"].alias("name"), c["number"].alias("number"), c["rarity"].alias("rarity"),
-        c["set"]["id"].alias("set_id"), c["set"]["name"].alias("set_name"), c["set"]["series"].alias("set_series"),
-        c["set"]["releaseDate"].alias("set_release_date"), c["set"]["images"]["symbol"].alias("set_image_symbol"),
-        c["set"]["images"]["logo"].alias("set_image_logo"), c["tcgplayer"]["url"].alias("tcgplayer_url"),
-        "variant", F.col("px.market").alias("tcgplayer_market_price"))
+    return rows.select(*card_columns(), "variant", F.col("px.market").alias("tcgplayer_market_price"))
 
 
 def explode_registry_variants(feed: DataFrame, run_date=None, min_price: float = MIN_PRICE,
@@ -67,22 +60,21 @@ def explode_registry_variants(feed: DataFrame, run_date=None, min_price: float =
     latest per card id.  With ``require_url`` cards without a marketplace URL
     give nothing.
     """
-    return variants_above_floor(latest_cards(feed, run_date), min_price, require_url)
+    return variants_above_floor(latest_cards(feed, run_date), min_price, require_url).select(*VARIANT_COLUMNS)
 
 
 def explode_with_placeholders(feed: DataFrame, run_date=None, min_price: float = MIN_PRICE) -> DataFrame:
     """Like the floor filter, plus one unpriced placeholder row for a card listed with a URL and no prices."""
-    return variants_with_placeholders(latest_cards(feed, run_date), min_price)
+    return variants_with_placeholders(latest_cards(feed, run_date), min_price).select(*PLACEHOLDER_COLUMNS)
 
 
 def _specialty_lookup(rules: DataFrame) -> DataFrame:
-    return small_side(rules.filter(F.col("is_specialty")).select(F.col("set_id").alias("_spec_set"))
-                      .distinct())
+    return rules.filter(F.col("is_specialty")).select(F.col("set_id").alias("_spec_set")).distinct()
 
 
 def _rate_lookup(rates: DataFrame) -> DataFrame:
     # copies of one (set, rarity) carry the same rate; one row each
-    return small_side(rates.groupBy(F.col("set_id").alias("_rate_set"), F.col("rarity").alias("_rate_rarity"))
+    return (rates.groupBy(F.col("set_id").alias("_rate_set"), F.col("rarity").alias("_rate_rarity"))
                       .agg(F.first("packs_per_slot").alias("_rate")))
 
 
@@ -130,10 +122,10 @@ def backfill_set_details(registry: DataFrame, card_sets: DataFrame) -> DataFrame
     """Overwrite set series, symbol and logo from the set list (first listed row per set wins).
 
     Sets absent from the list get NULLs.  All other columns are kept and
-    repeated rows stay repeated.  The set list is a small lookup, broadcast
-    after a size check.
+    repeated rows stay repeated.  Spark joins the set list by its
+    measured size.
     """
-    sets = small_side(first_listed_sets(card_sets).select(
+    sets = (first_listed_sets(card_sets).select(
         F.col("set_id").alias("_set"), F.col("series").alias("_series"),
         F.col("image_symbol").alias("_symbol"), F.col("image_logo").alias("_logo")))
     joined = registry.join(sets, registry.set_id == sets._set, "left")

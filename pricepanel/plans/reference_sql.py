@@ -19,7 +19,3 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The reference statement of job ``name``."""
     return (resources.files("pricepanel.plans") / "sql" / f"{name}.sql").read_text()
-
-
-def all_statements() -> dict[str, str]:
-    return {n: statement(n) for n in names()}

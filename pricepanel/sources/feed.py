@@ -46,7 +46,7 @@ def latest_payload_per_card(parsed: DataFrame, run_date=None) -> DataFrame:
 
 
 def card_columns() -> list:
-    """Flat registry columns of a parsed card (without variant and price)."""
+    """Every registry column that a parsed card holds (all but variant and price)."""
     c = F.col("card")
     return [
         c["id"].alias("id"), c["name"].alias("name"), c["number"].alias("number"), c["rarity"].alias("rarity"),
@@ -54,6 +54,8 @@ def card_columns() -> list:
         c["set"]["releaseDate"].alias("set_release_date"),
         c["images"]["small"].alias("image_small"), c["images"]["large"].alias("image_large"),
         c["tcgplayer"]["url"].alias("tcgplayer_url"),
+        c["set"]["series"].alias("set_series"), c["set"]["images"]["symbol"].alias("set_image_symbol"),
+        c["set"]["images"]["logo"].alias("set_image_logo"),
     ]
 
 
