@@ -12,15 +12,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.columns import round_half_up
+from pricepanel.functions.positions import with_position
 from pricepanel.functions.topk import two_sided_top_k
+from pricepanel.operators.indicators import FORWARD_DAYS, forward_frame
+from pricepanel.session import checkpoint_dir
 
 # The 35 model features, in model order (the last three are categorical).
 FEATURES = [
@@ -46,30 +49,53 @@ NUMERIC = [f for f in FEATURES if f not in CATEGORICAL]
 MISSING = -1.0e9
 LABEL = "return_3m"
 CUTOFF = "2026-03-01"
+CHECKPOINT_TREES = 10
+# Days to the latest price of a label that is a full three months ahead.
+FULL_HORIZON_DAYS = 89
+DECILES = 10
 
 
 class Settings:
     """Boosting settings of a training run."""
 
     def __init__(self, trees: int = 500, learning_rate: float = 0.05, max_depth: int = 6, seed: int = 42,
-                 cutoff: str = CUTOFF):
+                 cutoff: str = CUTOFF, purge_days: int = 0, full_horizon_only: bool = False):
         self.trees, self.learning_rate, self.max_depth, self.seed, self.cutoff = (
             trees, learning_rate, max_depth, seed, cutoff)
+        self.purge_days, self.full_horizon_only = purge_days, full_horizon_only
 
     def as_dict(self) -> dict:
         return {"trees": self.trees, "learning_rate": self.learning_rate, "max_depth": self.max_depth,
-                "seed": self.seed, "cutoff": self.cutoff}
+                "seed": self.seed, "cutoff": self.cutoff, "purge_days": self.purge_days,
+                "full_horizon_only": self.full_horizon_only}
 
 
-def labelled_rows(mart: DataFrame, registered: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """Mart rows of registered series with a finite three-month log return, tagged train or test.
+def price_labels(monthly: DataFrame, full_horizon_only: bool = False) -> DataFrame:
+    """Cleaned monthly prices with their three-month label alone: ``monthly_price`` and ``next_3m_price``.
 
-    ``registered`` holds distinct ``(card_id, variant)``.  Rows dated before
-    ``cutoff`` train, the rest test; labels of late training rows may reach
-    into the test period.
+    Near gaps or the end of a series the label may lie less than three months
+    ahead; with ``full_horizon_only`` such rows are left out.
     """
-    rows = mart.join(registered, ["card_id", "variant"], "left_semi")
+    ahead = f"OVER {forward_frame(FORWARD_DAYS['next_3m_price'])}"
+    rows = monthly.withColumns({"next_3m_price": F.expr(f"last(p) {ahead}"), "_label_date": F.expr(f"last(price_date) {ahead}")})
+    if full_horizon_only:
+        rows = rows.filter(F.datediff("_label_date", "price_date") >= FULL_HORIZON_DAYS)
+    return rows.withColumnRenamed("p", "monthly_price").drop("_label_date")
+
+
+def labelled_rows(rows: DataFrame, registered: DataFrame, cutoff: str = CUTOFF, purge_days: int = 0) -> DataFrame:
+    """Rows of registered series with a finite three-month log return, tagged train or test.
+
+    ``rows`` are mart rows or ``price_labels``; ``registered`` holds distinct
+    ``(card_id, variant)``.  Rows dated before ``cutoff`` train, the rest test.
+    Labels of late training rows reach into the test period; ``purge_days``
+    leaves out the training rows of that many days before the cutoff.
+    """
+    rows = rows.join(registered, ["card_id", "variant"], "left_semi")
     rows = rows.filter((F.col("monthly_price") > 0) & (F.col("next_3m_price") > 0))
+    start = F.lit(cutoff).cast("date")
+    if purge_days:
+        rows = rows.filter((F.col("price_date") >= start) | (F.col("price_date") < F.date_sub(start, purge_days)))
     return rows.withColumns({
         LABEL: F.ln(F.col("next_3m_price") / F.col("monthly_price")),
         "split": F.when(F.col("price_date") < F.lit(cutoff).cast("date"), "train").otherwise("test"),
@@ -100,16 +126,40 @@ def feature_stages(train: DataFrame) -> tuple[list, int]:
     return stages, categories
 
 
+def boost_trees(train: DataFrame, settings: Settings, max_bins: int) -> GBTRegressionModel:
+    """Gradient boosting from a zero forecast: every regression tree, the first included, counts at the learning rate.
+
+    Each tree is fitted to what the trees before it leave of the label.  The
+    residuals are checkpointed every few trees, so lineage stays short.
+    """
+    spark = train.sparkSession
+    checkpoint_dir(spark)
+    tree = DecisionTreeRegressor(featuresCol="features", labelCol="residual", predictionCol="step",
+                                 maxDepth=settings.max_depth, maxBins=max_bins, seed=settings.seed)
+    rows = train.select("features", F.col(LABEL).cast("double").alias("residual")).checkpoint()
+    fitted = []
+    for number in range(1, settings.trees + 1):
+        fitted.append(tree.fit(rows))
+        rows = fitted[-1].transform(rows).select(
+            "features", (F.col("residual") - settings.learning_rate * F.col("step")).alias("residual"))
+        if number % CHECKPOINT_TREES == 0:
+            rows = rows.checkpoint()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(fitted))
+    weights = gateway.new_array(jvm.double, len(fitted))
+    for place, model in enumerate(fitted):
+        trees[place], weights[place] = model._java_obj, settings.learning_rate
+    ensemble = jvm.org.apache.spark.ml.regression.GBTRegressionModel("boosted_trees", trees, weights, len(FEATURES))
+    for name, value in (("featuresCol", "features"), ("labelCol", LABEL), ("predictionCol", "prediction")):
+        ensemble.set(ensemble.getParam(name), value)
+    return GBTRegressionModel(ensemble)
+
+
 def fit_forecaster(train: DataFrame, settings: Settings) -> PipelineModel:
     """Fit the feature stages and the boosted trees on the training rows."""
     stages, categories = feature_stages(train)
-    # Predictions are checkpointed every 10 trees (lineage stays short over 500
-    # rounds); the node-id cache only pays off for trees much deeper than 6.
-    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction", lossType="squared",
-                       maxIter=settings.trees, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
-                       seed=settings.seed, maxBins=max(32, categories), checkpointInterval=10,
-                       cacheNodeIds=False)
-    return Pipeline(stages=stages + [gbt]).fit(train)
+    assembled = PipelineModel(stages=stages).transform(train)
+    return PipelineModel(stages=[*stages, boost_trees(assembled, settings, max(32, categories))])
 
 
 def feature_matrix(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -175,6 +225,22 @@ def model_vs_naive(model: PipelineModel, test: DataFrame) -> DataFrame:
     })
 
 
+def forecast_calibration(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """Per tenth of the test rows by prediction: ``decile, row_count, mean_predicted, mean_realised`` log return.
+
+    Group sizes differ by at most one, larger groups first.
+    """
+    scored = predict(model, test).select("card_id", "variant", "price_date", "prediction", LABEL)
+    placed = with_position(scored, [F.col(c).asc() for c in ("prediction", "card_id", "variant", "price_date")])
+    size, larger = divmod(placed.count(), DECILES)
+    before = F.col("position") - 1
+    rest = before - larger * (size + 1)
+    decile = F.when(rest < 0, F.floor(before / (size + 1))).otherwise(F.floor(rest / max(size, 1)) + larger) + 1
+    return (placed.groupBy(decile.cast("long").alias("decile"))
+            .agg(F.count(F.lit(1)).alias("row_count"), F.avg("prediction").alias("mean_predicted"),
+                 F.avg(LABEL).alias("mean_realised")))
+
+
 def worst_predictions(residuals: DataFrame, k: int = 10) -> DataFrame:
     """The k rows with the largest absolute error (a distributed top-k), ranked from 1."""
     order = [F.col("abs_error").desc(), F.col("card_id").asc(), F.col("variant").asc(), F.col("price_date").asc()]

@@ -28,7 +28,7 @@ from pricepanel.sources.prices import clean_monthly
 from pricepanel.sources.registry import registry_series
 from pricepanel.sources.tables import Tables
 
-MODEL_VERSION = "gbt-v1"
+MODEL_VERSION = "gbt-v2"
 
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("trees", T.LongType()),
@@ -58,33 +58,36 @@ def runs_root(spark: SparkSession) -> str:
     return f"{session.table_store(spark)}/model_runs"
 
 
-def labelled(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFrame:
+def labelled(spark: SparkSession, tables_dir: str, settings: fc.Settings) -> DataFrame:
     """Labelled mart rows (train and test), checkpointed so training reads them once."""
     t = Tables(spark, tables_dir)
     session.checkpoint_dir(spark)
-    rows = fc.labelled_rows(stored_feature_mart(spark, tables_dir), registry_series(t.card_registry), cutoff)
-    return rows.checkpoint(eager=True)
+    mart = stored_feature_mart(spark, tables_dir)
+    if settings.full_horizon_only:
+        full = fc.price_labels(clean_monthly(t.monthly_prices), True).select("card_id", "variant", "price_date")
+        mart = mart.join(full, ["card_id", "variant", "price_date"], "left_semi")
+    return fc.labelled_rows(mart, registry_series(t.card_registry), settings.cutoff, settings.purge_days).checkpoint()
 
 
 def _train(spark: SparkSession, tables_dir: str, settings: fc.Settings, fingerprint: str) -> tuple:
-    rows = labelled(spark, tables_dir, settings.cutoff)
+    """Fit, evaluate and save a new model and record its run; earlier models stay where they are."""
+    rows = labelled(spark, tables_dir, settings)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     model = fc.fit_forecaster(train, settings)
-    folder = f"{session.table_store(spark)}/models/{fingerprint}"
-    model.write().overwrite().save(f"{folder}/model")
+    run_id = uuid.uuid4().hex
+    path = f"{session.table_store(spark)}/models/{fingerprint}/{run_id}"
+    model.write().save(path)
     metrics = fc.dollar_errors(fc.prediction_residuals(model, test)).first()
     record = {
-        "run_id": uuid.uuid4().hex, "trees": settings.trees, "learning_rate": settings.learning_rate,
+        "run_id": run_id, "trees": settings.trees, "learning_rate": settings.learning_rate,
         "max_depth": settings.max_depth, "seed": settings.seed, "cutoff": settings.cutoff,
         "train_rows": train.count(), "test_rows": metrics["test_rows"],
         "mae": fc.finite(metrics["mae"]), "rmse": fc.finite(metrics["rmse"]),
         "model_version": MODEL_VERSION, "objective": "squared error", "target": fc.LABEL,
-        "features": fc.FEATURES, "model_path": f"{folder}/model", "fingerprint": fingerprint,
+        "features": fc.FEATURES, "model_path": path, "fingerprint": fingerprint,
     }
-    run = run_frame(spark, record)
-    run.write.mode("overwrite").parquet(f"{folder}/run")
-    run.write.mode("append").parquet(runs_root(spark))
+    run_frame(spark, record).write.mode("append").parquet(runs_root(spark))
     return model, record
 
 
@@ -96,22 +99,42 @@ def run_frame(spark: SparkSession, record: dict) -> DataFrame:
         "recorded_at", F.current_timestamp())
 
 
+def newest_run(spark: SparkSession, fingerprint: str) -> DataFrame | None:
+    """The newest recorded run for the given inputs and settings, as one row; None before the first run of all."""
+    if not sinks.path_exists(spark, runs_root(spark)):
+        return None
+    runs = spark.read.parquet(runs_root(spark)).filter(F.col("fingerprint") == fingerprint)
+    return runs.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).limit(1)
+
+
 def trained_model(spark: SparkSession, tables_dir: str, settings: fc.Settings | None = None) -> tuple:
     """The model for the current inputs and its run record: loaded when stored, else trained and stored."""
     settings = settings or fc.Settings()
     fingerprint = input_fingerprint(spark, tables_dir, settings)
     with _lock:
-        if fingerprint in _loaded:
-            return _loaded[fingerprint]
-        folder = f"{session.table_store(spark)}/models/{fingerprint}"
-        if sinks.path_exists(spark, f"{folder}/run/_SUCCESS"):
-            model = PipelineModel.load(f"{folder}/model")
-            record = spark.read.parquet(f"{folder}/run").first().asDict()
-            record["cutoff"] = str(record["cutoff"])
-        else:
-            model, record = _train(spark, tables_dir, settings, fingerprint)
-        _loaded[fingerprint] = (model, record)
-        return model, record
+        if fingerprint not in _loaded:
+            run = newest_run(spark, fingerprint)
+            row = run.first() if run is not None else None
+            if row is None:
+                _loaded[fingerprint] = _train(spark, tables_dir, settings, fingerprint)
+            else:
+                _loaded[fingerprint] = (PipelineModel.load(row["model_path"]), row.asDict() | {"cutoff": str(row["cutoff"])})
+        return _loaded[fingerprint]
+
+
+def retrain(spark: SparkSession, tables_dir: str, settings: fc.Settings | None = None) -> tuple:
+    """Train on the stored mart even where a model exists; the new model becomes the current one."""
+    settings = settings or fc.Settings()
+    fingerprint = input_fingerprint(spark, tables_dir, settings)
+    with _lock:
+        _loaded[fingerprint] = _train(spark, tables_dir, settings, fingerprint)
+        return _loaded[fingerprint]
+
+
+def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled prices of registered series, without the mart's other columns."""
+    t = Tables(spark, tables_dir)
+    return fc.labelled_rows(fc.price_labels(clean_monthly(t.monthly_prices)), registry_series(t.card_registry))
 
 
 def _test_rows(spark: SparkSession, tables_dir: str, settings: fc.Settings | None = None) -> DataFrame:
@@ -122,13 +145,17 @@ def _test_rows(spark: SparkSession, tables_dir: str, settings: fc.Settings | Non
 
 
 def training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return fc.training_examples(fc.labelled_rows(stored_feature_mart(spark, tables_dir),
-                                                 registry_series(t.card_registry)))
+    return fc.training_examples(_labels(spark, tables_dir))
 
 
 def naive_forecast_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fc.dollar_errors(fc.naive_residuals(_test_rows(spark, tables_dir)))
+    return fc.dollar_errors(fc.naive_residuals(_labels(spark, tables_dir).filter(F.col("split") == "test")))
+
+
+def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean predicted and realised log return per tenth of the test rows, by prediction."""
+    model, _ = trained_model(spark, tables_dir)
+    return fc.forecast_calibration(model, _test_rows(spark, tables_dir))
 
 
 def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,10 +165,9 @@ def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_info(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest training run record: settings, features, cutoff, row counts and errors."""
-    trained_model(spark, tables_dir)
-    runs = spark.read.parquet(runs_root(spark))
-    return runs.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).limit(1)
+    """The newest training run record of these tables: settings, features, cutoff, row counts and errors."""
+    _, record = trained_model(spark, tables_dir)
+    return newest_run(spark, record["fingerprint"])
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

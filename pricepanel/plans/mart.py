@@ -159,6 +159,11 @@ def mart_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 
+def stored_mart_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the versions of the current inputs' mart are stored."""
+    return f"{session.table_store(spark)}/feature_mart_by_input/{mart_fingerprint(spark, tables_dir)}"
+
+
 def stored_feature_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart of the current inputs, built and stored once per input version, then read.
 
@@ -167,6 +172,6 @@ def stored_feature_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     are keyed by ``mart_fingerprint``; the newest complete one is read, so a
     build interrupted half-way is never seen.
     """
-    root = f"{session.table_store(spark)}/feature_mart_by_input/{mart_fingerprint(spark, tables_dir)}"
+    root = stored_mart_root(spark, tables_dir)
     path = sinks.latest_version_path(spark, root) or sinks.write_snapshot(feature_mart_frame(spark, tables_dir), root)
     return spark.read.parquet(path)
