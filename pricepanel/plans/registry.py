@@ -177,6 +177,13 @@ def ingest_daily_prices_into(spark: SparkSession, tables_dir: str, appended_root
 
 
 def ingest_daily_prices(spark: SparkSession, tables_dir: str, run_date=INGEST_RUN_DATE) -> DataFrame:
-    """Append one run date's prices to a fresh appended-prices folder; return the rows appended."""
-    root = session.new_run_folder(spark, "daily_prices")
-    return ingest_daily_prices_into(spark, tables_dir, root, run_date)
+    """Append one run date's prices to the input folder's appended prices; return the rows held for that date.
+
+    A repeated call appends nothing and returns the same rows.
+    """
+    root = session.input_folder(spark, "daily_prices", tables_dir)
+    added = ingest_daily_prices_into(spark, tables_dir, root, run_date)
+    if not sinks.path_exists(spark, root):
+        return added
+    held = spark.read.schema(schemas.DAILY_PRICES).parquet(root)
+    return held.filter(F.col("date") == str(run_date)).select(*added.columns)

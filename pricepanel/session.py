@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -123,10 +124,6 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{table_store(spark)}/{kind}/run-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def input_folder(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    """The lasting folder of one kind of state that jobs keep for a folder of input tables."""
+    return f"{table_store(spark)}/{kind}/input-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"

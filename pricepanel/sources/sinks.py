@@ -42,6 +42,13 @@ def versions(spark: SparkSession, table_root: str) -> list[str]:
     return sorted(found)
 
 
+def subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the folders under ``root`` that begin with it."""
+    fs, hpath = _fs(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()] if fs.exists(hpath) else []
+    return [name[len(prefix):] for name in names if name.startswith(prefix)]
+
+
 def latest_version_path(spark: SparkSession, table_root: str) -> str | None:
     found = versions(spark, table_root)
     return f"{table_root.rstrip('/')}/{found[-1]}" if found else None

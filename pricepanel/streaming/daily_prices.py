@@ -4,14 +4,13 @@ Each micro-batch keeps usable payloads of tracked cards (a stream-static
 semi-join on card id), turns price entries into ``(id, variant, date)`` rows
 and splits off late landings: a row is late when it landed 4 days or more
 after 00:00 UTC of its run date.  Late rows go to a quarantine table; the
-others are merged into the output table, keeping per key the earliest landing
+others go to the output table, of which the earliest landing per key counts
 (ties to the lower price).
 
-Restart safety: the query's checkpoint records committed batches, and a batch
-replayed after a failure rewrites exactly what it wrote before -- the merge is
-a minimum, and the quarantine partition of a batch is overwritten -- so the
-final rows never hold duplicates.  The output folder is the stream's own,
-apart from batch appends.
+Restart safety: a batch writes only its own partition of either table, so a
+crash can leave no more than that partition half-written, and the replay of the
+batch writes it again.  Readers take the earliest landing over all batches.  The
+output folder is the stream's own, apart from batch appends.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from pricepanel.sources import schemas, sinks
 from pricepanel.sources.feed import parse_feed
 
 LATE_AFTER_DAYS = 4
+# Landed files per micro-batch, so a first run over a long feed takes many small batches.
+FILES_PER_BATCH = 1000
 
 
 def price_events(feed_stream: DataFrame, registry: DataFrame) -> DataFrame:
@@ -35,10 +36,11 @@ def price_events(feed_stream: DataFrame, registry: DataFrame) -> DataFrame:
     rows = tracked.select("run_date", "fetched_at", F.col("card.id").alias("id"),
                           F.explode(F.col("card.tcgplayer.prices")).alias("variant", "px"))
     rows = rows.filter(F.col("px.market").isNotNull() & (F.col("px.market") != 0))
-    deadline = F.to_timestamp(F.date_add("run_date", LATE_AFTER_DAYS))
+    # seconds since the epoch, so the session's time zone has no say
+    deadline = (F.unix_date("run_date") + LATE_AFTER_DAYS) * 86_400
     return rows.select("id", "variant", F.col("px.market").alias("market_price"),
                        F.col("run_date").alias("date"), "fetched_at",
-                       (F.col("fetched_at") >= deadline).alias("late"))
+                       (F.col("fetched_at").cast("double") >= deadline).alias("late"))
 
 
 def earliest_per_key(rows: DataFrame) -> DataFrame:
@@ -50,24 +52,16 @@ def earliest_per_key(rows: DataFrame) -> DataFrame:
 
 
 OUTPUT_SCHEMA = "id string, variant string, market_price double, date date, fetched_at timestamp"
+BATCH_SCHEMA = f"{OUTPUT_SCHEMA}, batch_id long"
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, quarantine: str) -> None:
-    """Quarantine the batch's late rows and merge its on-time rows into the output table."""
+def store_batch(batch: DataFrame, batch_id: int, output: str, quarantine: str) -> None:
+    """Write the batch's late rows to the quarantine and its on-time rows to the output, each as its own partition."""
     batch = batch.persist()
-    late = batch.filter("late").drop("late").withColumn("batch_id", F.lit(batch_id))
-    (late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(quarantine))
-    fresh = earliest_per_key(batch.filter(~F.col("late")).drop("late"))
-    dates = [r["date"] for r in fresh.select("date").distinct().collect()]  # run dates of this batch
-    if dates:
-        candidates = fresh
-        if sinks.path_exists(spark, f"{output}/_SUCCESS"):
-            stored = spark.read.schema(OUTPUT_SCHEMA).parquet(output).filter(F.col("date").isin(dates))
-            candidates = fresh.unionByName(stored)
-        merged = earliest_per_key(candidates).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(output))
+    for rows, path in ((batch.filter("late").drop("late"), quarantine),
+                       (earliest_per_key(batch.filter(~F.col("late")).drop("late")), output)):
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
     batch.unpersist()
 
 
@@ -86,30 +80,31 @@ def source_path(spark: SparkSession, path: str) -> str:
 
 
 def start(spark: SparkSession, feed_path: str, registry: DataFrame, output: str, quarantine: str,
-          checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+          checkpoint: str, available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start the stream over the landed feed files at ``feed_path`` (declared schema)."""
-    reader = spark.readStream.schema(schemas.CARD_FEED)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.CARD_FEED).option("maxFilesPerTrigger", max_files_per_trigger)
     events = price_events(reader.parquet(feed_path), registry)
-    writer = (events.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, output, quarantine))
+    writer = (events.writeStream.foreachBatch(lambda df, bid: store_batch(df, bid, output, quarantine))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_output(spark: SparkSession, output: str) -> DataFrame:
-    """Final rows of the stream: ``id, variant, market_price, date``."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output).select("id", "variant", "market_price", "date")
+def _read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that the stream has written to a table, none before its first batch."""
+    if not sinks.path_exists(spark, path):
+        return spark.createDataFrame([], BATCH_SCHEMA)
+    return spark.read.schema(BATCH_SCHEMA).parquet(path)
 
 
-QUARANTINE_SCHEMA = ("id string, variant string, market_price double, date date, fetched_at timestamp, "
-                     "batch_id long")
+def read_output(spark: SparkSession, output: str) -> DataFrame:
+    """Final rows of the stream: ``id, variant, market_price, date``."""
+    return earliest_per_key(_read_batches(spark, output)).select("id", "variant", "market_price", "date")
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """Late rows the stream set aside, one row per quarantined price entry, with the batch that saw it."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+    return _read_batches(spark, quarantine)
 
 
 def late_landings(late: DataFrame, output: DataFrame) -> DataFrame:

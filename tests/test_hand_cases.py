@@ -256,27 +256,107 @@ def _catalog_rows(spark, n):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.mark.parametrize("source", ["built", "sf0.01", "odd"])
-def test_deep_pages_equal_top_k_pages(spark, source):
+@pytest.mark.parametrize("source", ["sf0.01", "odd"])
+def test_pages_are_slices_of_the_ordered_catalog(spark, source):
     from conftest import data_root
-    from pricepanel.session import checkpoint_dir
     from pricepanel.sources.tables import Tables
 
-    if source == "built":
-        catalog, sizes = _catalog_rows(spark, 40), (7, 20)
-    else:
-        t = Tables(spark, f"{data_root()}/{source}")
-        catalog, sizes = cat.catalog_with_latest(t.card_registry, t.monthly_prices, t.daily_prices), (20,)
-    checkpoint_dir(spark)
-    catalog = catalog.checkpoint(eager=True)
-    total = catalog.count()
-    for page_size in sizes:
-        for page in range(1, total // page_size + 3):
-            direct = cat.paginate_catalog(catalog, page, page_size).collect()
-            deep = cat.paginate_catalog(catalog, page, page_size, direct_rows=0).orderBy("position").collect()
-            assert [tuple(r) for r in deep] == [tuple(r) for r in direct], (page, page_size)
-            assert [r["position"] for r in deep] == list(range((page - 1) * page_size + 1,
-                                                              min(page * page_size, total) + 1))
+    t = Tables(spark, f"{data_root()}/{source}")
+    tables = t.card_registry, t.monthly_prices, t.daily_prices
+    rows = cat.catalog_with_latest(*tables).collect()
+    rows.sort(key=lambda r: (r["name"], r["stored_variant"] is None, r["stored_variant"] or "", r["card_id"]))
+    last = -(-len(rows) // 20)
+    for page in (1, 2, last // 2, last, last + 1):
+        got = sorted(tuple(r) for r in cat.paginate_catalog(*tables, page).collect())
+        want = [(i + 1, *[r[c] for c in cat.CATALOG_COLUMNS]) for i, r in enumerate(rows)][(page - 1) * 20:page * 20]
+        assert got == want, page
+
+
+def test_page_reads_prices_of_its_series_only(spark, sf001):
+    from pricepanel.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    plan = cat.paginate_catalog(t.card_registry, t.monthly_prices, t.daily_prices, 3)._jdf.queryExecution().toString()
+    optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("LeftSemi") == 2
+
+
+def test_positions_follow_a_total_order(spark):
+    from pricepanel.functions.positions import with_position
+
+    rows = [(i * 7919 % 500 // 3, i) for i in range(500)]
+    frame = spark.createDataFrame(rows, "a long, b long").repartition(9)
+    got = with_position(frame, [F.col("a").desc(), F.col("b").asc()]).orderBy("position").collect()
+    assert [tuple(r) for r in got] == [(*r, i + 1) for i, r in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])))]
+    assert with_position(frame.limit(0), [F.col("a").asc()]).count() == 0
+
+
+def test_every_keyword_column_counts(spark, tmp_path):
+    from pricepanel.plans import mart
+
+    week = [(dt.datetime(2024, 1, 7), 40, 60.0, 20.0, 80.0, False)]
+    columns = "date timestamp_ntz, kw_a int, kw_b double, kw_c double, kw_d double, isPartial boolean"
+    spark.createDataFrame(week, columns).write.parquet(f"{tmp_path}/search_interest.parquet")
+    assert [tuple(r) for r in mart.monthly_interest(spark, str(tmp_path)).collect()] == [(D(2024, 1, 1), 50.0)]
+
+
+def registry_inputs(spark, cards):
+    """Feed, set list, rules and rates around the given cards, made up for the test."""
+    feed = spark.createDataFrame([feed_row(c) for c in cards], schemas.CARD_FEED)
+    sets = spark.createDataFrame([(1, "s1", "Set", "Listed", 10, "2024/01/15", ("sym", "logo"), "2024/02/01")], schemas.CARD_SETS)
+    return (reg.latest_cards(feed), sets, spark.createDataFrame([("s1", None, True, None)], schemas.SET_RULES),
+            spark.createDataFrame([("s1", "Rare", 9.0)], schemas.SLOT_RATES))
+
+
+def with_set_images(c):
+    c["set"]["images"] = {"symbol": "feed-sym", "logo": "feed-logo"}
+    return c
+
+
+NEW_ROW = {"id": "s1-1", "name": "Card s1-1", "number": "1", "rarity": "Rare", "set_id": "s1", "set_name": "Set",
+           "set_release_date": "2024/01/15", "image_small": "s", "image_large": "l",
+           "tcgplayer_url": "https://market.example.test/p/1", "variant": "normal", "tcgplayer_market_price": 12.0,
+           "is_specialty_set": 1, "packs_per_slot": 9.0, "cards_in_rarity_slot": 1.0, "packs_per_specific_card": 9.0,
+           "set_series": "S", "set_image_symbol": "feed-sym", "set_image_logo": "feed-logo"}
+PLACEHOLDER = {**NEW_ROW, "variant": None, "tcgplayer_market_price": None, "cards_in_rarity_slot": 2.0,
+               "packs_per_specific_card": 18.0}
+
+
+def test_registry_updates_keep_every_card_field(spark):
+    priced = with_set_images(card("s1-1", {"normal": {"market": 12.0}, "holofoil": {"market": 3.0}}))
+    cards, sets, rules, rates = registry_inputs(spark, [priced, with_set_images(card("s1-2"))])
+    empty = spark.createDataFrame([], schemas.CARD_REGISTRY)
+    new = {**NEW_ROW, "cards_in_rarity_slot": 2.0, "packs_per_specific_card": 18.0}
+    unpriced = {**PLACEHOLDER, "id": "s1-2", "name": "Card s1-2", "number": "2"}
+    added = reg.append_registry(empty, reg.variants_with_placeholders(cards), rules, rates)
+    assert sorted((r.asDict() for r in added.collect()), key=lambda r: r["id"]) == [new, unpriced]
+    listed = {"set_series": "Listed", "set_image_symbol": "sym", "set_image_logo": "logo"}
+    refreshed = reg.refresh_registry(empty, cards, sets, rules, rates)
+    assert sorted((r.asDict() for r in refreshed.collect()), key=lambda r: r["id"]) == [new | listed, unpriced | listed]
+    waiting = spark.createDataFrame([tuple(PLACEHOLDER[f.name] for f in schemas.CARD_REGISTRY.fields)], schemas.CARD_REGISTRY)
+    replaced = reg.replace_placeholders(waiting, reg.variants_above_floor(cards, require_url=True), rules, rates)
+    assert [r.asDict() for r in replaced.collect()] == [NEW_ROW]
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark):
+    from pricepanel.streaming.daily_prices import price_events
+
+    midnight = 1_704_067_200_000
+    html = f"<script>VGPC.chart_data = {{\"used\": [[{midnight}, 500], [{midnight - 1}, 700]]}};</script>"
+    pages = spark.createDataFrame([("u", 200, html, dt.datetime(2024, 2, 1))], schemas.PRICE_PAGES)
+    landed = [feed_row(card("s1-1", {"normal": {"market": 2.0}}))]
+    feed = spark.createDataFrame(landed, schemas.CARD_FEED).withColumn(
+        "fetched_at", F.timestamp_seconds(F.unix_date("run_date") * 86_400 + 4 * 86_400 - 1))
+    registry = spark.createDataFrame([("s1-1",)], "id string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            points = hist.extract_chart_points(pages).select(F.col("price_date").cast("string"), "price").collect()
+            assert sorted(map(tuple, points)) == [("2023-12-31", 7.0), ("2024-01-01", 5.0)]
+            assert [r["late"] for r in price_events(feed, registry).collect()] == [False]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_daily_to_monthly_matches_brute_force(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import pathlib
 import tempfile
 
 from pyspark.ml import PipelineModel
@@ -55,6 +56,32 @@ def test_daily_refresh_rerun_leaves_contents_unchanged(spark, sf001):
     assert mart_a.exceptAll(mart_b).count() == 0 and mart_b.exceptAll(mart_a).count() == 0
 
 
+def test_daily_refresh_repeats_with_a_new_partly_priced_set(spark, sf001, tmp_path):
+    """A set with one priced and one unpriced card, made up for the test, keeps its placeholder on every rerun."""
+    import json
+    import os
+
+    for name in ("card_registry", "set_rules", "slot_rates", "daily_prices", "monthly_prices", "search_interest"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    t = Tables(spark, sf001)
+    cards = [{"id": f"zz9-{i}", "name": f"Card {i}", "number": str(i), "rarity": "Rare",
+              "set": {"id": "zz9", "name": "New", "series": "N", "releaseDate": "2026/05/01"},
+              "tcgplayer": {"url": "https://market.example.test/p", "prices": prices}}
+             for i, prices in enumerate([{"normal": {"market": 20.0}}, {}])]
+    landed = [(dt.date(2026, 5, 20), dt.datetime(2026, 5, 20, 1), "zz9", 1, 200, i, json.dumps(c)) for i, c in enumerate(cards)]
+    spark.createDataFrame(landed, schemas.CARD_FEED).write.parquet(f"{tmp_path}/card_feed.parquet")
+    t.card_sets.unionByName(spark.createDataFrame(
+        [(999, "zz9", "New", "N", 2, "2026/05/01", ("s", "l"), "2026/05/01")], schemas.CARD_SETS)).write.parquet(
+        f"{tmp_path}/card_sets.parquet")
+    seen = []
+    for _ in range(3):
+        run = jobs.daily_refresh_into(spark, str(tmp_path), f"{tmp_path}/state", "2026-05-20").first()
+        stored = spark.read.parquet(run["registry_path"])
+        assert sorted(r["variant"] or "" for r in stored.filter("set_id = 'zz9'").collect()) == ["", "normal"]
+        seen.append(rows_of(stored.fillna("", ["variant"]).fillna(0.0), ["id", "variant", "tcgplayer_market_price"]))
+    assert seen[0] == seen[1] == seen[2]
+
+
 def land_feed_in_parts(spark, tables_dir, landing):
     """Split the stored feed into one landed file per run date (largest dates last)."""
     feed = Tables(spark, tables_dir).card_feed
@@ -89,13 +116,35 @@ def test_stream_restart_and_replay_give_the_batch_answer(spark, sf001):
     got = rows_of(stream.read_output(spark, f"{state}/out"), cols)
     want = rows_of(batch_answer(spark, sf001).select(*cols), cols)
     assert got == want
-    # replaying the last batch (as after a crash before its commit) changes nothing
-    out_before = got
-    late_before = spark.read.parquet(f"{state}/late").count()
-    stream.merge_batch(spark, spark.read.schema(stream.OUTPUT_SCHEMA).parquet(f"{state}/out")
-                       .withColumn("late", F.lit(False)), 0, f"{state}/out", f"{state}/late")
-    assert rows_of(stream.read_output(spark, f"{state}/out"), cols) == out_before
-    assert spark.read.parquet(f"{state}/late").count() <= late_before
+
+
+def test_stream_replays_a_batch_that_a_crash_left_half_written(spark, tmp_path):
+    day, at = dt.date(2026, 5, 1), dt.datetime
+    batches = [[("c1", "normal", 9.0, day, at(2026, 5, 1, 8), False), ("c2", "normal", 5.0, day, at(2026, 5, 9), True)],
+               [("c1", "normal", 7.0, day, at(2026, 5, 1, 9), False), ("c3", "normal", 4.0, day, at(2026, 5, 1, 7), False)]]
+    output, late = f"{tmp_path}/out", f"{tmp_path}/late"
+    frames = [spark.createDataFrame(rows, f"{stream.OUTPUT_SCHEMA}, late boolean") for rows in batches]
+    assert stream.read_output(spark, output).count() == 0
+    for number, frame in enumerate(frames):
+        stream.store_batch(frame, number, output, late)
+    want = [("c1", "normal", 9.0, day), ("c3", "normal", 4.0, day)]
+    assert sorted(map(tuple, stream.read_output(spark, output).collect())) == want
+    for part in pathlib.Path(output, "batch_id=1").iterdir():
+        part.unlink()
+    assert sorted(map(tuple, stream.read_output(spark, output).collect())) == want[:1]
+    stream.store_batch(frames[1], 1, output, late)
+    assert sorted(map(tuple, stream.read_output(spark, output).collect())) == want
+    assert stream.read_quarantine(spark, late).count() == 1
+
+
+def test_registered_append_jobs_answer_alike_and_store_once(spark, sf001):
+    from pricepanel import session
+
+    for job, kind in ((registry.ingest_daily_prices, "daily_prices"), (history.backfill_price_history, "monthly_prices")):
+        first = sorted(map(str, job(spark, sf001).collect()))
+        stored = spark.read.parquet(session.input_folder(spark, kind, sf001)).count()
+        assert first and sorted(map(str, job(spark, sf001).collect())) == first
+        assert spark.read.parquet(session.input_folder(spark, kind, sf001)).count() == stored
 
 
 def test_late_rows_never_reach_the_output(spark, sf001):
@@ -179,7 +228,7 @@ def test_late_landings_per_run_date(spark):
         # a key that only ever landed late: uncovered
         ("c2", "holofoil", 9.0, dt.date(2026, 5, 1), ts(2026, 5, 5, 0), 0),
         ("c2", "holofoil", 8.0, dt.date(2026, 5, 2), ts(2026, 5, 9, 0), 1),
-    ], stream.QUARANTINE_SCHEMA)
+    ], stream.BATCH_SCHEMA)
     output = spark.createDataFrame([
         ("c1", "normal", 5.0, dt.date(2026, 5, 1)),
         ("c2", "holofoil", 9.5, dt.date(2026, 5, 2)),
