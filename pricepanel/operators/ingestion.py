@@ -51,6 +51,23 @@ def tracked_cards_only(feed: DataFrame, registry: DataFrame) -> DataFrame:
                                                          "position", "card_id")
 
 
+def missing_daily_prices(feed: DataFrame, registry: DataFrame, stored_daily: DataFrame) -> DataFrame:
+    """Every tracked price of the whole feed that no stored row of its card, variant and day holds.
+
+    Late landings and sets stored in part count as well.  Repeats keep the
+    payload fetched latest, then the higher market price.
+    """
+    ids = registry.select(F.col("id").alias("_id")).distinct()
+    tracked = parse_feed(feed).join(ids, F.col("card.id") == F.col("_id"), "left_semi")
+    rows = tracked.select("fetched_at", F.col("card.id").alias("id"), F.date_format("run_date", "yyyy-MM-dd").alias("date"),
+                          F.explode("card.tcgplayer.prices").alias("variant", "px"))
+    rows = rows.select("id", "variant", "date", "fetched_at", F.col("px.market").alias("market")).filter("market != 0")
+    latest = rows.groupBy("id", "variant", "date").agg(
+        F.max_by("market", time_then_price("fetched_at", "market")).alias("market_price"))
+    return (latest.join(stored_daily, ["id", "variant", "date"], "left_anti")
+            .select("id", "variant", "market_price", "date"))
+
+
 def daily_rows_to_append(feed: DataFrame, registry: DataFrame, stored_daily: DataFrame, run_date) -> DataFrame:
     """The rows one run date adds: due sets only, tracked cards only, one row per card and variant.
 

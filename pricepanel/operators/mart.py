@@ -74,11 +74,22 @@ def set_price_index(monthly: DataFrame, registry_keyed: DataFrame) -> DataFrame:
             .agg(exact_mean("p").alias("set_price_index"), F.count("p").alias("series_count")))
 
 
+def attach_set_index(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Adds ``set_price_index`` by set and date.
+
+    Rows without a set match nothing; their card id stands in for the set, which
+    spreads them over the shuffle instead of sending them all to one task.
+    """
+    keyed = rows.withColumn("_set", F.coalesce("set_id", F.concat(F.lit("unregistered "), "card_id")))
+    return keyed.join(index.select(F.col("set_id").alias("_set"), "price_date", "set_price_index"),
+                      ["_set", "price_date"], "left").drop("_set")
+
+
 def price_vs_set_index(monthly: DataFrame, registry_keyed: DataFrame) -> DataFrame:
     """Each cleaned monthly price over its set's index on the same date; NULL when unregistered or 0."""
     index = set_price_index(monthly, registry_keyed)
     keyed = monthly.join(registry_keyed.select(*SERIES, "set_id"), SERIES, "left")
-    joined = keyed.join(index, ["set_id", "price_date"], "left")
+    joined = attach_set_index(keyed, index)
     return joined.select(*SERIES, "price_date",
                          F.try_divide(F.col("p"), F.col("set_price_index")).alias("price_vs_set_index"))
 
@@ -170,16 +181,15 @@ def build_feature_mart(monthly: DataFrame, registry_keyed: DataFrame, registry_r
     window), and small aggregates (set index, set scores) that return through
     broadcast joins chosen by adaptive execution from their measured size.
     """
-    panel = attach_metadata(monthly, registry_keyed, daily_monthly)
+    # the set index joins the narrow panel, before the windows widen it
+    panel = attach_set_index(attach_metadata(monthly, registry_keyed, daily_monthly), set_price_index(monthly, registry_keyed))
     feats = series_indicators(panel)
-    index = set_price_index(monthly, registry_keyed)
     # One row per distinct price date: bounded by the calendar, never by the
     # number of series.  Broadcasting it keeps the wide mart rows from being
     # shuffled onto the few dozen month keys a price-date join would use.
     release = F.broadcast(release_features(monthly, set_hype_scores(monthly, registry_raw)))
     scores = F.broadcast(interest.select(F.col("trend_date").alias("_month"), "interest_score"))
-    out = (feats.join(index.select("set_id", "price_date", "set_price_index"), ["set_id", "price_date"], "left")
-           .join(release, "price_date", "left")
+    out = (feats.join(release, "price_date", "left")
            .join(scores, F.trunc(F.col("price_date"), "month") == F.col("_month"), "left"))
     out = out.withColumns({
         "monthly_price": F.col("p"),

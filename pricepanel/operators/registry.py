@@ -19,6 +19,8 @@ VARIANT_COLUMNS = ["id", "name", "number", "rarity", "set_id", "set_name", "set_
                    "image_large", "tcgplayer_url", "variant", "tcgplayer_market_price"]
 PLACEHOLDER_COLUMNS = ["id", "name", "number", "rarity", "set_id", "set_name", "set_series", "set_release_date",
                        "set_image_symbol", "set_image_logo", "tcgplayer_url", "variant", "tcgplayer_market_price"]
+RISEN_COLUMNS = ["id", "name", "number", "rarity", "set_id", "set_name", "set_series", "set_release_date", "image_small",
+                 "image_large", "tcgplayer_url", "variant", "tcgplayer_market_price", "is_specialty_set", "packs_per_slot"]
 BOOTSTRAP_COLUMNS = VARIANT_COLUMNS + ["is_specialty_set", "packs_per_slot", "cards_in_rarity_slot",
                                        "packs_per_specific_card"]
 
@@ -195,6 +197,20 @@ def replace_placeholders(registry: DataFrame, priced: DataFrame, rules: DataFram
     return align_registry(kept).unionByName(enriched)
 
 
+def risen_variants(registry: DataFrame, cards: DataFrame, rules: DataFrame, rates: DataFrame,
+                   min_price: float = MIN_PRICE) -> DataFrame:
+    """Variants above the floor that the registry lacks, of cards in sets it holds.
+
+    Cards with an unpriced placeholder are left to the registry refresh.
+    """
+    waiting = registry.filter(F.col("tcgplayer_market_price").isNull()).select("id")
+    known = registry.select("id", F.coalesce("variant", F.lit("normal")).alias("variant"))
+    rows = (variants_above_floor(cards, min_price, require_url=True)
+            .join(registry.select("set_id").distinct(), "set_id", "left_semi")
+            .join(waiting, "id", "left_anti").join(known, ["id", "variant"], "left_anti"))
+    return lookup_slot_rates(flag_specialty_sets(rows, rules), rates)
+
+
 def refresh_registry(registry: DataFrame, cards: DataFrame, card_sets: DataFrame, rules: DataFrame,
                      rates: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
     """The daily registry update from ``cards``, the run's latest payload per card (``latest_cards``).

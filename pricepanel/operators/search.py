@@ -1,10 +1,9 @@
 """Catalog search documents and prefix search over them.
 
-Matching is an inverted index on word prefixes: each document word is
-expanded to its prefixes, each query word is an equi-join key into them, and a
-document matches when all of a query's words found it.  Identical queries are
-answered once and fanned back out to their query ids, so a popular query
-costs one evaluation.
+Matching uses an inverted index on word prefixes: a query's rarest word is an
+equi-join key into it, and the documents found are checked for the other words.
+Identical queries are answered once and fanned back out to their query ids, so
+a popular query costs one evaluation.
 """
 
 from __future__ import annotations
@@ -36,14 +35,35 @@ def words(text) -> F.Column:
     return F.filter(F.split(F.lower(text), WHITESPACE), lambda w: w != "")
 
 
-def document_prefixes(documents: DataFrame) -> DataFrame:
-    """``(prefix, object_id, exact)``: every prefix of every distinct word of each document."""
+def document_words(documents: DataFrame) -> DataFrame:
+    """``object_id`` and the distinct words of each document."""
     text = F.concat_ws(" ", "name", "set_name", "variant", "rarity")
-    doc_words = documents.select("object_id", F.explode(F.array_distinct(words(text))).alias("word"))
-    return doc_words.select(
-        "object_id", "word",
-        F.explode(F.expr("transform(sequence(1, length(word)), n -> substring(word, 1, n))")).alias("prefix")
-    ).select("prefix", "object_id", (F.col("prefix") == F.col("word")).alias("exact"))
+    return documents.select("object_id", F.array_distinct(words(text)).alias("doc_words"))
+
+
+def word_prefixes(doc_words: DataFrame) -> DataFrame:
+    """``(prefix, object_id)``: every distinct prefix of the words of each document."""
+    prefixes = F.flatten(F.transform("doc_words", lambda w: F.transform(
+        F.sequence(F.lit(1), F.length(w)), lambda n: F.substring(w, F.lit(1), n))))
+    return doc_words.select(F.explode(F.array_distinct(prefixes)).alias("prefix"), "object_id")
+
+
+def matching_documents(queries: DataFrame, documents: DataFrame) -> DataFrame:
+    """Documents that hold every word of a query as a word prefix: ``qkey, max_page, object_id, exact_hits``.
+
+    The query's rarest word finds the candidates; its other words are checked
+    on the candidates' own words.  So common words never fetch documents.
+    """
+    docs = document_words(documents)
+    prefixes = word_prefixes(docs)
+    frequency = prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("documents"))
+    asked = queries.select("qkey", F.explode(F.array_distinct("qwords")).alias("prefix"))
+    rarest = (asked.join(frequency, "prefix", "left").groupBy("qkey")
+              .agg(F.min_by("prefix", F.struct(F.coalesce("documents", F.lit(0)), "prefix")).alias("prefix")))
+    found = rarest.join(prefixes, "prefix").join(docs, "object_id").join(queries, "qkey")
+    held = F.forall("qwords", lambda q: F.exists("doc_words", lambda w: F.startswith(w, q)))
+    exact = F.size(F.filter("qwords", lambda q: F.array_contains("doc_words", q)))
+    return found.filter(held).select("qkey", "max_page", "object_id", exact.cast("long").alias("exact_hits"))
 
 
 def ranked_page_candidates(matches: DataFrame, page_size: int = PAGE_SIZE,
@@ -76,17 +96,7 @@ def search_catalog(documents: DataFrame, queries: DataFrame, page_size: int = PA
     q = queries.select("query_id", "page", words("query").alias("qwords"))
     q = q.filter(F.size("qwords") > 0).withColumn("qkey", F.array_join(F.array_sort("qwords"), " "))
     distinct_q = q.groupBy("qkey").agg(F.first("qwords").alias("qwords"), F.max("page").alias("max_page"))
-    qw = distinct_q.select("qkey", "max_page", F.size("qwords").alias("nwords"),
-                           F.posexplode("qwords").alias("pos", "prefix"))
-    # one exchange on (query, document) serves both aggregations below
-    hits = qw.join(document_prefixes(documents), "prefix").repartition("qkey", "object_id")
-    per_word = hits.groupBy("qkey", "object_id", "pos").agg(
-        F.max(F.col("exact").cast("int")).alias("exact"), F.first("nwords").alias("nwords"),
-        F.first("max_page").alias("max_page"))
-    per_doc = per_word.groupBy("qkey", "object_id").agg(
-        F.count(F.lit(1)).alias("matched"), F.sum("exact").cast("long").alias("exact_hits"),
-        F.first("nwords").alias("nwords"), F.first("max_page").alias("max_page"))
-    matches = per_doc.filter(F.col("matched") == F.col("nwords"))
+    matches = matching_documents(distinct_q, documents)
     ranked = ranked_page_candidates(matches, page_size, rank_buckets).withColumn(
         "page", ((F.col("rank") - 1) / page_size).cast("int"))
     out = q.select("query_id", "page", "qkey").join(ranked, ["qkey", "page"])

@@ -105,6 +105,10 @@ def actual_movers(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
     return mkt.actual_movers(clean_monthly(t.monthly_prices), registry_by_key(t.card_registry), k)
 
 
+def market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mkt.market_price_index(clean_monthly(Tables(spark, tables_dir).monthly_prices))
+
+
 def last_known_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mkt.last_known_price(clean_monthly(Tables(spark, tables_dir).monthly_prices))
 

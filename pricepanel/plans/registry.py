@@ -26,12 +26,14 @@ DUE_RUN_DATE = "2026-05-17"
 
 
 def read_card_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed payload rows; unusable rows are counted per status into the ``unusable_feed_rows`` table."""
-    feed = Tables(spark, tables_dir).card_feed
-    path = sinks.write_snapshot(fd.unusable_by_status(feed), f"{session.table_store(spark)}/unusable_feed_rows")
-    counts = spark.read.parquet(path).collect()  # one row per HTTP status
+    """Typed payload rows, parsed and stored once; the ``unusable_feed_rows`` table counts the other feed rows by status."""
+    store = session.table_store(spark)
+    path = sinks.write_snapshot(fd.read_all_payloads(Tables(spark, tables_dir).card_feed), f"{store}/card_payloads")
+    rows = spark.read.parquet(path)
+    unusable = rows.filter(~F.col("usable")).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+    counts = spark.read.parquet(sinks.write_snapshot(unusable, f"{store}/unusable_feed_rows")).collect()  # one per HTTP status
     log.info("unusable feed rows by status: %s", {r["status"]: r["rows"] for r in counts})
-    return fd.read_card_payloads(feed)
+    return rows.filter("usable").select(*fd.PAYLOAD_COLUMNS)
 
 
 def read_set_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +178,31 @@ def ingest_daily_prices_into(spark: SparkSession, tables_dir: str, appended_root
     return rows
 
 
+def catch_up_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every tracked price of the landed feed that the daily prices lack; return all rows so added."""
+    t = Tables(spark, tables_dir)
+    session.checkpoint_dir(spark)
+    path = session.input_folder(spark, "daily_price_repairs", tables_dir)
+    stored = t.daily_prices.unionByName(sinks.read_appended(spark, path, schemas.DAILY_PRICES))
+    return sinks.append_new(spark, ing.missing_daily_prices(t.card_feed, t.card_registry, stored), path)
+
+
+def register_risen_variants(spark: SparkSession, tables_dir: str, min_price=reg.MIN_PRICE) -> DataFrame:
+    """Register variants of tracked sets that have risen above the floor; return all rows so added.
+
+    The registry with these rows is stored as its newest version.
+    """
+    t = Tables(spark, tables_dir)
+    session.checkpoint_dir(spark)
+    path = session.input_folder(spark, "risen_variants", tables_dir)
+    held = sinks.read_appended(spark, path, schemas.CARD_REGISTRY)
+    registry = t.card_registry.unionByName(held)
+    risen = reg.risen_variants(registry, reg.latest_cards(t.card_feed), t.set_rules, t.slot_rates, min_price)
+    added = sinks.append_new(spark, reg.align_registry(risen), path)
+    store_registry(spark, t.card_registry.unionByName(added))
+    return added.select(*reg.RISEN_COLUMNS)
+
+
 def ingest_daily_prices(spark: SparkSession, tables_dir: str, run_date=INGEST_RUN_DATE) -> DataFrame:
     """Append one run date's prices to the input folder's appended prices; return the rows held for that date.
 

@@ -25,12 +25,6 @@ def parse_feed(feed: DataFrame) -> DataFrame:
             .select(*FEED_COLUMNS, F.from_json("payload", CARD_PAYLOAD).alias("card")))
 
 
-def unusable_by_status(feed: DataFrame) -> DataFrame:
-    """Count of unusable feed rows per status (failed responses and unparsable payloads)."""
-    return (feed.filter(~usable_condition() | usable_condition().isNull())
-            .groupBy("status").agg(F.count(F.lit(1)).alias("rows")))
-
-
 def latest_payload_per_card(parsed: DataFrame, run_date=None) -> DataFrame:
     """One parsed card per card id: latest run date, then latest landing, then highest page and position.
 
@@ -59,18 +53,27 @@ def card_columns() -> list:
     ]
 
 
-def read_card_payloads(feed: DataFrame) -> DataFrame:
-    """One typed row per usable feed row and price entry; cards without prices give one NULL-price row."""
-    parsed = parse_feed(feed)
+PAYLOAD_COLUMNS = ["run_date", "fetched_at", "query_set", "card_id", "name", "number", "rarity", "set_id", "set_name",
+                   "set_series", "set_release_date", "tcgplayer_url", "variant", "market", "low", "mid", "high"]
+
+
+def read_all_payloads(feed: DataFrame) -> DataFrame:
+    """``PAYLOAD_COLUMNS`` with ``status`` and ``usable``: one row per price entry of a usable feed row.
+
+    Cards without prices and unusable feed rows give one row without a price.
+    """
+    usable = F.coalesce(usable_condition(), F.lit(False))
     c = F.col("card")
-    exploded = parsed.select(*FEED_COLUMNS, "card", F.explode_outer(c["tcgplayer"]["prices"]).alias("variant", "px"))
+    parsed = feed.select("run_date", "fetched_at", "query_set", "status", usable.alias("usable"),
+                         F.when(usable, F.from_json("payload", CARD_PAYLOAD)).alias("card"))
+    exploded = parsed.select("*", F.explode_outer(c["tcgplayer"]["prices"]).alias("variant", "px"))
     return exploded.select(
         "run_date", "fetched_at", "query_set", c["id"].alias("card_id"), c["name"].alias("name"),
         c["number"].alias("number"), c["rarity"].alias("rarity"), c["set"]["id"].alias("set_id"),
         c["set"]["name"].alias("set_name"), c["set"]["series"].alias("set_series"),
         c["set"]["releaseDate"].alias("set_release_date"), c["tcgplayer"]["url"].alias("tcgplayer_url"),
         "variant", F.col("px.market").alias("market"), F.col("px.low").alias("low"),
-        F.col("px.mid").alias("mid"), F.col("px.high").alias("high"))
+        F.col("px.mid").alias("mid"), F.col("px.high").alias("high"), "status", "usable")
 
 
 def first_listed_sets(card_sets: DataFrame) -> DataFrame:

@@ -79,6 +79,23 @@ def append_partitioned(df: DataFrame, path: str, partition_by: str = "date") ->
     df.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
+def append_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Append ``rows`` to the Parquet table at ``path`` and return all that it holds.
+
+    The rows are checkpointed first: what they were computed from may include
+    the table itself.
+    """
+    rows = rows.checkpoint()
+    if not rows.isEmpty():
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path) if path_exists(spark, path) else rows
+
+
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What ``append_new`` has stored at ``path`` so far."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write JSON lines keeping NULL fields as explicit nulls."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

@@ -437,3 +437,14 @@ def test_features_as_of_matches_brute_force_with_a_hot_card(spark):
         if rows:
             want.append((i, c, v, *max(rows)))
     assert got == sorted(want)
+
+
+def test_known_series_gain_the_months_their_charts_show(spark):
+    at = "2026-02-01T00:00:00.000000+00:00"
+    charts = [("c1", None, "ok", '{"used": [[1704067200000, 500], [1706745600000, 700], [1706745600001, 900], [1709251200000, 0]]}'),
+              ("c2", "normal", "ok", '{"used": [[1704067200000, 500]]}'), ("c1", "holofoil", "miss", None)]
+    resolved = spark.createDataFrame(charts, "card_id string, variant string, outcome string, chart_json string").withColumn(
+        "fetched_at", F.timestamp_seconds(F.lit(1_769_904_000)))
+    stored = spark.createDataFrame([("c1", "normal", "2024-01-01", 1.0, SCRAPED), ("c1", "holofoil", "2024-01-01", 1.0, SCRAPED)],
+                                   schemas.MONTHLY_PRICES)
+    assert [tuple(r) for r in hist.missing_months(resolved, stored).collect()] == [("c1", "normal", "2024-02-01", 9.0, at)]

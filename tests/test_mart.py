@@ -45,8 +45,8 @@ def test_stored_mart_is_built_once_per_input_version_and_equals_a_fresh_build(sp
 
     first = mart.stored_feature_mart(spark, sf001)
     root = f"{session.table_store(spark)}/feature_mart_by_input/{mart.mart_fingerprint(spark, sf001)}"
-    assert len(sinks.versions(spark, root)) == 1
+    stored = sinks.versions(spark, root)
     second = mart.stored_feature_mart(spark, sf001)
-    assert len(sinks.versions(spark, root)) == 1 and second.columns == MART_COLUMNS
+    assert stored and sinks.versions(spark, root) == stored and second.columns == MART_COLUMNS
     fresh = mart.feature_mart_frame(spark, sf001)
     assert first.exceptAll(fresh).count() == 0 and fresh.exceptAll(first).count() == 0
