@@ -211,5 +211,6 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
                .union(classes.where("component is null").select("doc_id", "text_key")).distinct()
                .select(F.struct("doc_id", "text_key").alias("keeper")))
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
-    return (documents.select(F.struct("*").alias("row"), key.alias("key")).join(keepers, F.col("key") == F.col("keeper"), "left_semi")
+    return (documents.select(F.struct("*").alias("row"), key.alias("key"))
+            .join(keepers, F.col("key") == F.col("keeper"), "left_semi")
             .groupBy("key").agg(F.first("row").alias("row")).select("row.*"))

@@ -53,7 +53,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
-    return near_duplicate_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    classes = near_duplicate_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return classes.select("doc_id", "class_id", "kept")
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of every document that an earlier document already holds."""
-    return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    passages = repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return passages.select("doc_id", "kept_doc_id", "start", "end", "n_words")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
