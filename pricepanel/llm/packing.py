@@ -16,11 +16,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pricepanel.llm.words import text_chunks
 from pricepanel.session import checkpoint_dir
 
 WINDOW = 4096
@@ -28,13 +30,21 @@ END_ID = 2
 
 # Words a task keeps encoded; it starts afresh beyond that, which costs time but changes nothing.
 CACHE_ENTRIES = 700_000
+# New words handed to the tokenizer as one text.
+JOINED_WORDS = 500
+# Text encoded together; its repeated words are looked up once.
+TEXT_BYTES = 4 << 20
+
+# Marks that often follow a word directly.
+STOPS = frozenset(".,")
+LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, place long")
 PLAN = ("length", "first", "per_window", "window", "offset")
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit bytes.
+    """Token ids of texts.
 
     The tokenizer treats white space only as a separator and ignores case, so
     each new word is encoded once and reused.
@@ -44,32 +54,62 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.closes_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.closes_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _encode_letters(self, groups: list[list[str]]) -> Iterator[list[bytes] | None]:
+        """Ids of groups of words made of letters alone, each encoded as one text.
+
+        The text is divided where tokens close a word; None where that does not
+        give one part for each word.
+        """
+        joined = [" ".join(words) for words in groups]
+        for words, encoding in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.closes_word[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            yield [raw[start:end] for start, end in zip([0, *ends], ends, strict=False)] if len(ends) == len(words) else None
+
+    def _learn(self, words: set[str]) -> None:
         # a full stop or comma after a letter is a token run of its own, so the word before it is enough
-        tails = {word for word in words if len(word) > 1 and word[-1:] in b".," and 97 <= word[-2] <= 122}
-        needed = (words - tails) | {part for word in tails for part in (word[:-1], word[-1:])}
-        new = [word for word in needed if word not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, encoding in zip(new, encoded, strict=True):
+        tails = [word for word in words if word[-1:] in STOPS and word[-2:-1] in LETTERS]
+        needed = words.difference(tails)
+        needed.update([word[:-1] for word in tails], STOPS)
+        needed.difference_update(self.known)
+        plain = [word for word in needed if word.isalpha()]
+        others = list(needed.difference(plain))
+        groups = [plain[at:at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
+        for group, encoded in zip(groups, self._encode_letters(groups), strict=True):
+            if encoded is None:
+                others += group
+            else:
+                self.known.update(zip(group, encoded, strict=True))
+        for word, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        for word in tails:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        known = self.known
+        known.update([(word, known[word[:-1]] + known[word[-1]]) for word in tails])
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each UTF-8 text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and where each text's ids begin and the last one's end."""
         if len(self.known) > CACHE_ENTRIES:
             self.known = {}
-        split = [text.lower().split() for text in texts]
-        new: set[bytes] = set()
-        for words in split:
-            new.update(words)
-        new.difference_update(self.known)
-        if new:
-            self._learn(new)
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        found = list(map(self.known.get, distinct))
+        if None in found:
+            self._learn({word for word, ids in zip(distinct, found, strict=True) if ids is None})
+            found = list(map(self.known.__getitem__, distinct))
+        # copy each word's ids to its places
+        word = words.indices.to_numpy()
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        source = np.cumsum(sizes) - sizes
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        ids = np.frombuffer(b"".join(found), dtype="<u4")[
+            np.repeat(source[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=2)
@@ -162,20 +202,17 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, window: int = WINDO
         encoder = load_encoder(tokenizer_path)
         part = TaskContext.get().partitionId()
         made: Counter[int] = Counter()
-        for batch in batches:
+        for batch, *_ in text_chunks(batches, size=TEXT_BYTES):
             rows = []
-            texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            group = 200
-            for at in range(0, len(texts), group):
-                keys = batch.column(0)[at:at + group].to_pylist()
-                for doc_id, ids in zip(keys, encoder.encode(texts[at:at + group]), strict=True):
-                    ids += end
-                    total = len(ids) // 4
-                    for start in range(0, total, window):
-                        piece = ids[4 * start:4 * (start + window)]
-                        length = len(piece) // 4
-                        rows.append((doc_id, start, length, zlib.crc32(piece), total, part, made[length]))
-                        made[length] += 1
+            ids, ends = encoder.encode(batch.column(1))
+            for doc_id, begin, stop in zip(batch.column(0).to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                closed = ids[begin:stop].tobytes() + end
+                total = stop - begin + 1
+                for start in range(0, total, window):
+                    piece = closed[4 * start:4 * (start + window)]
+                    length = len(piece) // 4
+                    rows.append((doc_id, start, length, zlib.crc32(piece), total, part, made[length]))
+                    made[length] += 1
             if rows:
                 columns = list(zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pricepanel.llm.packing import WINDOW, load_encoder, pack_documents, plan_windows
@@ -27,9 +28,10 @@ def sample_texts():
 
 
 def test_words_encode_like_the_whole_text():
-    texts = [text or "" for text in sample_texts()]
-    for text, ids in zip(texts, load_encoder(PATH).encode([text.encode() for text in texts]), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == library_ids(text), repr(text)
+    texts = sample_texts()
+    ids, ends = load_encoder(PATH).encode(pa.array(["cut off", *texts]).slice(1))
+    for text, start, end in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[start:end].tolist() == library_ids(text), repr(text)
 
 
 def unfold(lengths, window):
