@@ -31,6 +31,9 @@ SIMILARITY = 0.8
 BANDS = 21
 BAND_COORDINATES = 6
 
+# Darts thrown at once, about; it bounds a task's memory and changes no signature.
+DARTS_AT_ONCE = 1 << 19
+
 STEP = np.uint64(0x9E3779B97F4A7C15)
 LAYER = np.uint64(0xC2B2AE3D27D4EB4F)
 LAYERS = mix(np.arange(64, dtype=np.uint64) * LAYER)
@@ -65,7 +68,7 @@ def _throw(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, until: np.n
             yield at[which] * size + ((second & np.uint64(0xFFFFFFFF)) % np.uint64(size)).astype(np.int64), times[inside], second
             more = times[:, -1] < limit
             seed, now, at, limit, top = seed[more], times[more, -1], at[more], limit[more], top[more]
-            thrown, block = thrown + block, min(4 * block, 256)
+            thrown, block = thrown + block, max(1, min(4 * block, DARTS_AT_ONCE // max(1, len(at))))
         layer, low, high = layer + 1, high, 2 * high
         taller = weight > low
         row, shingle, weight = row[taller], shingle[taller], weight[taller]
