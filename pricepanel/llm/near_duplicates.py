@@ -8,8 +8,10 @@ however long the text is.
 
 Texts that agree on a whole band meet in a bucket.  Each is then compared, by
 exact Jaccard similarity, with the bucket's most central text, and where that
-leaves texts apart with one other member, instead of with every other one.  So
-a bucket of n texts costs at most 2n comparisons.
+leaves texts apart with one other member.  Most groups are joined by then.  For
+buckets whose texts are still apart, such as pages made from one template, all
+remaining partners are found by their rarest shingles: two similar sets always
+share one of these, while texts that share only the template do not.
 """
 
 from __future__ import annotations
@@ -164,6 +166,67 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
             .where(common >= similarity * (F.size("shingles") + F.size("others") - common)).select("a", "b"))
 
 
+def similar_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs (``a``, ``b``) that connect all similar texts of the buckets, directly or through others."""
+    central = buckets.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    links = similar_pairs(central, sets, similarity).checkpoint()
+    # what the centres leave apart is compared with other members of its buckets
+    joined = connected_components(links)
+    apart = (buckets.where("node != other and other != hub").select(F.col("node").alias("a"), F.col("other").alias("b"))
+             .distinct().join(joined.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
+             .join(joined.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
+             .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
+    links = links.union(similar_pairs(apart, sets, similarity)).checkpoint()
+    placed = (buckets.select("node", "band").join(connected_components(links), "node", "left")
+              .select("node", "band", F.coalesce("component", "node").alias("component")))
+    divided = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = placed.join(divided, "band", "left_semi").select("node", "component").distinct().checkpoint()
+    return links.union(similar_pairs(rare_partners(apart, sets, similarity), sets, similarity))
+
+
+def rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``node``, ``size``, ``place`` and ``shingle``: of each set, the rarest shingles that a similar set cannot all lack.
+
+    ``place`` counts from the rarest.  Shingles that no other set holds take
+    their places but are left out.
+    """
+    single = sets.select(F.col("content").alias("node"), F.explode("shingles").alias("shingle"))
+    # stored first, so that the join can split shingles that very many texts hold
+    common = single.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").checkpoint()
+    ranked = (single.join(common, "shingle", "left").groupBy("node")
+              .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "shingle"))).alias("ranked")))
+    return (ranked.select("node", F.size("ranked").alias("size"), F.posexplode(
+                F.slice("ranked", 1, F.floor(F.size("ranked") * (1 - similarity) + 1e-6).cast("int") + 1)).alias("place", "one"))
+            .where("one.texts > 1").select("node", "size", "place", "one.shingle"))
+
+
+def rare_partners(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``a``, ``b``) of different components that can be similar enough, by their rarest shingles.
+
+    ``apart`` has ``node`` and ``component``.  Sets of m and n shingles that are
+    similar have at least (m + n) * similarity / (1 + similarity) in common, and
+    so many must be left in both from the rarest common one on.
+    """
+    share = similarity / (1 + similarity)
+    chosen = sets.join(apart.select(F.col("node").alias("content")), "content", "left_semi")
+    rare = rarest_shingles(chosen, similarity).join(apart, "node").checkpoint()
+    # the largest component at a shingle meets the others there, but not itself
+    held = (rare.groupBy("shingle", "component").agg(F.count("*").alias("texts")).groupBy("shingle")
+            .agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.count("*").alias("components"))
+            .where("components > 1").select("shingle", "largest").checkpoint())
+    met = rare.join(held, "shingle").withColumn("left", F.col("size") - F.col("place")).checkpoint()
+    inside = F.col("component") == F.col("largest")
+    shorter = (met.where(F.col("left") >= 2 * share * F.col("size") - 1e-6)
+               .select("shingle", inside.alias("to_others"), F.col("node").alias("a"), F.col("component").alias("of_a"),
+                       F.col("size").alias("size_a"), F.col("left").alias("left_a")))
+    longer = met.select("shingle", F.explode(F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+                        .alias("to_others"), F.col("node").alias("b"), F.col("component").alias("of_b"),
+                        F.col("size").alias("size_b"), F.col("left").alias("left_b"))
+    enough = F.least("left_a", "left_b") >= share * (F.col("size_a") + F.col("size_b")) - 1e-6
+    return (shorter.join(longer, ["shingle", "to_others"]).where("of_a != of_b and size_a <= size_b").where(enough)
+            .select("a", "b").distinct())
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of every document: ``doc_id``, ``class_id``, ``kept``, ``text_key`` and ``component``.
 
@@ -184,15 +247,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
               .select(F.col("doc_id").alias("needed_id")).distinct())
     texts = documents.join(needed, F.col("doc_id").eqNullSafe(F.col("needed_id")), "left_semi")
     sets = shingle_sets(texts).groupBy("content").agg(F.first("shingles").alias("shingles")).checkpoint()
-    central = buckets.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = similar_pairs(central, sets, similarity).checkpoint()
-    # what the centres leave apart is compared with other members of its buckets
-    joined = connected_components(links)
-    apart = (buckets.where("node != other and other != hub").select(F.col("node").alias("a"), F.col("other").alias("b"))
-             .distinct().join(joined.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
-             .join(joined.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
-             .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
-    links = links.union(similar_pairs(apart, sets, similarity))
+    links = similar_links(buckets, sets, similarity)
     members = (signed.groupBy("content").agg(F.min("doc_id").alias("first_id"))
                .join(connected_components(links).withColumnRenamed("node", "content"), "content", "left")
                .withColumn("component", F.coalesce("component", "content")).where("content is not null"))

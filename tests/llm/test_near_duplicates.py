@@ -53,6 +53,18 @@ def test_classes_match_brute_force(spark):
         assert row.kept == (row.class_id == row.doc_id)
 
 
+def test_similar_pairs_among_pages_of_one_template(spark):
+    rng = random.Random(8)
+    words = lambda count: [f"v{rng.randrange(10 ** 6)}" for _ in range(count)]
+    template = words(267)
+    # pages are 0.78 alike, and 0.82 where they share the first seven words of their own
+    pages = [template + words(37) for _ in range(200)]
+    pages += [page[:274] + words(30) for page in pages[:40]]
+    texts = [" ".join(page) for page in pages]
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert {row.doc_id: row.class_id for row in found.collect()} == dict(enumerate(brute_force(texts)))
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     agreed = []
