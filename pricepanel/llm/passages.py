@@ -2,9 +2,14 @@
 
 Paragraphs (lines) get MinHash signatures; those that share a band are compared
 by exact Jaccard similarity of their shingles, and similar ones form components
-of which only the earliest paragraph stays.  Sentences are treated the same way
-with one band, so a passage quoted in the middle of another paragraph is found
-too: neighbouring repeated sentences count as one passage.
+of which only the earliest paragraph stays.  Sentences are looked up word for
+word, and neighbouring repeated ones count as one passage.
+
+A passage can also begin and end anywhere, in the middle of a sentence or over
+many short lines.  Every run of 20 words is named by the smallest hash among its
+eight-word parts, so equal runs have equal names.  Only runs whose name occurs
+in several documents are looked up, and together they cover each repeated
+passage exactly from its first word to its last.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ BAND_MINIMA = 3
 # Shortest repeated passage that is removed, and shortest sentence that is looked up, in words.
 PASSAGE_WORDS = 20
 SENTENCE_WORDS = 8
+# Bits of the filter that holds the names of repeated runs; a fuller one lets more runs be looked up, and loses none.
+FILTER_BITS = 1 << 28
 
 SEEDS = mix(np.arange(1, BANDS * BAND_MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -104,6 +111,71 @@ def find_pieces(documents: DataFrame) -> DataFrame:
         find, "doc_id long, text_key long, start long, end long, first_word long, last_word long, content long, bands array<long>")
 
 
+def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, name and content hash of every run of 20 words within a text."""
+    def joined(parts: np.ndarray, step: int) -> np.ndarray:
+        return mix(parts[:-step] * STEP + parts[step:])
+
+    def least(parts: np.ndarray, step: int) -> np.ndarray:
+        return np.minimum(parts[:-step], parts[step:])
+
+    if len(words.start) < PASSAGE_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    eight = joined(joined(joined(words.hashes(), 1), 2), 4)
+    name = least(least(least(least(eight, 1), 2), 4), 5)
+    content = mix(joined(eight, 8)[:len(name)] * STEP + eight[12:])
+    first = np.flatnonzero(words.row[:len(name)] == words.row[PASSAGE_WORDS - 1:])
+    return first, name[first], content[first]
+
+
+def repeated_names(documents: DataFrame) -> np.ndarray:
+    """Bit filter of the run names that occur in several documents."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_chunks(batches):
+            words = find_words(data, offsets)
+            first, name, _ = _runs(words)
+            row = words.row[first]
+            new = np.ones(len(name), dtype=bool)
+            new[1:] = (name[1:] != name[:-1]) | (row[1:] != row[:-1])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[new])).cast(pa.int64()),
+                                              pa.array(name[new].view(np.int64))], names=["doc_id", "name"])
+
+    bit = F.col("name").bitwiseAND(FILTER_BITS - 1)
+    cells = (documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(find, "doc_id long, name long")
+             .groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+             .select(F.shiftright(bit, 3).cast("int").alias("cell"), F.expr("shiftleft(1, cast(name & 7 as int))").alias("bit"))
+             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
+    found = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    found[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
+    return found
+
+
+def find_runs(documents: DataFrame) -> DataFrame:
+    """Runs of 20 words that other documents may hold too, in the form of ``find_pieces``."""
+    names = repeated_names(documents)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_chunks(batches):
+            words = find_words(data, offsets)
+            first, name, content = _runs(words)
+            bit = (name & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+            known = (names[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            first, content = first[known], content[known]
+            if not len(first):
+                continue
+            row, last = words.row[first], first + PASSAGE_WORDS - 1
+            before = np.concatenate([[0], np.cumsum(words.counts())])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column(0).take(pa.array(row)).cast(pa.int64()),
+                "text_key": words.hashes(offsets[:-1], offsets[1:])[row].view(np.int64),
+                "start": words.start[first] - offsets[row], "end": words.end[last] - offsets[row],
+                "first_word": first - before[row], "last_word": last - before[row], "content": content.view(np.int64),
+                "bands": pa.nulls(len(first), pa.list_(pa.int64()))})
+
+    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        find, "doc_id long, text_key long, start long, end long, first_word long, last_word long, content long, bands array<long>")
+
+
 def paragraph_sets(documents: DataFrame) -> DataFrame:
     """``content`` and shingle hashes of every paragraph."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,14 +215,15 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> D
     text), ``start`` and ``end`` (bytes of the UTF-8 text), ``n_words`` and
     ``kept_doc_id``, the document that keeps it.  A passage has at least 20
     words: a paragraph whose five-word shingles have a Jaccard similarity of
-    ``similarity`` or more with another's, or neighbouring sentences that occur
-    word for word elsewhere.  Repeats within one document stay.  NULL, empty
+    ``similarity`` or more with another's, neighbouring sentences that occur word
+    for word elsewhere, or any other run of words that does.  Repeats within one document stay.  NULL, empty
     and short texts have no passages, and documents without an id are left alone.
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
     folder = new_run_folder(spark, "passages")
     find_pieces(documents).write.parquet(folder)
+    find_runs(documents).write.mode("append").parquet(folder)
     pieces = spark.read.parquet(folder)
     components = similar_paragraphs(documents, pieces, similarity)
     repeated = (pieces.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))

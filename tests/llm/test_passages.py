@@ -42,11 +42,21 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert by_id[3] == f"{own[4]}\n{own[5]}"
     assert by_id[12] == ""
     assert by_id[None] == shared
-    # the first quoted sentence continues the one before it, which no other document holds
-    assert by_id[5] == f"Short start {quoted[:quoted.index('.') + 1]} {own[8]}"
+    assert by_id[5] == f"Short start {own[8]}"
     assert by_id[120] == own[31] + "\n"
 
 
+def test_passages_that_begin_and_end_anywhere(spark):
+    words = lambda count: " ".join(RNG.choice("bcdfgh") + str(RNG.randrange(10 ** 6)) for _ in range(count))
+    long, lines = words(55), "\n".join(words(4) for _ in range(12))
+    own = [words(30) for _ in range(8)]
+    texts = {1: f"{own[0]} {long} {own[1]}", 2: f"{own[2]} {long} {own[3]}",
+             3: f"{own[4]}\n{lines}\n{own[5]}", 4: f"{own[6]}\n{lines}\n{own[7]}"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {row.doc_id: row.text for row in remove_passages(frame, repeated_passages(frame)).collect()}
+    assert left == {1: texts[1], 2: f"{own[2]} {own[3]}", 3: texts[3], 4: f"{own[6]}\n{own[7]}"}
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     passages = repeated_passages(frame)
