@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.components import connected_components
-from pricepanel.llm.near_duplicates import shared_buckets, similar_pairs
+from pricepanel.llm.near_duplicates import shared_buckets, similar_links
 from pricepanel.llm.words import Words, find_words, mix, shingles, text_chunks
 from pricepanel.session import checkpoint_dir, new_run_folder
 
@@ -198,14 +198,12 @@ def similar_paragraphs(documents: DataFrame, pieces: DataFrame, similarity: floa
     contents = (pieces.where("bands is not null").groupBy("content")
                 .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
     buckets = shared_buckets(contents).checkpoint()
-    pairs = (buckets.select(F.col("node").alias("a"), F.explode(F.array("hub", "other")).alias("b"))
-             .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     needed = buckets.select(F.col("node").alias("content")).distinct()
     holders = needed.join(contents, "content").select(F.col("doc_id").alias("needed_id")).distinct()
     texts = documents.join(holders, F.col("doc_id").eqNullSafe(F.col("needed_id")), "left_semi")
     sets = (paragraph_sets(texts).join(needed, "content", "left_semi").groupBy("content")
             .agg(F.first("shingles").alias("shingles")).checkpoint())
-    return connected_components(similar_pairs(pairs, sets, similarity)).withColumnRenamed("node", "content")
+    return connected_components(similar_links(buckets, sets, similarity)).withColumnRenamed("node", "content")
 
 
 def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from pricepanel.llm.passages import remove_passages, repeated_passages
+from pricepanel.llm.passages import find_pieces, remove_passages, repeated_passages, similar_paragraphs
 
 RNG = random.Random(6)
 
@@ -57,6 +57,24 @@ def test_passages_that_begin_and_end_anywhere(spark):
     assert left == {1: texts[1], 2: f"{own[2]} {own[3]}", 3: texts[3], 4: f"{own[6]}\n{own[7]}"}
 
 
+def test_near_copies_among_half_similar_paragraphs(spark):
+    words = lambda count: [RNG.choice("bcdfgh") + str(RNG.randrange(10 ** 6)) for _ in range(count)]
+    form = [words(12) for _ in range(12)]
+    # each notice fills the form's gaps with words of its own; copies change every 19th word or less
+    notices = [[word for part in form for word in part + words(3)] for _ in range(150)]
+    for notice in notices[:40]:
+        copy = list(notice)
+        copy[60], copy[130] = words(2)
+        notices.append(copy)
+    frame = spark.createDataFrame([(i, " ".join(notice)) for i, notice in enumerate(notices)], "doc_id long, text string")
+    contents = find_pieces(frame).where("bands is not null").select("doc_id", "content").collect()
+    place = {row.content: row.doc_id for row in contents}
+    found = {}
+    for row in similar_paragraphs(frame, find_pieces(frame), 0.8).collect():
+        found.setdefault(row.component, set()).add(place[row.content])
+    assert sorted(map(sorted, found.values())) == [[i, 150 + i] for i in range(40)]
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     passages = repeated_passages(frame)
