@@ -41,13 +41,13 @@ LAYER = np.uint64(0xC2B2AE3D27D4EB4F)
 LAYERS = mix(np.arange(64, dtype=np.uint64) * LAYER)
 
 
-def distinct_shingles(words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and number of occurrences of each row's distinct shingles."""
+def distinct_shingles(words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each row's distinct shingles."""
     hashes, row = shingles(words.hashes(), words.row, words.rows, width)
     # one sort of row and hash together; the hash keeps its upper bits
     shift, bits = np.uint64(64 - ROW_BITS), np.uint64(ROW_BITS)
-    keys, counts = np.unique((row.astype(np.uint64) << shift) | (hashes >> bits), return_counts=True)
-    return (keys >> shift).astype(np.int64), mix(keys << bits), counts
+    keys = np.unique((row.astype(np.uint64) << shift) | (hashes >> bits))
+    return (keys >> shift).astype(np.int64), mix(keys << bits)
 
 
 def _throw(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, until: np.ndarray,
@@ -105,8 +105,9 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
             rows = batch.num_rows
-            row, shingle, count = distinct_shingles(find_words(data, offsets))
-            signatures = dart_signatures(row, shingle, 1 + np.log(count), rows).reshape(rows, BANDS, BAND_COORDINATES)
+            row, shingle = distinct_shingles(find_words(data, offsets))
+            # every distinct shingle counts once, as in the exact comparison
+            signatures = dart_signatures(row, shingle, np.ones(len(row)), rows).reshape(rows, BANDS, BAND_COORDINATES)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (rows, BANDS))
             for coordinate in range(BAND_COORDINATES):
                 keys = mix(keys * STEP + signatures[:, :, coordinate])
@@ -132,7 +133,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     """``content`` and the hashes of its distinct shingles, for every document with words."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
-            row, shingle, _ = distinct_shingles(find_words(data, offsets))
+            row, shingle = distinct_shingles(find_words(data, offsets))
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [_set_hashes(row, shingle, batch.num_rows),

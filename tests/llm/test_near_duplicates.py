@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pricepanel.llm.components import connected_components
-from pricepanel.llm.near_duplicates import dart_signatures, near_duplicate_classes
+from pricepanel.llm.near_duplicates import dart_signatures, fingerprints, near_duplicate_classes
 
 
 def shingles(text):
@@ -65,6 +65,19 @@ def test_similar_pairs_among_pages_of_one_template(spark):
     assert {row.doc_id: row.class_id for row in found.collect()} == dict(enumerate(brute_force(texts)))
 
 
+def test_copies_that_repeat_their_text(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(60):
+        once = [f"v{rng.randrange(10 ** 6)}" for _ in range(100)]
+        edited = list(once)
+        edited[50] = "edited"
+        texts += [" ".join(once), " ".join(edited + edited + edited)]
+    signed = fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    bands = {row.doc_id: set(row.bands) for row in signed}
+    assert all(bands[i] & bands[i + 1] for i in range(0, len(texts), 2))
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     agreed = []
