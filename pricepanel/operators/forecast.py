@@ -15,7 +15,7 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,10 +49,15 @@ NUMERIC = [f for f in FEATURES if f not in CATEGORICAL]
 MISSING = -1.0e9
 LABEL = "return_3m"
 CUTOFF = "2026-03-01"
-CHECKPOINT_TREES = 10
+CHECKPOINT_TREES = 20
+# Training rows that one task reads at each level of a tree.
+ROWS_PER_TASK = 20_000
 # Days to the latest price of a label that is a full three months ahead.
 FULL_HORIZON_DAYS = 89
 DECILES = 10
+# Quarterly refits of the walk-forward backtest, each tested on the months up to the next.
+BACKTEST_CUTOFFS = ("2025-03-01", "2025-06-01", "2025-09-01", "2025-12-01")
+TEST_MONTHS = 3
 
 
 class Settings:
@@ -71,16 +76,16 @@ class Settings:
 
 
 def price_labels(monthly: DataFrame, full_horizon_only: bool = False) -> DataFrame:
-    """Cleaned monthly prices with their three-month label alone: ``monthly_price`` and ``next_3m_price``.
+    """Cleaned monthly prices with their three-month label alone: ``monthly_price``, ``next_3m_price``, ``label_date``.
 
     Near gaps or the end of a series the label may lie less than three months
     ahead; with ``full_horizon_only`` such rows are left out.
     """
     ahead = f"OVER {forward_frame(FORWARD_DAYS['next_3m_price'])}"
-    rows = monthly.withColumns({"next_3m_price": F.expr(f"last(p) {ahead}"), "_label_date": F.expr(f"last(price_date) {ahead}")})
+    rows = monthly.withColumns({"next_3m_price": F.expr(f"last(p) {ahead}"), "label_date": F.expr(f"last(price_date) {ahead}")})
     if full_horizon_only:
-        rows = rows.filter(F.datediff("_label_date", "price_date") >= FULL_HORIZON_DAYS)
-    return rows.withColumnRenamed("p", "monthly_price").drop("_label_date")
+        rows = rows.filter(F.datediff("label_date", "price_date") >= FULL_HORIZON_DAYS)
+    return rows.withColumnRenamed("p", "monthly_price")
 
 
 def labelled_rows(rows: DataFrame, registered: DataFrame, cutoff: str = CUTOFF, purge_days: int = 0) -> DataFrame:
@@ -126,45 +131,43 @@ def feature_stages(train: DataFrame) -> tuple[list, int]:
     return stages, categories
 
 
-def boost_trees(train: DataFrame, settings: Settings, max_bins: int) -> GBTRegressionModel:
-    """Gradient boosting from a zero forecast: every regression tree, the first included, counts at the learning rate.
+def boosted_trees(settings: Settings, max_bins: int) -> GBTRegressor:
+    """Gradient boosting with squared error.
 
-    Each tree is fitted to what the trees before it leave of the label.  The
-    residuals are checkpointed every few trees, so lineage stays short.
+    Each later tree is fitted to twice what the trees before it leave of the
+    label (the gradient of the squared error), so half the learning rate as
+    step size moves the forecast by the learning rate itself.
     """
-    spark = train.sparkSession
-    checkpoint_dir(spark)
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol="residual", predictionCol="step",
-                                 maxDepth=settings.max_depth, maxBins=max_bins, seed=settings.seed)
-    rows = train.select("features", F.col(LABEL).cast("double").alias("residual")).checkpoint()
-    fitted = []
-    for number in range(1, settings.trees + 1):
-        fitted.append(tree.fit(rows))
-        rows = fitted[-1].transform(rows).select(
-            "features", (F.col("residual") - settings.learning_rate * F.col("step")).alias("residual"))
-        if number % CHECKPOINT_TREES == 0:
-            rows = rows.checkpoint()
-    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(fitted))
-    weights = gateway.new_array(jvm.double, len(fitted))
-    for place, model in enumerate(fitted):
-        trees[place], weights[place] = model._java_obj, settings.learning_rate
-    ensemble = jvm.org.apache.spark.ml.regression.GBTRegressionModel("boosted_trees", trees, weights, len(FEATURES))
-    for name, value in (("featuresCol", "features"), ("labelCol", LABEL), ("predictionCol", "prediction")):
-        ensemble.set(ensemble.getParam(name), value)
-    return GBTRegressionModel(ensemble)
+    return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=settings.trees,
+                        stepSize=settings.learning_rate / 2, maxDepth=settings.max_depth, maxBins=max_bins,
+                        seed=settings.seed, checkpointInterval=CHECKPOINT_TREES)
+
+
+def fit_features(train: DataFrame) -> PipelineModel:
+    """The stages that turn mart rows into feature vectors, without the trees."""
+    return PipelineModel(stages=feature_stages(train)[0])
 
 
 def fit_forecaster(train: DataFrame, settings: Settings) -> PipelineModel:
-    """Fit the feature stages and the boosted trees on the training rows."""
+    """Fit the feature stages and the boosted trees on the training rows.
+
+    Every tree level is one pass over the rows.  They are checkpointed as
+    vectors, so no pass repeats or ships what they were computed from, and a
+    small table is read by few tasks, whose starting time would outweigh the work.
+    """
+    checkpoint_dir(train.sparkSession)
     stages, categories = feature_stages(train)
-    assembled = PipelineModel(stages=stages).transform(train)
-    return PipelineModel(stages=[*stages, boost_trees(assembled, settings, max(32, categories))])
+    vectors = PipelineModel(stages=stages).transform(train).select("features", F.col(LABEL).cast("double"))
+    vectors = vectors.coalesce(max(1, math.ceil(train.count() / ROWS_PER_TASK))).checkpoint()
+    return PipelineModel(stages=[*stages, boosted_trees(settings, max(32, categories)).fit(vectors)])
+
 
+def feature_matrix(features: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The assembled 35-feature vector of each row (as an array), after indexing and missing-value fill.
 
-def feature_matrix(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The assembled 35-feature vector of each row (as an array), after indexing and missing-value fill."""
-    assembled = PipelineModel(stages=model.stages[:-1]).transform(rows)
+    ``features`` comes from ``fit_features``.
+    """
+    assembled = features.transform(rows)
     return assembled.select("card_id", "variant", "price_date", vector_to_array("features").alias("features"))
 
 
@@ -225,6 +228,28 @@ def model_vs_naive(model: PipelineModel, test: DataFrame) -> DataFrame:
     })
 
 
+def backtest_fold(labelled: DataFrame, cutoff: str, settings: Settings) -> DataFrame:
+    """One row: dollar errors of a forecaster fitted on what was known at the cutoff, and of no change.
+
+    ``labelled`` has mart columns, ``next_3m_price`` and its ``label_date``.
+    Rows whose label is dated before the cutoff train; rows dated in the three
+    months from the cutoff on test.  Errors are NULL without test rows, the
+    model's also without training rows.
+    """
+    start = F.lit(cutoff).cast("date")
+    train = labelled.filter(F.col("label_date") < start)
+    test = labelled.filter((F.col("price_date") >= start) & (F.col("price_date") < F.add_months(start, TEST_MONTHS)))
+    train_rows = train.count()
+    if train_rows:
+        errors = model_vs_naive(fit_forecaster(train, settings), test)
+    else:
+        errors = dollar_errors(naive_residuals(test)).select(
+            "test_rows", F.lit(None).cast("double").alias("model_mae"), F.lit(None).cast("double").alias("model_rmse"),
+            F.col("mae").alias("naive_mae"), F.col("rmse").alias("naive_rmse"))
+    return errors.select(start.alias("cutoff"), F.lit(train_rows).cast("long").alias("train_rows"), "test_rows",
+                         F.col("model_mae").alias("mae"), F.col("model_rmse").alias("rmse"), "naive_mae", "naive_rmse")
+
+
 def forecast_calibration(model: PipelineModel, test: DataFrame) -> DataFrame:
     """Per tenth of the test rows by prediction: ``decile, row_count, mean_predicted, mean_realised`` log return.
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.columns import exact_mean, slash_date
+from pricepanel.functions.columns import dash_date, exact_mean, slash_date
 from pricepanel.operators.indicators import series_indicators
-from pricepanel.sources.prices import SERIES
+from pricepanel.sources.prices import SERIES, clean_monthly, daily_to_monthly, scan_monthly_prices
 
 RELEASE_WINDOW_DAYS = 90
+# Rows of a set index that are sent to every task; a larger one is joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 
 MART_COLUMNS = [
     "card_id", "price_date", "monthly_price", "name", "set_id", "set_name", "set_release_date", "rarity",
@@ -184,12 +186,17 @@ def build_feature_mart(monthly: DataFrame, registry_keyed: DataFrame, registry_r
     # the set index joins the narrow panel, before the windows widen it
     panel = attach_set_index(attach_metadata(monthly, registry_keyed, daily_monthly), set_price_index(monthly, registry_keyed))
     feats = series_indicators(panel)
+    return attach_market_columns(feats, monthly, registry_raw, interest)
+
+
+def attach_market_columns(rows: DataFrame, monthly: DataFrame, registry_raw: DataFrame, interest: DataFrame) -> DataFrame:
+    """The mart columns of indicator rows that hold their set's ``set_price_index`` and metadata."""
     # One row per distinct price date: bounded by the calendar, never by the
     # number of series.  Broadcasting it keeps the wide mart rows from being
     # shuffled onto the few dozen month keys a price-date join would use.
     release = F.broadcast(release_features(monthly, set_hype_scores(monthly, registry_raw)))
     scores = F.broadcast(interest.select(F.col("trend_date").alias("_month"), "interest_score"))
-    out = (feats.join(release, "price_date", "left")
+    out = (rows.join(release, "price_date", "left")
            .join(scores, F.trunc(F.col("price_date"), "month") == F.col("_month"), "left"))
     out = out.withColumns({
         "monthly_price": F.col("p"),
@@ -198,3 +205,58 @@ def build_feature_mart(monthly: DataFrame, registry_keyed: DataFrame, registry_r
         "price_vs_set_index": F.try_divide(F.col("p"), F.col("set_price_index")),
     })
     return out.select(*MART_COLUMNS)
+
+
+def series_digests(monthly_raw: DataFrame, registry_keyed: DataFrame) -> DataFrame:
+    """``card_id, variant, digest``: one hash per series of its stored monthly rows and its registry metadata."""
+    rows = scan_monthly_prices(monthly_raw)
+    stored = rows.groupBy(*SERIES).agg(row_digest(["price_date", "nm_price", "scraped_at"]).alias("prices"))
+    metadata = registry_metadata(registry_keyed)
+    described = metadata.select(*SERIES, F.to_json(F.struct(*[c for c in metadata.columns if c not in SERIES])).alias("metadata"))
+    return stored.join(described, SERIES, "left").select(
+        *SERIES, F.xxhash64("prices", F.coalesce("metadata", F.lit(""))).alias("digest"))
+
+
+def month_digests(daily_raw: DataFrame) -> DataFrame:
+    """``price_month, digest``: one hash per calendar month of its daily price rows."""
+    return (daily_raw.groupBy(F.trunc(dash_date("date"), "month").alias("price_month"))
+            .agg(row_digest(["id", "variant", "market_price", "date"]).cast("string").alias("digest")))
+
+
+def row_digest(columns: list[str]) -> F.Column:
+    """Order-free hash of a group's rows; NULLs count, and so do repeats."""
+    return F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38,0)"))
+
+
+def update_feature_mart(stored: DataFrame, changed: DataFrame, months: list, monthly_raw: DataFrame,
+                        registry_keyed: DataFrame, registry_raw: DataFrame, daily_raw: DataFrame,
+                        interest: DataFrame) -> DataFrame:
+    """The mart of the current inputs, taken from an earlier one but for what has changed since.
+
+    ``changed`` holds the series whose monthly prices or registry metadata
+    differ from those that ``stored`` was built from, series gone since
+    included; ``months`` are the calendar months whose daily prices differ.
+    Only changed series go through cleaning and the window indicators.  Daily
+    means are looked up again in the given months alone.  Columns that compare
+    a price with its set or the market depend on all series; they are small
+    aggregates of the stored prices and are attached anew to every row.
+    """
+    kept = stored.join(changed, SERIES, "left_anti").withColumnRenamed("monthly_price", "p")
+    monthly = clean_monthly(monthly_raw).join(changed, SERIES, "left_semi").checkpoint()
+    daily = daily_raw.join(changed.select(F.col("card_id").alias("id"), "variant"), ["id", "variant"], "left_semi")
+    rebuilt = series_indicators(attach_metadata(monthly, registry_keyed, daily_to_monthly(daily)))
+    columns = [c for c in rebuilt.columns if c in kept.columns]
+
+    month = F.trunc("price_date", "month")
+    touched = month.isin(months) if months else F.lit(False)
+    means = (daily_to_monthly(daily_raw.where(F.trunc(dash_date("date"), "month").isin(months) if months else F.lit(False)))
+             .select(*SERIES, F.col("price_month").alias("_month"), "daily_price"))
+    looked_up = (kept.where(touched).drop("daily_price").withColumn("_month", month)
+                 .join(means, [*SERIES, "_month"], "left"))
+    rows = kept.where(~touched).select(*columns).unionByName(looked_up.select(*columns)).unionByName(rebuilt.select(*columns))
+
+    prices = kept.select(*monthly.columns).unionByName(monthly)
+    index = set_price_index(prices, registry_keyed).checkpoint()
+    if index.count() <= BROADCAST_ROWS:
+        index = F.broadcast(index)
+    return attach_market_columns(attach_set_index(rows, index), prices, registry_raw, interest)

@@ -13,7 +13,10 @@ import hashlib
 import json
 import threading
 import uuid
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ from pricepanel.sources.prices import clean_monthly
 from pricepanel.sources.registry import registry_series
 from pricepanel.sources.tables import Tables
 
-MODEL_VERSION = "gbt-v2"
+MODEL_VERSION = "gbt-v3"
 
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("trees", T.LongType()),
@@ -171,8 +174,10 @@ def model_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = trained_model(spark, tables_dir)
-    return fc.feature_matrix(model, stored_feature_mart(spark, tables_dir))
+    """The 35 model features of every mart row; categories are those of the training rows."""
+    mart = stored_feature_mart(spark, tables_dir)
+    rows = fc.labelled_rows(mart, registry_series(Tables(spark, tables_dir).card_registry))
+    return fc.feature_matrix(fc.fit_features(rows.filter(F.col("split") == "train")), mart)
 
 
 def score_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,6 +196,36 @@ def model_beats_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.model_vs_naive(model, _test_rows(spark, tables_dir))
 
 
+def backtest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled mart rows whose label lies a full three months ahead, with the day of that label."""
+    t = Tables(spark, tables_dir)
+    session.checkpoint_dir(spark)
+    dates = fc.price_labels(clean_monthly(t.monthly_prices), True).select("card_id", "variant", "price_date", "label_date")
+    rows = stored_feature_mart(spark, tables_dir).join(dates, ["card_id", "variant", "price_date"])
+    return fc.labelled_rows(rows, registry_series(t.card_registry)).checkpoint()
+
+
+def backtest_forecaster(spark: SparkSession, tables_dir: str, cutoffs: Sequence[str] = fc.BACKTEST_CUTOFFS,
+                        settings: fc.Settings | None = None) -> DataFrame:
+    """Errors of the forecaster refitted at each cutoff beside those of a no-change forecast.
+
+    The refits run side by side.  Each one's result is stored under its inputs
+    and settings, so a backtest that was broken off goes on with the cutoffs it lacks.
+    """
+    settings = settings or fc.Settings()
+    root = f"{session.table_store(spark)}/backtests/{input_fingerprint(spark, tables_dir, settings)}"
+    missing = [cutoff for cutoff in cutoffs if not sinks.latest_version_path(spark, f"{root}/{cutoff}")]
+    if missing:
+        rows = backtest_rows(spark, tables_dir)
+
+        def refit(cutoff: str) -> None:
+            sinks.write_snapshot(fc.backtest_fold(rows, cutoff, settings), f"{root}/{cutoff}")
+
+        with ThreadPool(len(missing)) as pool:
+            pool.map(inheritable_thread_target(spark)(refit), missing)
+    return spark.read.parquet(*[sinks.latest_version_path(spark, f"{root}/{cutoff}") for cutoff in cutoffs])
+
+
 def prediction_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = trained_model(spark, tables_dir)
     return fc.prediction_residuals(model, _test_rows(spark, tables_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators import forecast as fc
 from pricepanel.plans import history, jobs, registry
+from pricepanel.plans.mart import monthly_interest_frame
 from pricepanel.sources import schemas
 from pricepanel.sources.tables import Tables
 from pricepanel.streaming import daily_prices as stream
@@ -56,6 +57,31 @@ def test_daily_refresh_rerun_leaves_contents_unchanged(spark, sf001):
     assert mart_a.exceptAll(mart_b).count() == 0 and mart_b.exceptAll(mart_a).count() == 0
 
 
+def test_mart_refresh_equals_a_full_build(spark, sf001):
+    """Prices changed, added and dropped for the test: only their series are computed anew."""
+    t, state = Tables(spark, sf001), fresh("mart-refresh")
+    monthly, daily, registry = t.monthly_prices, t.daily_prices, t.card_registry
+    interest = monthly_interest_frame(spark, sf001)
+    series = [(r.id, r.variant) for r in monthly.where("variant is not null").groupBy("id", "variant").count()
+              .where("count > 5").orderBy("id", "variant").limit(3).collect()]
+    is_series = lambda place: (F.col("id") == series[place][0]) & F.col("variant").eqNullSafe(series[place][1])
+    _, first = jobs.refresh_mart(spark, monthly, registry, daily, interest, state)
+    assert first > 100
+    changed = (monthly.where(~is_series(0)).withColumn("price", F.when(is_series(1), F.col("price") + 1).otherwise(F.col("price")))
+               .unionByName(spark.createDataFrame([("zz1-1", "normal", "2026-04-01", 7.0, "2026-05-01T00:00:00.000001+00:00")],
+                                                  monthly.select("id", "variant", "date", "price", "scraped_at").schema)))
+    later = daily.unionByName(daily.where(is_series(2)).limit(1).select(
+        "id", "variant", F.lit(99.0).alias("market_price"), F.lit("2026-05-21").alias("date")))
+    renamed = registry.withColumn("name", F.when(F.col("id") == series[2][0], F.lit("Renamed")).otherwise(F.col("name")))
+    for inputs, most in (((changed, registry, later), 2), ((changed, renamed, later), 5), ((changed, renamed, later), 0)):
+        path, rebuilt = jobs.refresh_mart(spark, *inputs, interest, state)
+        full, _ = jobs.refresh_mart(spark, *inputs, interest, fresh("mart-full"))
+        assert rebuilt <= most
+        got, want = spark.read.parquet(path), spark.read.parquet(full)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_daily_refresh_repeats_with_a_new_partly_priced_set(spark, sf001, tmp_path):
     """A set with one priced and one unpriced card, made up for the test, keeps its placeholder on every rerun."""
     import json
