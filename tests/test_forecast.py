@@ -8,10 +8,14 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricepanel.operators import forecast as fc
 from pricepanel.plans import forecast, jobs
 from pricepanel.plans.mart import stored_feature_mart
+from pricepanel.sources.prices import clean_monthly
+from pricepanel.sources.registry import registry_series
+from pricepanel.sources.tables import Tables
 
 CUTOFF = dt.date(2026, 3, 1)
 
@@ -122,6 +126,41 @@ def test_every_folder_has_its_own_model_and_retraining_records_a_run(spark, pred
     assert forecast.model_info(spark, odd).first().run_id == other.run_id
 
 
+def test_backtest_errors(spark, predicted):
+    """Row counts and no-change errors by hand from the stored prices; the model's from its own predictions."""
+    tables, *_ = predicted
+    prices = {}
+    for r in clean_monthly(Tables(spark, tables).monthly_prices).collect():
+        prices.setdefault((r.card_id, r.variant), {})[r.price_date] = r.p
+    registered = {(r.card_id, r.variant) for r in registry_series(Tables(spark, tables).card_registry).collect()}
+    labelled = []
+    for key in registered & set(prices):
+        for day, p in prices[key].items():
+            ahead = [d for d in prices[key] if 0 < (d - day).days <= 92]
+            if ahead and (max(ahead) - day).days >= 89 and p and p > 0 and (prices[key][max(ahead)] or 0) > 0:
+                labelled.append((*key, day, p, max(ahead), prices[key][max(ahead)]))
+    settings = fc.Settings(trees=3, learning_rate=0.3, max_depth=2)
+    cutoffs = ("2019-01-01", "2025-03-01", "2025-12-01", "2030-01-01")
+    found = {str(r.cutoff): r for r in forecast.backtest_forecaster(spark, tables, cutoffs, settings).collect()}
+    assert sorted(found) == sorted(cutoffs)
+    for cutoff, r in found.items():
+        start = dt.date.fromisoformat(cutoff)
+        end = dt.date(start.year + (start.month + 3 > 12), (start.month + 2) % 12 + 1, 1)
+        errors = [p - label for *_, day, p, _, label in labelled if start <= day < end]
+        assert r.train_rows == sum(known < start for *_, known, _ in labelled) and r.test_rows == len(errors)
+        if errors:
+            assert close(r.naive_mae, sum(map(abs, errors)) / len(errors))
+            assert close(r.naive_rmse, math.sqrt(sum(e * e for e in errors) / len(errors)))
+        assert (r.naive_mae is None) == (not errors) and (r.mae is None) == (not errors or not r.train_rows)
+    start = dt.date(2025, 3, 1)
+    rows = forecast.backtest_rows(spark, tables)
+    model = fc.fit_forecaster(rows.filter(F.col("label_date") < start), settings)
+    tested = fc.predict(model, rows).filter((F.col("price_date") >= start) & (F.col("price_date") < dt.date(2025, 6, 1)))
+    errors = [r.monthly_price * math.exp(r.prediction) - r.next_3m_price for r in tested.collect()]
+    assert close(found["2025-03-01"].mae, sum(map(abs, errors)) / len(errors))
+    assert close(found["2025-03-01"].rmse, math.sqrt(sum(e * e for e in errors) / len(errors)))
+
+
 def test_label_options(spark):
     """One series with a price each month, but for the last label only one month ahead; made up for the test."""
     days = [dt.date(2025, month, 1) for month in range(1, 9)]
