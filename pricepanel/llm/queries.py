@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pricepanel.llm.bpe import encode_documents
 from pricepanel.llm.language_model import score_documents
 from pricepanel.llm.licenses import scan_licenses
+from pricepanel.llm.line_duplicates import drop_repeated_lines
 from pricepanel.llm.near_duplicates import near_duplicate_classes
 from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.passages import repeated_passages
+from pricepanel.llm.periodic_runs import collapse_runs
 from pricepanel.llm.topk import top_matches
 from pricepanel.llm.vector_duplicates import vector_classes
 from pricepanel.llm.toxicity import score_toxicity
+from pricepanel.llm.whitening import whiten
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -71,3 +74,29 @@ def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFram
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under the language model and under token frequencies."""
     return score_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line counts of every document and a digest of its text without lines that an earlier document holds."""
+    kept = drop_repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector."""
+    return whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Runs of every document: their number, the one that repeats most often, and digests of all runs and of the collapsed text.
+
+    Of runs that repeat equally often the first counts, then the one with the shorter period.
+    """
+    lines = F.array_join(F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])), "")
+    more = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    best = F.col("most")
+    return collapse_runs(documents).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *[best[name].alias(name) for name in ("start", "length", "period")],
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,15 +51,34 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
             first = last
 
 
-@lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(BASE, -1, 1 << 64)
-    out = []
-    for factor in (BASE, inverse):
-        powers = np.full(length + 1, factor, dtype=np.uint64)
+def _power_tables(factor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to 2^16 - 1 of the factor, and of its 2^16th power."""
+    tables = []
+    for base in (factor, pow(factor, 1 << 16, 1 << 64)):
+        powers = np.full(1 << 16, base, dtype=np.uint64)
         powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+        tables.append(np.multiply.accumulate(powers))
+    return tables[0], tables[1]
+
+
+# Two short tables give the power of any position below 2^32, however long a text is.
+POWERS = _power_tables(BASE)
+INVERSES = _power_tables(pow(BASE, -1, 1 << 64))
+
+
+def _power(tables: tuple[np.ndarray, np.ndarray], exponent: np.ndarray) -> np.ndarray:
+    return tables[0][exponent & 0xFFFF] * tables[1][exponent >> 16]
+
+
+def _prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of every byte times the power of its position, computed slice by slice."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    for at in range(0, len(data), 1 << 16):
+        part = data[at:at + (1 << 16)]
+        terms = (part.astype(np.uint64) + np.uint64(1)) * POWERS[0][:len(part)] * POWERS[1][at >> 16]
+        terms[:1] += sums[at:at + 1]
+        np.cumsum(terms, out=sums[at + 1:at + 1 + len(part)])
+    return sums
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,18 +104,13 @@ class Words:
         """64-bit hash of each word, or of any byte spans."""
         start = self.start if start is None else start
         end = self.end if end is None else end
-        inverse = _powers(_round_up(len(self.prefix_sums)))[1]
-        return mix((self.prefix_sums[end] - self.prefix_sums[start]) * inverse[start])
+        return mix((self.prefix_sums[end] - self.prefix_sums[start]) * _power(INVERSES, start))
 
     def counts(self) -> np.ndarray:
         """Number of words per row."""
         return np.bincount(self.row, minlength=self.rows)
 
 
-def _round_up(length: int) -> int:
-    return max(CHUNK_BYTES + 1, 1 << int(length).bit_length())
-
-
 def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = ALNUM, lower: bool = True) -> Words:
     """Maximal runs of word bytes; a run never crosses from one row into the next."""
     inside = is_word[data]
@@ -112,10 +125,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = ALNU
     ends[offsets[1:][offsets[:-1] < offsets[1:]] - 1] |= inside[offsets[1:][offsets[:-1] < offsets[1:]] - 1]
     end = np.flatnonzero(ends) + 1
     row = np.searchsorted(offsets, start, "right") - 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    powers = _powers(_round_up(len(sums)))[0]
-    np.cumsum(((LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
-    return Words(start, end, row, sums, rows)
+    return Words(start, end, row, _prefix_sums(LOWER[data] if lower else data), rows)
 
 
 def shingles(hashes: np.ndarray, row: np.ndarray, rows: int, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
