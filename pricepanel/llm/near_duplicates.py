@@ -246,7 +246,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     buckets = shared_buckets(contents).checkpoint()
     needed = (buckets.select(F.col("node").alias("content")).distinct().join(contents, "content")
               .select(F.col("doc_id").alias("needed_id")).distinct())
-    texts = documents.join(needed, F.col("doc_id").eqNullSafe(F.col("needed_id")), "left_semi")
+    texts = documents.select("doc_id", "text").join(needed, F.col("doc_id").eqNullSafe(F.col("needed_id")), "left_semi")
     sets = shingle_sets(texts).groupBy("content").agg(F.first("shingles").alias("shingles")).checkpoint()
     links = similar_links(buckets, sets, similarity)
     members = (signed.groupBy("content").agg(F.min("doc_id").alias("first_id"))

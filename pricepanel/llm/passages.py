@@ -2,14 +2,15 @@
 
 Paragraphs (lines) get MinHash signatures; those that share a band are compared
 by exact Jaccard similarity of their shingles, and similar ones form components
-of which only the earliest paragraph stays.  Sentences are looked up word for
-word, and neighbouring repeated ones count as one passage.
+of which only the earliest paragraph stays.  Whole texts of equal words count
+as one piece, however their lines break.
 
 A passage can also begin and end anywhere, in the middle of a sentence or over
 many short lines.  Every run of 20 words is named by the smallest hash among its
 eight-word parts, so equal runs have equal names.  Only runs whose name occurs
-in several documents are looked up, and together they cover each repeated
-passage exactly from its first word to its last.
+in paragraphs of different words are looked up, for equal ones are settled
+already.  Together they cover each repeated passage exactly from its first word
+to its last, and no word that is not repeated.
 """
 
 from __future__ import annotations
@@ -32,35 +33,39 @@ SIMILARITY = 0.8
 # At similarity 0.8, 6 bands of 3 minima miss one pair in 70.
 BANDS = 6
 BAND_MINIMA = 3
-# Shortest repeated passage that is removed, and shortest sentence that is looked up, in words.
+# Shortest repeated passage that is removed, in words.
 PASSAGE_WORDS = 20
-SENTENCE_WORDS = 8
 # Bits of the filter that holds the names of repeated runs; a fuller one lets more runs be looked up, and loses none.
 FILTER_BITS = 1 << 28
 
 SEEDS = mix(np.arange(1, BANDS * BAND_MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 STEP = np.uint64(0xD6E8FEB86659FD93)
-SENTENCE_END = np.zeros(256, dtype=bool)
-SENTENCE_END[[33, 46, 63]] = True
 
 AFTER_PASSAGE = re.compile(rb"[^\sA-Za-z0-9\x80-\xff]*\s?")
 
 
-def _pieces(words: Words, data: np.ndarray, minimum: int, sentences: bool) -> tuple[np.ndarray, np.ndarray]:
-    """First and last word of every line, or sentence, of at least so many words."""
-    if not len(words.start):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _lines(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of every line that has words."""
     line = np.cumsum(data == 10)[words.start]
     new = np.ones(len(words.start), dtype=bool)
     new[1:] = (words.row[1:] != words.row[:-1]) | (line[1:] != line[:-1])
-    if sentences:
-        new[1:] |= SENTENCE_END[data[np.minimum(words.end[:-1], len(data) - 1)]]
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(new)) - 1
-    long = last - first + 1 >= minimum
+    return first, np.append(first, len(new))[1:] - 1
+
+
+def _paragraphs(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of every line that is long enough to be a passage."""
+    first, last = _lines(words, data)
+    long = last - first + 1 >= PASSAGE_WORDS
     return first[long], last[long]
 
 
+def _texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of every text that has words."""
+    first = np.flatnonzero(np.diff(words.row, prepend=-1))
+    return first, np.append(first, len(words.row))[1:] - 1
+
+
 def _contents(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hash of the words of each piece, in their order."""
     length = last - first + 1
@@ -80,35 +85,44 @@ def _line_shingles(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> t
 
 
 def find_pieces(documents: DataFrame) -> DataFrame:
-    """Paragraphs with band keys and sentences without, each with its place in its text and a hash of its words."""
+    """Paragraphs with band keys and whole texts without, each with its place in its text and a hash of its words."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
             words = find_words(data, offsets)
-            hashes, texts = words.hashes(), words.hashes(offsets[:-1], offsets[1:])
-            before = np.concatenate([[0], np.cumsum(words.counts())])
-            for sentences, minimum in ((False, PASSAGE_WORDS), (True, SENTENCE_WORDS)):
-                first, last = _pieces(words, data, minimum, sentences)
-                if not len(first):
-                    continue
-                row = words.row[first]
-                bands = pa.nulls(len(first), pa.list_(pa.int64()))
-                if not sentences:
-                    shingle, line = _line_shingles(hashes, first, last)
-                    starts = np.searchsorted(line, np.arange(len(first)))
-                    keys = np.zeros((len(first), BANDS), dtype=np.uint64)
-                    for number, seed in enumerate(SEEDS):
-                        least = np.minimum.reduceat(mix(shingle ^ seed), starts)
-                        keys[:, number // BAND_MINIMA] = mix(keys[:, number // BAND_MINIMA] * STEP + least + seed)
-                    bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32),
-                                                     pa.array(keys.reshape(-1).view(np.int64)))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).take(pa.array(row)).cast(pa.int64()),
-                    "text_key": texts[row].view(np.int64), "start": words.start[first] - offsets[row],
-                    "end": words.end[last] - offsets[row], "first_word": first - before[row],
-                    "last_word": last - before[row], "content": _contents(hashes, first, last).view(np.int64), "bands": bands})
-
-    return documents.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, text_key long, start long, end long, first_word long, last_word long, content long, bands array<long>")
+            hashes = words.hashes()
+            first, last = _paragraphs(words, data)
+            if len(first):
+                shingle, line = _line_shingles(hashes, first, last)
+                starts = np.searchsorted(line, np.arange(len(first)))
+                keys = np.zeros((len(first), BANDS), dtype=np.uint64)
+                for number, seed in enumerate(SEEDS):
+                    least = np.minimum.reduceat(mix(shingle ^ seed), starts)
+                    keys[:, number // BAND_MINIMA] = mix(keys[:, number // BAND_MINIMA] * STEP + least + seed)
+                bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32),
+                                                 pa.array(keys.reshape(-1).view(np.int64)))
+                yield _placed(batch, offsets, words, first, last, _contents(hashes, first, last), bands)
+            first, last = _texts(words)
+            long = last - first + 1 >= PASSAGE_WORDS
+            first, last = first[long], last[long]
+            yield _placed(batch, offsets, words, first, last, _contents(hashes, first, last),
+                          pa.nulls(len(first), pa.list_(pa.int64())))
+
+    return documents.select("doc_id", "text").mapInArrow(find, f"{PLACE}, bands array<long>")
+
+
+PLACE = "doc_id long, text_key long, start long, end long, first_word long, last_word long, content long"
+
+
+def _placed(batch: pa.RecordBatch, offsets: np.ndarray, words: Words, first: np.ndarray, last: np.ndarray,
+            content: np.ndarray, bands: pa.Array | None = None) -> pa.RecordBatch:
+    """The pieces between given words of a chunk, with places counted from the start of each text."""
+    row, before = words.row[first], np.concatenate([[0], np.cumsum(words.counts())])
+    columns = {
+        "doc_id": batch.column(0).take(pa.array(row)).cast(pa.int64()),
+        "text_key": words.hashes(offsets[:-1], offsets[1:])[row].view(np.int64),
+        "start": words.start[first] - offsets[row], "end": words.end[last] - offsets[row],
+        "first_word": first - before[row], "last_word": last - before[row], "content": content.view(np.int64)}
+    return pa.RecordBatch.from_pydict(columns if bands is None else columns | {"bands": bands})
 
 
 def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,52 +142,53 @@ def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, name[first], content[first]
 
 
+def _holders(words: Words, data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hash of the words of what holds each run: its line, or the whole text where it crosses lines."""
+    hashes = words.hashes()
+    begins, ends = _lines(words, data)
+    line = np.repeat(np.arange(len(begins)), ends - begins + 1)
+    text = np.repeat(_contents(hashes, *_texts(words)), (counts := words.counts())[counts > 0])
+    inside = line[first] == line[first + PASSAGE_WORDS - 1]
+    return np.where(inside, _contents(hashes, begins, ends)[line[first]], text[first])
+
+
 def repeated_names(documents: DataFrame) -> np.ndarray:
-    """Bit filter of the run names that occur in several documents."""
+    """Bit filter of the run names that occur in paragraphs or texts of different words."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_chunks(batches):
+        for _, data, offsets in text_chunks(batches):
             words = find_words(data, offsets)
             first, name, _ = _runs(words)
-            row = words.row[first]
-            new = np.ones(len(name), dtype=bool)
-            new[1:] = (name[1:] != name[:-1]) | (row[1:] != row[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[new])).cast(pa.int64()),
-                                              pa.array(name[new].view(np.int64))], names=["doc_id", "name"])
+            if len(first):
+                holder = _holders(words, data, first)
+                new = np.ones(len(name), dtype=bool)
+                new[1:] = (name[1:] != name[:-1]) | (holder[1:] != holder[:-1])
+                yield pa.RecordBatch.from_pydict({"holder": holder[new].view(np.int64), "name": name[new].view(np.int64)})
 
     bit = F.col("name").bitwiseAND(FILTER_BITS - 1)
-    cells = (documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(find, "doc_id long, name long")
-             .groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-             .select(F.shiftright(bit, 3).cast("int").alias("cell"), F.expr("shiftleft(1, cast(name & 7 as int))").alias("bit"))
+    cells = (documents.where("doc_id is not null").select("text").mapInArrow(find, "holder long, name long")
+             .groupBy("name").agg(F.min("holder").alias("low"), F.max("holder").alias("high")).where("low < high")
+             .select(F.shiftright(bit, 6).cast("int").alias("cell"), F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bit"))
              .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
-    found = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    found = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     found[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
-    return found
+    return found.view(np.uint64)
 
 
 def find_runs(documents: DataFrame) -> DataFrame:
-    """Runs of 20 words that other documents may hold too, in the form of ``find_pieces``."""
-    names = repeated_names(documents)
+    """Runs of 20 words that other paragraphs may hold too, in the form of ``find_pieces`` without bands."""
+    names = documents.sparkSession.sparkContext.broadcast(repeated_names(documents))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
             words = find_words(data, offsets)
             first, name, content = _runs(words)
-            bit = (name & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-            known = (names[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            cell = names.value[((name & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)).astype(np.int64)]
+            known = (cell >> (name & np.uint64(63))) & np.uint64(1) == 1
             first, content = first[known], content[known]
-            if not len(first):
-                continue
-            row, last = words.row[first], first + PASSAGE_WORDS - 1
-            before = np.concatenate([[0], np.cumsum(words.counts())])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0).take(pa.array(row)).cast(pa.int64()),
-                "text_key": words.hashes(offsets[:-1], offsets[1:])[row].view(np.int64),
-                "start": words.start[first] - offsets[row], "end": words.end[last] - offsets[row],
-                "first_word": first - before[row], "last_word": last - before[row], "content": content.view(np.int64),
-                "bands": pa.nulls(len(first), pa.list_(pa.int64()))})
+            if len(first):
+                yield _placed(batch, offsets, words, first, first + PASSAGE_WORDS - 1, content)
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        find, "doc_id long, text_key long, start long, end long, first_word long, last_word long, content long, bands array<long>")
+    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(find, PLACE)
 
 
 def paragraph_sets(documents: DataFrame) -> DataFrame:
@@ -181,7 +196,7 @@ def paragraph_sets(documents: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_chunks(batches):
             words = find_words(data, offsets)
-            first, last = _pieces(words, data, PASSAGE_WORDS, False)
+            first, last = _paragraphs(words, data)
             if len(first):
                 hashes = words.hashes()
                 shingle, line = _line_shingles(hashes, first, last)
@@ -200,7 +215,7 @@ def similar_paragraphs(documents: DataFrame, pieces: DataFrame, similarity: floa
     buckets = shared_buckets(contents).checkpoint()
     needed = buckets.select(F.col("node").alias("content")).distinct()
     holders = needed.join(contents, "content").select(F.col("doc_id").alias("needed_id")).distinct()
-    texts = documents.join(holders, F.col("doc_id").eqNullSafe(F.col("needed_id")), "left_semi")
+    texts = documents.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("needed_id")), "left_semi")
     sets = (paragraph_sets(texts).join(needed, "content", "left_semi").groupBy("content")
             .agg(F.first("shingles").alias("shingles")).checkpoint())
     return connected_components(similar_links(buckets, sets, similarity)).withColumnRenamed("node", "content")
@@ -211,38 +226,44 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> D
 
     Returns one row per passage: ``doc_id``, ``text_key`` (hash of the whole
     text), ``start`` and ``end`` (bytes of the UTF-8 text), ``n_words`` and
-    ``kept_doc_id``, the document that keeps it.  A passage has at least 20
-    words: a paragraph whose five-word shingles have a Jaccard similarity of
-    ``similarity`` or more with another's, neighbouring sentences that occur word
-    for word elsewhere, or any other run of words that does.  Repeats within one document stay.  NULL, empty
-    and short texts have no passages, and documents without an id are left alone.
+    ``kept_doc_id``, the document that keeps it.  A passage consists of
+    paragraphs of at least 20 words whose five-word shingles have a Jaccard
+    similarity of ``similarity`` or more with another's, and of runs of at least
+    20 words that occur word for word elsewhere.  Those that touch or overlap are
+    one passage; a word between them that is not repeated stays.  Repeats within
+    one document stay.  NULL, empty and short texts have no passages, and
+    documents without an id are left alone.
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
     folder = new_run_folder(spark, "passages")
-    find_pieces(documents).write.parquet(folder)
-    find_runs(documents).write.mode("append").parquet(folder)
-    pieces = spark.read.parquet(folder)
+    find_pieces(documents).write.parquet(f"{folder}/pieces")
+    find_runs(documents).write.parquet(f"{folder}/runs")
+    pieces = spark.read.schema(f"{PLACE}, bands array<long>").parquet(f"{folder}/pieces")
     components = similar_paragraphs(documents, pieces, similarity)
     repeated = (pieces.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                 .join(components, "content", "left").where("component is not null or low < high")
                 .select("content", "low", "high", F.coalesce("component", "content").alias("component")).checkpoint())
     keepers = (repeated.groupBy("component").agg(F.min("low").alias("kept_doc_id"), F.max("high").alias("latest"))
                .where("kept_doc_id < latest"))
-    return merge_spans(pieces.drop("bands").join(repeated.join(keepers, "component").select("content", "kept_doc_id"), "content")
-                       .where("doc_id > kept_doc_id"))
+    runs = spark.read.schema(PLACE).parquet(f"{folder}/runs")
+    first_runs = (runs.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest"))
+                  .where("kept_doc_id < latest"))
+    later = [places.join(kept.select("content", "kept_doc_id"), "content").where("doc_id > kept_doc_id").drop("content")
+             for places, kept in ((pieces.drop("bands"), repeated.join(keepers, "component")), (runs, first_runs))]
+    return merge_spans(later[0].unionByName(later[1]))
 
 
 def merge_spans(found: DataFrame) -> DataFrame:
-    """Joins overlapping and neighbouring spans of a text, and keeps those that are long enough."""
+    """Joins the spans of a text that overlap or touch."""
     text = Window.partitionBy("doc_id", "text_key").orderBy("first_word", "last_word")
     reached = F.max("last_word").over(text.rowsBetween(Window.unboundedPreceding, -1))
-    begins = (F.col("first_word") > F.coalesce(reached, F.lit(-SENTENCE_WORDS)) + SENTENCE_WORDS).cast("int")
+    begins = F.coalesce(F.col("first_word") > reached + 1, F.lit(True)).cast("int")
     return (found.withColumn("begins", begins).withColumn("run", F.sum("begins").over(text))
             .groupBy("doc_id", "text_key", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
                  (F.max("last_word") - F.min("first_word") + 1).alias("n_words"), F.min("kept_doc_id").alias("kept_doc_id"))
-            .where(F.col("n_words") >= PASSAGE_WORDS).drop("run"))
+            .drop("run"))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

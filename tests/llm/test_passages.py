@@ -79,3 +79,31 @@ def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     passages = repeated_passages(frame)
     assert passages.count() == 0 and remove_passages(frame, passages).count() == 0
+
+
+def test_deleted_words_are_exactly_the_repeated_ones(spark):
+    """Texts spliced from shared parts of 5 to 60 words; every run of 20 words is looked up by hand."""
+    words = lambda count: [RNG.choice("bcdfgh") + str(RNG.randrange(10 ** 6)) for _ in range(count)]
+    parts = [words(RNG.randrange(5, 60)) for _ in range(40)]
+    texts = []
+    for _ in range(80):
+        text = []
+        for _ in range(8):
+            part = RNG.choice(parts)
+            cut = RNG.randrange(len(part) // 2)
+            text += part[cut:] + words(RNG.choice([0, 1, 6, 30]))
+        texts.append(text)
+    texts += [texts[3], texts[4]]
+    first = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 19):
+            first.setdefault(tuple(text[at:at + 20]), i)
+    expected = {}
+    for i, text in enumerate(texts):
+        gone = {at + k for at in range(len(text) - 19) if first[tuple(text[at:at + 20])] < i for k in range(20)}
+        expected[i] = [word for at, word in enumerate(text) if at not in gone]
+    breaks = lambda text: "".join(word + RNG.choice([" ", " ", " ", ", ", "\n"]) for word in text)
+    frame = spark.createDataFrame([(i, breaks(text), i) for i, text in enumerate(texts)], "doc_id long, text string, needed_id int")
+    left = {row.doc_id: row.text.replace(",", "").split() for row in remove_passages(frame, repeated_passages(frame)).collect()}
+    # a paragraph similar to an earlier one goes as a whole, and these texts hold none with a changed word
+    assert left == expected
