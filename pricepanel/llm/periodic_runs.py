@@ -27,7 +27,7 @@ SPACE = 32
 
 
 def _ends(begins: np.ndarray, size: int) -> np.ndarray:
-    return np.append(begins[1:], size)
+    return np.append(begins, size)[1:]
 
 
 def surviving_segments(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -65,3 +65,8 @@ def test_very_long_text():
     words[100_000:400_000] = np.tile(rng.integers(1, 300, 90_000), 4)[:300_000]
     start, length, period = find_runs(words, np.zeros(len(words), np.int64))
     assert period.tolist() == [90_000] and abs(start[0] - 100_000) < 5 and abs(length[0] - 300_000) < 5
+
+
+def test_texts_without_any_repeated_word():
+    for size in (0, 1, 100):
+        assert [len(part) for part in find_runs(np.arange(size, dtype=np.uint64), np.arange(size) // 40)] == [0, 0, 0]
