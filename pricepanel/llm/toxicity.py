@@ -4,6 +4,11 @@ Each term has a weight of its own and a short factor vector; the product of two
 vectors is what the pair adds when both terms occur, such as an insult together
 with the name of a group.  Labels are learnt from a bounded sample of rows;
 every document is scored whole.
+
+Terms that matter by themselves are found by how far they depend on the label.
+A word that is harmless alone but not beside another one would never be among
+them, so the errors of a first machine are compared with all pairs of frequent
+terms, and terms of telling pairs join in.
 """
 
 from __future__ import annotations
@@ -27,7 +32,10 @@ PREFIXES = (5, 6, 7, 8)
 # Terms used: in at least so many sampled texts, and this far (chi-squared) from independence of the label.
 MIN_TEXTS = 3
 MIN_CHI_SQUARED = 15.0
-MAX_TERMS = 4_000
+MAX_TERMS = 20_000
+# Terms whose pairs are looked at, and how far a pair's errors must be from chance (squared deviations); there are millions.
+PAIR_TERMS = 3_000
+MIN_PAIR_DEVIATION = 40.0
 
 FACTORS = 4
 STEPS = 200
@@ -64,12 +72,17 @@ def _margins(bias: float, weights: np.ndarray, factors: np.ndarray, row: np.ndar
 
 
 def fit_machine(buckets: np.ndarray, row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = FACTORS,
-                steps: int = STEPS) -> FactorizationMachine:
-    """Logistic loss with shrinkage, minimised by Adam over all sampled rows at each step."""
+                steps: int = STEPS, start: np.ndarray | None = None) -> FactorizationMachine:
+    """Logistic loss with shrinkage, minimised by Adam over all sampled rows at each step.
+
+    ``start`` holds factors to begin with, as many as asked for.
+    """
     size, rows = len(buckets), len(label)
     rate = (label.sum() + 0.5) / (rows + 1)
     parameters = np.zeros((size, factors + 1))
     parameters[:, 1:] = np.random.default_rng(7).normal(0, 0.05, (size, factors))
+    if start is not None:
+        parameters[:, 1:] += start
     bias = np.array([np.log(rate / (1 - rate))])
     state = [(value, np.zeros_like(value), np.zeros_like(value)) for value in (parameters, bias)]
     for step in range(1, steps + 1 if rows else 1):
@@ -86,6 +99,46 @@ def fit_machine(buckets: np.ndarray, row: np.ndarray, term: np.ndarray, label: n
     return FactorizationMachine(buckets, float(bias[0]), parameters[:, 0].copy(), parameters[:, 1:].copy())
 
 
+def telling_pairs(row: np.ndarray, term: np.ndarray, error: np.ndarray, size: int) -> np.ndarray:
+    """Matrix of how much the log odds are off where two terms occur together; 0 for pairs that may be off by chance."""
+    sums, squares = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32)
+    for at in range(0, len(error), 1000):
+        low, high = np.searchsorted(row, [at, at + 1000])
+        part = error[at:at + 1000].astype(np.float32)[:, None]
+        texts = np.zeros((len(part), size), np.float32)
+        texts[row[low:high] - at, term[low:high]] = 1
+        sums += texts.T @ (texts * part)
+        squares += texts.T @ (texts * part ** 2)
+    np.fill_diagonal(sums, 0)
+    return np.where(sums ** 2 >= MIN_PAIR_DEVIATION * np.maximum(squares, 1), sums / np.maximum(squares, 1), 0)
+
+
+def fit_with_pairs(buckets: np.ndarray, alone: np.ndarray, paired: np.ndarray, row: np.ndarray, term: np.ndarray,
+                   label: np.ndarray) -> FactorizationMachine:
+    """Fits the terms that matter ``alone`` first, then together with those of pairs that explain what is left.
+
+    ``alone`` and ``paired`` mark which buckets may be used for either.  The
+    leading eigenvectors of the pairs' matrix are the factors to begin with.
+    """
+    def only(used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.where(used, np.cumsum(used) - 1, -1)[term]
+        return row[place >= 0], place[place >= 0]
+
+    machine = fit_machine(buckets[alone], *only(alone), label)
+    pairs = telling_pairs(*only(paired), label - machine.scores(*only(alone), len(label)), int(paired.sum()))
+    joined = np.flatnonzero(pairs.any(1))
+    if not len(joined):
+        return machine
+    values, vectors = np.linalg.eigh(pairs[np.ix_(joined, joined)].astype(float))
+    best = np.argsort(-values)[:FACTORS]
+    found = np.flatnonzero(paired)[joined]
+    start = np.zeros((len(buckets), FACTORS))
+    start[found, :len(best)] = vectors[:, best] * np.sqrt(np.clip(values[best], 0, 4))
+    used = alone.copy()
+    used[found] = True
+    return fit_machine(buckets[used], *only(used), label, start=start[used])
+
+
 def text_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Row and bucket of every occurrence of a term."""
     found = [(words.row, words.hashes())]
@@ -134,11 +187,15 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
         return fit_machine(np.zeros(0, np.int64), np.zeros(0, int), np.zeros(0, int), np.full(rows, float(bool(toxic))))
     n, t = F.col("n"), F.col("t")
     expected = n * toxic / rows
-    chosen = (texts.select("label", F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.count("*").alias("n"), F.sum("label").alias("t")).where(n >= MIN_TEXTS)
-              .withColumn("chi", F.pow(t - expected, 2) * rows / (expected * (1 - toxic / rows) * (rows - n + 1)))
-              .where(F.col("chi") >= MIN_CHI_SQUARED).orderBy(F.desc("chi"), "term").limit(MAX_TERMS))
-    buckets = np.array(sorted(row["term"] for row in chosen.select("term").collect()), dtype=np.int64)
+    counted = (texts.select("label", F.explode("terms").alias("term")).groupBy("term")
+               .agg(F.count("*").alias("n"), F.sum("label").alias("t")).where(n >= MIN_TEXTS)
+               .withColumn("chi", F.pow(t - expected, 2) * rows / (expected * (1 - toxic / rows) * (rows - n + 1))).persist())
+    alone = [r["term"] for r in counted.where(F.col("chi") >= MIN_CHI_SQUARED).orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect()]
+    paired = alone[:PAIR_TERMS // 2]
+    paired += [r["term"] for r in counted.where(~F.col("term").isin(paired)).orderBy(F.desc("n"), "term")
+               .limit(PAIR_TERMS - len(paired)).collect()]
+    counted.unpersist()
+    buckets = np.array(sorted({*alone, *paired}), dtype=np.int64)
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = places(buckets)
@@ -156,7 +213,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
     texts.unpersist()
     lists = fitted_on.column("terms").combine_chunks()
     row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    return fit_machine(buckets, row, lists.flatten().to_numpy(), fitted_on.column("label").to_numpy())
+    return fit_with_pairs(buckets, np.isin(buckets, alone), np.isin(buckets, paired), row, lists.flatten().to_numpy(),
+                          fitted_on.column("label").to_numpy())
 
 
 def places(buckets: np.ndarray) -> np.ndarray:

@@ -51,6 +51,20 @@ def test_pairs_count_beyond_single_terms():
     assert ((scores > 0.5) == (label > 0.5)).all()
 
 
+def test_label_that_depends_on_a_pair_alone(spark):
+    """Made-up texts that are toxic if exactly one of two words occurs: neither word tells anything by itself."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(2000):
+        one, other = rng.random() < 0.5, rng.random() < 0.5
+        words = [f"w{rng.randrange(400)}" for _ in range(rng.randrange(5, 60))] + ["alpha"] * one + ["beta"] * other
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(one != other)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic")).where("held_out").collect()
+    assert sum((row.score > 0.5) == bool(rows[row.doc_id][2]) for row in found) / len(found) > 0.95
+
+
 def test_without_labels(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = score_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int")).collect()
