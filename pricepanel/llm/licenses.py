@@ -43,8 +43,8 @@ IDENTIFIERS = (("cc-by-nc", "cc-by-nc"), ("cc-by-sa", "cc-by-sa"), ("cc-by-nd",
                ("cc0", "public-domain"), ("unlicense", "public-domain"), ("mit", "mit"), ("isc", "isc"), ("bsd", "bsd"),
                ("apache", "apache"), ("mpl", "mpl"), ("epl", "epl"), ("lgpl", "lgpl"), ("agpl", "agpl"), ("gpl", "gpl"))
 
-TAG = re.compile(r"SPDX-License-Identifier\s*:?[ \t]*([^\r\n]*)", re.IGNORECASE)
-TAG_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+TAG = re.compile(r"SPDX-License-Identifier[ \t]*:[ \t]*([^\r\n]*)", re.IGNORECASE)
+TAG_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 # Upper-case letters become lower case, every byte outside words becomes a space.
@@ -104,10 +104,35 @@ def evaluate_expression(tokens: Iterable[str], restriction: Mapping[str, float]
     return max(values) if values else None
 
 
-def identifier_label(identifier: str) -> str:
-    """Label of a tag identifier such as ``GPL-3.0-only``; unknown ones keep their own lower-case name."""
+def identifier_label(identifier: str) -> str | None:
+    """Label of a tag identifier such as ``GPL-3.0-only``, None for an unknown one."""
     name = identifier.lower()
-    return next((label for start, label in IDENTIFIERS if name.startswith(start)), name)
+    return next((label for start, label in IDENTIFIERS
+                 if name.startswith(start) and name[len(start):len(start) + 1] in ("", "-", "+")), None)
+
+
+def tag_expression(text: str) -> list[str]:
+    """The licence expression at the beginning of a tag's line: labels, operators, brackets and exceptions.
+
+    It ends before the first word that cannot follow, such as the end of a
+    comment or running text.
+    """
+    tokens: list[str] = []
+    for token in TAG_TOKEN.findall(text):
+        before = tokens[-1].lower() if tokens else "("
+        operator = token.lower() in PRECEDENCE
+        if token == "(" or not (operator or token == ")"):
+            label = token if token == "(" or before == "with" else identifier_label(token)
+            if label is None or (before != "(" and before not in PRECEDENCE):
+                break
+            tokens.append(label)
+        elif before == "(" or before in PRECEDENCE:
+            break
+        else:
+            tokens.append(token)
+    while tokens and (tokens[-1] == "(" or tokens[-1].lower() in PRECEDENCE):
+        tokens.pop()
+    return tokens
 
 
 @lru_cache(maxsize=4)
@@ -127,8 +152,13 @@ def scan_text(text: str, phrases: Mapping[str, str] = BASE_PHRASES | NOTICE_PHRA
         return 0, 0, None, None, "", "", 0.0
     line = f" {words.decode('latin-1')} "
     hits = []
+    counted = place = 0
     for end, (length, width, phrase, label) in _automaton(tuple(phrases.items())).iter(line):
-        hits.append((line.count(" ", 0, end - width), length, phrase, label))
+        # words are counted on from the hit before, or back where a longer phrase began earlier
+        start = end - width
+        place += line.count(" ", counted, start) if start >= counted else -line.count(" ", start, counted)
+        counted = start
+        hits.append((place, length, phrase, label))
     if not hits:
         return words.count(b" ") + 1, 0, None, None, "", "", 0.0
     places = [place for place, _, phrase, _ in hits if phrase in base]
@@ -136,8 +166,7 @@ def scan_text(text: str, phrases: Mapping[str, str] = BASE_PHRASES | NOTICE_PHRA
     scores = [evaluate_expression(run) for run in _expressions(hits, line)]
     if any(label == "tag" for _, _, _, label in hits):
         for tag in TAG.findall(text):
-            tokens = [token if token in "()" or token.lower() in PRECEDENCE else identifier_label(token)
-                      for token in TAG_TOKEN.findall(tag)]
+            tokens = tag_expression(tag)
             labels |= {token for before, token in zip([""] + tokens, tokens, strict=False)
                        if token not in "()" and token.lower() not in PRECEDENCE and before.lower() != "with"}
             scores.append(evaluate_expression(tokens))

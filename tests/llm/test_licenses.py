@@ -1,10 +1,11 @@
 """Licence scan on texts made up for the test."""
 
 import re
+import time
 
 import pytest
 
-from pricepanel.llm.licenses import BASE_PHRASES, evaluate_expression, scan_licenses
+from pricepanel.llm.licenses import BASE_PHRASES, evaluate_expression, scan_licenses, scan_text
 
 TEXTS = [
     None, "", "  \n ", "plain words only",
@@ -58,5 +59,23 @@ def test_expressions(expression, value):
     assert result == (value if value is None else pytest.approx(value))
 
 
+@pytest.mark.parametrize("text, labels, score", [
+    ("Please add an SPDX-License-Identifier line to every source file.", "", 0.0),
+    ("<!-- SPDX-License-Identifier: MIT -->", "mit", 0.1), ("# SPDX-License-Identifier: mitigation of risks", "", 0.0),
+    ("SPDX-License-Identifier: GPL-2.0+ or later if you wish", "gpl", 0.6), ("SPDX-License-Identifier: LicenseRef-own", "", 0.0),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0) */ int main", "apache,mit", 0.1),
+])
+def test_tags_end_with_their_expression(text, labels, score):
+    assert scan_text(text)[5:] == (labels, pytest.approx(score))
+
+
+def test_very_many_phrases():
+    text = "under the cc by nc or gnu lesser general public license and " * 20_000
+    begun = time.monotonic()
+    found = scan_text(text)
+    assert found[:4] == (240_000, 40_000, 2, 12 * 19_999 + 8)
+    assert time.monotonic() - begun < 2
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
