@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.components import connected_components
+from pricepanel.llm.shuffles import frees_shuffles
 from pricepanel.llm.words import ROW_BITS, find_words, mix, shingles, text_chunks
 from pricepanel.session import checkpoint_dir
 
@@ -167,22 +168,35 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
             .where(common >= similarity * (F.size("shingles") + F.size("others") - common)).select("a", "b"))
 
 
+def apart_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct pairs (``a``, ``b``) whose members the links do not connect yet."""
+    joined = connected_components(links)
+    return (pairs.where("a != b").distinct().join(joined.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
+            .join(joined.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
+            .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
+
+
 def similar_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Similar pairs (``a``, ``b``) that connect all similar texts of the buckets, directly or through others."""
     central = buckets.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = similar_pairs(central, sets, similarity).checkpoint()
     # what the centres leave apart is compared with other members of its buckets
-    joined = connected_components(links)
-    apart = (buckets.where("node != other and other != hub").select(F.col("node").alias("a"), F.col("other").alias("b"))
-             .distinct().join(joined.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
-             .join(joined.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
-             .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
-    links = links.union(similar_pairs(apart, sets, similarity)).checkpoint()
-    placed = (buckets.select("node", "band").join(connected_components(links), "node", "left")
-              .select("node", "band", F.coalesce("component", "node").alias("component")))
+    others = buckets.where("other != hub").select(F.col("node").alias("a"), F.col("other").alias("b"))
+    links = links.union(similar_pairs(apart_pairs(others, links), sets, similarity)).checkpoint()
+    placed = placed_nodes(buckets.select("node", "band"), links)
     divided = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(divided, "band", "left_semi").select("node", "component").distinct().checkpoint()
-    return links.union(similar_pairs(rare_partners(apart, sets, similarity), sets, similarity))
+    apart = placed.join(divided, "band", "left_semi").select(F.col("node").alias("content")).distinct()
+    rare = rarest_shingles(sets.join(apart, "content", "left_semi"), similarity).checkpoint()
+    # texts around one original gather at a rare shingle, where its centre joins them before all others are paired
+    gathered = shared_buckets(rare.groupBy(F.col("node").alias("content")).agg(F.collect_list("shingle").alias("bands")))
+    centres = gathered.select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    links = links.union(similar_pairs(apart_pairs(centres, links), sets, similarity)).checkpoint()
+    return links.union(similar_pairs(rare_partners(placed_nodes(rare, links), similarity), sets, similarity))
+
+
+def placed_nodes(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows with the ``component`` of their ``node``, itself where nothing is linked with it."""
+    return rows.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
@@ -201,16 +215,16 @@ def rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
             .where("one.texts > 1").select("node", "size", "place", "one.shingle"))
 
 
-def rare_partners(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def rare_partners(rare: DataFrame, similarity: float) -> DataFrame:
     """All pairs (``a``, ``b``) of different components that can be similar enough, by their rarest shingles.
 
-    ``apart`` has ``node`` and ``component``.  Sets of m and n shingles that are
-    similar have at least (m + n) * similarity / (1 + similarity) in common, and
-    so many must be left in both from the rarest common one on.
+    ``rare`` comes from ``rarest_shingles`` and has each node's ``component``.
+    Sets of m and n shingles that are similar have at least
+    (m + n) * similarity / (1 + similarity) in common, and so many must be left
+    in both from the rarest common one on.
     """
     share = similarity / (1 + similarity)
-    chosen = sets.join(apart.select(F.col("node").alias("content")), "content", "left_semi")
-    rare = rarest_shingles(chosen, similarity).join(apart, "node").checkpoint()
+    rare = rare.checkpoint()
     # the largest component at a shingle meets the others there, but not itself
     held = (rare.groupBy("shingle", "component").agg(F.count("*").alias("texts")).groupBy("shingle")
             .agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.count("*").alias("components"))
@@ -228,6 +242,7 @@ def rare_partners(apart: DataFrame, sets: DataFrame, similarity: float) -> DataF
             .select("a", "b").distinct())
 
 
+@frees_shuffles
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of every document: ``doc_id``, ``class_id``, ``kept``, ``text_key`` and ``component``.
 

@@ -7,7 +7,7 @@ as one piece, however their lines break.
 
 A passage can also begin and end anywhere, in the middle of a sentence or over
 many short lines.  Every run of 20 words is named by the smallest hash among its
-eight-word parts, so equal runs have equal names.  Only runs whose name occurs
+12-word parts, so equal runs have equal names.  Only runs whose name occurs
 in paragraphs of different words are looked up, for equal ones are settled
 already.  Together they cover each repeated passage exactly from its first word
 to its last, and no word that is not repeated.
@@ -16,16 +16,18 @@ to its last, and no word that is not repeated.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricepanel.llm.components import connected_components
 from pricepanel.llm.near_duplicates import shared_buckets, similar_links
-from pricepanel.llm.words import Words, find_words, mix, shingles, text_chunks
+from pricepanel.llm.shuffles import frees_shuffles
+from pricepanel.llm.words import ALNUM, Words, find_words, mix, shingles, text_chunks
 from pricepanel.session import checkpoint_dir, new_run_folder
 
 SHINGLE_WORDS = 5
@@ -35,12 +37,15 @@ BANDS = 6
 BAND_MINIMA = 3
 # Shortest repeated passage that is removed, in words.
 PASSAGE_WORDS = 20
-# Bits of the filter that holds the names of repeated runs; a fuller one lets more runs be looked up, and loses none.
+# Bits of the filters that hold names and contents of repeated runs; a fuller one lets more runs be looked up, and loses none.
 FILTER_BITS = 1 << 28
 
 SEEDS = mix(np.arange(1, BANDS * BAND_MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
+# A settled word becomes a digit and separators, over which no run reaches.
+DIGIT, BLANK = 0x30, 0x1F
+
 AFTER_PASSAGE = re.compile(rb"[^\sA-Za-z0-9\x80-\xff]*\s?")
 
 
@@ -114,19 +119,20 @@ PLACE = "doc_id long, text_key long, start long, end long, first_word long, last
 
 
 def _placed(batch: pa.RecordBatch, offsets: np.ndarray, words: Words, first: np.ndarray, last: np.ndarray,
-            content: np.ndarray, bands: pa.Array | None = None) -> pa.RecordBatch:
+            content: np.ndarray, bands: pa.Array | None = None, keys: np.ndarray | None = None) -> pa.RecordBatch:
     """The pieces between given words of a chunk, with places counted from the start of each text."""
+    keys = words.hashes(offsets[:-1], offsets[1:]).view(np.int64) if keys is None else keys
     row, before = words.row[first], np.concatenate([[0], np.cumsum(words.counts())])
     columns = {
         "doc_id": batch.column(0).take(pa.array(row)).cast(pa.int64()),
-        "text_key": words.hashes(offsets[:-1], offsets[1:])[row].view(np.int64),
+        "text_key": keys[row],
         "start": words.start[first] - offsets[row], "end": words.end[last] - offsets[row],
         "first_word": first - before[row], "last_word": last - before[row], "content": content.view(np.int64)}
     return pa.RecordBatch.from_pydict(columns if bands is None else columns | {"bands": bands})
 
 
-def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, name and content hash of every run of 20 words within a text."""
+def _runs(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, name and content hash of every run of 20 words within a text that holds no settled word."""
     def joined(parts: np.ndarray, step: int) -> np.ndarray:
         return mix(parts[:-step] * STEP + parts[step:])
 
@@ -136,9 +142,13 @@ def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(words.start) < PASSAGE_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     eight = joined(joined(joined(words.hashes(), 1), 2), 4)
-    name = least(least(least(least(eight, 1), 2), 4), 5)
-    content = mix(joined(eight, 8)[:len(name)] * STEP + eight[12:])
-    first = np.flatnonzero(words.row[:len(name)] == words.row[PASSAGE_WORDS - 1:])
+    twelve = joined(eight, 4)
+    name = least(least(least(least(twelve, 1), 2), 4), 1)
+    content = mix(twelve[:len(name)] * STEP + eight[12:])
+    blanks = np.append(np.cumsum(data == BLANK), 0)
+    blanks[-1] = blanks[-2]
+    first = np.flatnonzero((words.row[:len(name)] == words.row[PASSAGE_WORDS - 1:])
+                           & (blanks[words.start[:len(name)]] == blanks[words.end[PASSAGE_WORDS - 1:]]))
     return first, name[first], content[first]
 
 
@@ -152,43 +162,57 @@ def _holders(words: Words, data: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(inside, _contents(hashes, begins, ends)[line[first]], text[first])
 
 
-def repeated_names(documents: DataFrame) -> np.ndarray:
-    """Bit filter of the run names that occur in paragraphs or texts of different words."""
+def repeated_names(rest: DataFrame) -> np.ndarray:
+    """Bit filter of the run names that occur in paragraphs or texts of different words (``text`` only is read)."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_chunks(batches):
             words = find_words(data, offsets)
-            first, name, _ = _runs(words)
+            first, name, _ = _runs(words, data)
             if len(first):
                 holder = _holders(words, data, first)
                 new = np.ones(len(name), dtype=bool)
                 new[1:] = (name[1:] != name[:-1]) | (holder[1:] != holder[:-1])
-                yield pa.RecordBatch.from_pydict({"holder": holder[new].view(np.int64), "name": name[new].view(np.int64)})
+                yield pa.RecordBatch.from_pydict({"holder": holder[new].astype(np.uint32).view(np.int32), "name": name[new].view(np.int64)})
+
+    return bit_filter(rest.select("text").mapInArrow(find, "holder int, name long")
+                      .groupBy("name").agg(F.min("holder").alias("low"), F.max("holder").alias("high")).where("low < high")
+                      .select(F.col("name").alias("value")))
 
-    bit = F.col("name").bitwiseAND(FILTER_BITS - 1)
-    cells = (documents.where("doc_id is not null").select("text").mapInArrow(find, "holder long, name long")
-             .groupBy("name").agg(F.min("holder").alias("low"), F.max("holder").alias("high")).where("low < high")
-             .select(F.shiftright(bit, 6).cast("int").alias("cell"), F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bit"))
+
+def bit_filter(values: DataFrame) -> np.ndarray:
+    """Bits that tell which hashes (column ``value``) can be among the given ones; its size is fixed."""
+    bit = F.col("value").bitwiseAND(FILTER_BITS - 1)
+    cells = (values.select(F.shiftright(bit, 6).cast("int").alias("cell"), F.expr("shiftleft(1L, cast(value & 63 as int))").alias("bit"))
              .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
     found = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     found[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
     return found.view(np.uint64)
 
 
-def find_runs(documents: DataFrame) -> DataFrame:
-    """Runs of 20 words that other paragraphs may hold too, in the form of ``find_pieces`` without bands."""
-    names = documents.sparkSession.sparkContext.broadcast(repeated_names(documents))
+def can_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the hashes a ``bit_filter`` lets pass."""
+    cell = bits[((values & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)).astype(np.int64)]
+    return (cell >> (values & np.uint64(63))) & np.uint64(1) == 1
+
+
+def find_runs(rest: DataFrame) -> DataFrame:
+    """Runs of 20 words that other paragraphs may hold too, in the form of ``find_pieces`` without bands.
+
+    ``rest`` has ``doc_id``, ``text`` and ``text_key``.  No run reaches over a blanked passage.
+    """
+    names = rest.sparkSession.sparkContext.broadcast(repeated_names(rest))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
             words = find_words(data, offsets)
-            first, name, content = _runs(words)
-            cell = names.value[((name & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)).astype(np.int64)]
-            known = (cell >> (name & np.uint64(63))) & np.uint64(1) == 1
+            first, name, content = _runs(words, data)
+            known = can_hold(names.value, name)
             first, content = first[known], content[known]
             if len(first):
-                yield _placed(batch, offsets, words, first, first + PASSAGE_WORDS - 1, content)
+                keys = batch.column(2).to_numpy()
+                yield _placed(batch, offsets, words, first, first + PASSAGE_WORDS - 1, content, keys=keys)
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(find, PLACE)
+    return rest.mapInArrow(find, PLACE)
 
 
 def paragraph_sets(documents: DataFrame) -> DataFrame:
@@ -221,6 +245,7 @@ def similar_paragraphs(documents: DataFrame, pieces: DataFrame, similarity: floa
     return connected_components(similar_links(buckets, sets, similarity)).withColumnRenamed("node", "content")
 
 
+@frees_shuffles
 def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Passages to remove because a document with a smaller id holds them too.
 
@@ -238,7 +263,6 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> D
     checkpoint_dir(spark)
     folder = new_run_folder(spark, "passages")
     find_pieces(documents).write.parquet(f"{folder}/pieces")
-    find_runs(documents).write.parquet(f"{folder}/runs")
     pieces = spark.read.schema(f"{PLACE}, bands array<long>").parquet(f"{folder}/pieces")
     components = similar_paragraphs(documents, pieces, similarity)
     repeated = (pieces.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -246,12 +270,33 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> D
                 .select("content", "low", "high", F.coalesce("component", "content").alias("component")).checkpoint())
     keepers = (repeated.groupBy("component").agg(F.min("low").alias("kept_doc_id"), F.max("high").alias("latest"))
                .where("kept_doc_id < latest"))
+    kept = repeated.join(keepers, "component").select("content", "kept_doc_id").checkpoint()
+    paragraphs = later_pieces(pieces.drop("bands"), kept).checkpoint()
+
+    # runs are looked for in what is left, so that each one removed stays somewhere
+    change_texts(documents.where("doc_id is not null").select("doc_id", "text"), paragraphs, blank_text, "text_key").write.parquet(
+        f"{folder}/rest")
+    rest = spark.read.schema("doc_id long, text string, text_key long").parquet(f"{folder}/rest")
+    find_runs(rest).write.parquet(f"{folder}/runs")
     runs = spark.read.schema(PLACE).parquet(f"{folder}/runs")
     first_runs = (runs.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest"))
-                  .where("kept_doc_id < latest"))
-    later = [places.join(kept.select("content", "kept_doc_id"), "content").where("doc_id > kept_doc_id").drop("content")
-             for places, kept in ((pieces.drop("bands"), repeated.join(keepers, "component")), (runs, first_runs))]
-    return merge_spans(later[0].unionByName(later[1]))
+                  .where("kept_doc_id < latest").select("content", "kept_doc_id").checkpoint())
+    return merge_spans(paragraphs.unionByName(later_pieces(runs, first_runs)))
+
+
+def later_pieces(pieces: DataFrame, kept: DataFrame) -> DataFrame:
+    """The pieces whose content an earlier document keeps; ``kept`` has ``content`` and ``kept_doc_id``.
+
+    A filter over the kept contents spares the other pieces the way to the join.
+    """
+    bits = pieces.sparkSession.sparkContext.broadcast(bit_filter(kept.select(F.col("content").alias("value"))))
+    place = pieces.columns.index("content")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(can_hold(bits.value, batch.column(place).to_numpy().view(np.uint64))))
+
+    return pieces.mapInArrow(choose, pieces.schema).join(kept, "content").where("doc_id > kept_doc_id").drop("content")
 
 
 def merge_spans(found: DataFrame) -> DataFrame:
@@ -268,29 +313,70 @@ def merge_spans(found: DataFrame) -> DataFrame:
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents without the given passages; a text may become empty, and every row and column stays."""
+    return change_texts(documents, passages, cut_text)
+
+
+def change_texts(documents: DataFrame, passages: DataFrame, change: Callable[[str | None, list[tuple[int, int]]], str | None],
+                 key_name: str | None = None) -> DataFrame:
+    """The documents with every text that has passages changed by ``change``, which gets their byte spans.
+
+    With ``key_name``, a column of that name holds the hash of the text as it was.
+    """
     spans = (passages.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("spans")))
     names = documents.columns
     place = names.index("text")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = batch.column(0).flatten()
             found = batch.column(1)
-            if found.null_count < len(found):
-                texts = columns[place].to_pylist()
-                rows = np.flatnonzero(found.is_valid())
+            keys = np.zeros(0, np.int64)
+            rows = np.arange(len(found)) if key_name else np.flatnonzero(found.is_valid())
+            if len(rows):
                 chosen = pa.RecordBatch.from_arrays([columns[place].take(pa.array(rows))], names=["text"])
                 keys = np.concatenate([find_words(data, offsets).hashes(offsets[:-1], offsets[1:])
                                        for _, data, offsets in text_chunks([chosen])]).view(np.int64)
+            if found.null_count < len(found):
+                texts = columns[place].to_pylist()
                 for row, key in zip(rows.tolist(), keys.tolist(), strict=True):
-                    texts[row] = cut_text(texts[row], [(span["start"], span["end"]) for span in found[row].as_py()
-                                                       if span["text_key"] == key])
+                    if found[row].is_valid:
+                        texts[row] = change(texts[row], [(span["start"], span["end"]) for span in found[row].as_py()
+                                                         if span["text_key"] == key])
                 columns[place] = pa.array(texts, columns[place].type)
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(keys)] if key_name else columns,
+                                             names=[*names, key_name] if key_name else names)
 
+    schema = documents.schema
+    if key_name:
+        schema = T.StructType([*schema.fields, T.StructField(key_name, T.LongType())])
     return (documents.select(F.col("doc_id").alias("cut_id"), F.struct("*").alias("row"))
             .join(spans, F.col("cut_id") == F.col("doc_id"), "left").select("row", "spans")
-            .mapInArrow(cut, documents.schema))
+            .mapInArrow(work, schema))
+
+
+def blank_text(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+    """The text with the inner words of byte spans made unreadable; words and bytes keep their places.
+
+    As many words as a run can have outside a span stay readable at its ends,
+    so that repeated words next to a settled passage are still found.
+    """
+    if not spans:
+        return text
+    raw = np.frombuffer(text.encode(), dtype=np.uint8).copy()
+    joined: list[list[int]] = []
+    for start, end in sorted(spans):
+        if joined and not ALNUM[raw[joined[-1][1]:start]].any():
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    for start, end in joined:
+        inside = ALNUM[raw[start:end]]
+        begins = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+        if len(begins) >= 2 * PASSAGE_WORDS:
+            blanked = begins[PASSAGE_WORDS - 1:1 - PASSAGE_WORDS]
+            raw[start + blanked[0]:start + begins[1 - PASSAGE_WORDS]] = BLANK
+            raw[start + blanked] = DIGIT
+    return raw.tobytes().decode()
 
 
 def cut_text(text: str | None, spans: list[tuple[int, int]]) -> str | None:
