@@ -281,7 +281,7 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> D
     runs = spark.read.schema(PLACE).parquet(f"{folder}/runs")
     first_runs = (runs.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest"))
                   .where("kept_doc_id < latest").select("content", "kept_doc_id").checkpoint())
-    return merge_spans(paragraphs.unionByName(later_pieces(runs, first_runs)))
+    return merge_spans(paragraphs.unionByName(later_pieces(runs, first_runs).checkpoint()))
 
 
 def later_pieces(pieces: DataFrame, kept: DataFrame) -> DataFrame:
