@@ -32,7 +32,7 @@ PREFIXES = (5, 6, 7, 8)
 # Terms used: in at least so many sampled texts, and this far (chi-squared) from independence of the label.
 MIN_TEXTS = 3
 MIN_CHI_SQUARED = 15.0
-MAX_TERMS = 20_000
+MAX_TERMS = 4_000
 # Terms whose pairs are looked at, and how far a pair's errors must be from chance (squared deviations); there are millions.
 PAIR_TERMS = 3_000
 MIN_PAIR_DEVIATION = 40.0
@@ -115,7 +115,7 @@ def telling_pairs(row: np.ndarray, term: np.ndarray, error: np.ndarray, size: in
 
 def fit_with_pairs(buckets: np.ndarray, alone: np.ndarray, paired: np.ndarray, row: np.ndarray, term: np.ndarray,
                    label: np.ndarray) -> FactorizationMachine:
-    """Fits the terms that matter ``alone`` first, then together with those of pairs that explain what is left.
+    """Fits the terms that matter ``alone`` roughly first, then fully with those of pairs that explain what is left.
 
     ``alone`` and ``paired`` mark which buckets may be used for either.  The
     leading eigenvectors of the pairs' matrix are the factors to begin with.
@@ -124,11 +124,11 @@ def fit_with_pairs(buckets: np.ndarray, alone: np.ndarray, paired: np.ndarray, r
         place = np.where(used, np.cumsum(used) - 1, -1)[term]
         return row[place >= 0], place[place >= 0]
 
-    machine = fit_machine(buckets[alone], *only(alone), label)
+    machine = fit_machine(buckets[alone], *only(alone), label, steps=STEPS // 4)
     pairs = telling_pairs(*only(paired), label - machine.scores(*only(alone), len(label)), int(paired.sum()))
     joined = np.flatnonzero(pairs.any(1))
     if not len(joined):
-        return machine
+        return fit_machine(buckets[alone], *only(alone), label)
     values, vectors = np.linalg.eigh(pairs[np.ix_(joined, joined)].astype(float))
     best = np.argsort(-values)[:FACTORS]
     found = np.flatnonzero(paired)[joined]
