@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.columns import round_half_up
-from pricepanel.functions.positions import with_position
+from pricepanel.functions.positions import equal_group, with_position
 from pricepanel.functions.topk import two_sided_top_k
 from pricepanel.operators.indicators import FORWARD_DAYS, forward_frame
 from pricepanel.session import checkpoint_dir
@@ -257,11 +257,7 @@ def forecast_calibration(model: PipelineModel, test: DataFrame) -> DataFrame:
     """
     scored = predict(model, test).select("card_id", "variant", "price_date", "prediction", LABEL)
     placed = with_position(scored, [F.col(c).asc() for c in ("prediction", "card_id", "variant", "price_date")])
-    size, larger = divmod(placed.count(), DECILES)
-    before = F.col("position") - 1
-    rest = before - larger * (size + 1)
-    decile = F.when(rest < 0, F.floor(before / (size + 1))).otherwise(F.floor(rest / max(size, 1)) + larger) + 1
-    return (placed.groupBy(decile.cast("long").alias("decile"))
+    return (placed.groupBy(equal_group(F.col("position"), placed.count(), DECILES).alias("decile"))
             .agg(F.count(F.lit(1)).alias("row_count"), F.avg("prediction").alias("mean_predicted"),
                  F.avg(LABEL).alias("mean_realised")))
 

@@ -16,6 +16,8 @@ from pricepanel.sources.prices import SERIES, clean_monthly, daily_to_monthly, s
 RELEASE_WINDOW_DAYS = 90
 # Rows of a set index that are sent to every task; a larger one is joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+# Two numbers closer than this are one value computed in another order.
+SAME_NUMBER = 1e-9
 
 MART_COLUMNS = [
     "card_id", "price_date", "monthly_price", "name", "set_id", "set_name", "set_release_date", "rarity",
@@ -260,3 +262,27 @@ def update_feature_mart(stored: DataFrame, changed: DataFrame, months: list, mon
     if index.count() <= BROADCAST_ROWS:
         index = F.broadcast(index)
     return attach_market_columns(attach_set_index(rows, index), prices, registry_raw, interest)
+
+
+def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the mart ``after`` that ``before`` lacks or holds with other values, with the names of those columns.
+
+    Numbers less than ``SAME_NUMBER`` apart are equal, and NULL equals only NULL.
+    """
+    key = ["card_id", "variant", "price_date"]
+    names = sorted(c for c in after.columns if c not in key)
+    types = dict(after.dtypes)
+
+    def differs(name: str) -> F.Column:
+        now, then = F.col(f"now.{name}"), F.col(f"then.{name}")
+        same = now.eqNullSafe(then)
+        if types[name] == "double":
+            same = same | F.coalesce(F.abs(now - then) < SAME_NUMBER, F.lit(False))
+        return ~same
+
+    pairs = after.select(*key, F.struct(*names).alias("now")).join(before.select(*key, F.struct(*names).alias("then")), key, "left")
+    changed = F.array_compact(F.array(*[F.when(differs(name), F.lit(name)) for name in names]))
+    is_new = F.col("then").isNull()
+    return (pairs.select(*key, F.when(is_new, "new").otherwise("changed").alias("change"),
+                         F.when(~is_new, changed).alias("changed_columns"), "now.monthly_price", "now.daily_price")
+            .filter((F.col("change") == "new") | (F.size("changed_columns") > 0)))

@@ -48,6 +48,11 @@ def paginate_catalog(spark: SparkSession, tables_dir: str, page=1, page_size=20)
     return cat.paginate_catalog(t.card_registry, t.monthly_prices, t.daily_prices, page, page_size)
 
 
+def set_pack_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cat.set_pack_values(_catalog(t), t.slot_rates)
+
+
 def card_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return cat.card_metadata(t.card_registry, t.forecast_requests)

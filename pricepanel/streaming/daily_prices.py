@@ -15,6 +15,8 @@ output folder is the stream's own, apart from batch appends.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,17 +82,27 @@ def source_path(spark: SparkSession, path: str) -> str:
 
 
 def start(spark: SparkSession, feed_path: str, registry: DataFrame, output: str, quarantine: str,
-          checkpoint: str, available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
-    """Start the stream over the landed feed files at ``feed_path`` (declared schema)."""
+          checkpoint: str, available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH,
+          after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Start the stream over the landed feed files at ``feed_path`` (declared schema).
+
+    ``after_batch`` is called with the number of each batch once its rows are
+    stored, and again if the batch is replayed.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_batch(batch, batch_id, output, quarantine)
+        if after_batch:
+            after_batch(batch_id)
+
     reader = spark.readStream.schema(schemas.CARD_FEED).option("maxFilesPerTrigger", max_files_per_trigger)
     events = price_events(reader.parquet(feed_path), registry)
-    writer = (events.writeStream.foreachBatch(lambda df, bid: store_batch(df, bid, output, quarantine))
+    writer = (events.writeStream.foreachBatch(store)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All rows that the stream has written to a table, none before its first batch."""
     if not sinks.path_exists(spark, path):
         return spark.createDataFrame([], BATCH_SCHEMA)
@@ -99,12 +111,12 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def read_output(spark: SparkSession, output: str) -> DataFrame:
     """Final rows of the stream: ``id, variant, market_price, date``."""
-    return earliest_per_key(_read_batches(spark, output)).select("id", "variant", "market_price", "date")
+    return earliest_per_key(read_batches(spark, output)).select("id", "variant", "market_price", "date")
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """Late rows the stream set aside, one row per quarantined price entry, with the batch that saw it."""
-    return _read_batches(spark, quarantine)
+    return read_batches(spark, quarantine)
 
 
 def late_landings(late: DataFrame, output: DataFrame) -> DataFrame:

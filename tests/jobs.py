@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ["catalog", "mart", "registry", "history", "search", "forecast", "jobs"]
+PLAN_MODULES = ["catalog", "mart", "registry", "history", "search", "forecast", "jobs", "monitoring"]
 
 
 def job(name: str):
