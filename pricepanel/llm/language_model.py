@@ -1,10 +1,11 @@
 """Scores texts with a hashed maximum-entropy language model.
 
-The probability of a token is that of its class, given hashed features of the
-tokens before it, times its share in the class.  The class part is a softmax
-whose weights every task updates by gradient steps over its own texts; the tasks'
-weights are then averaged by how often each saw a feature.  The share comes from
-token counts over all training texts.
+The probability of a token is a product of three parts: that of its class and
+that of its branch of the class, both given hashed features of the tokens before
+it, and its share in the branch.  Classes and branches are softmaxes that start
+from plain frequencies; every task updates their weights by gradient steps over
+its own texts, and the tasks' weights are then averaged by how often each saw a
+feature.  The shares come from token counts over all training texts.
 """
 
 from __future__ import annotations
@@ -21,13 +22,19 @@ from pyspark.sql import functions as F
 from pricepanel.llm.words import NOT_SPACE, find_words, mix, text_chunks
 from pricepanel.session import checkpoint_dir, new_run_folder
 
-# Class 0 is the end of a text; words fall into the others by their last letters.
+# Class 0 is the end of a text; words fall into the others by their last letters, and into branches by their hash.
 CLASSES = 32
-# Buckets of each of the three features: the word before, the endings of the two before, and the two before those.
-BUCKETS = 1 << 13
-FEATURES = 3
+LEAVES = CLASSES * CLASSES
+# Contexts of a class: the word before, the endings of the two before, and the two before those.
+# Contexts of a branch, each together with the class: the word before, and the one before that.
+CLASS_FEATURES, FEATURES = 3, 5
+# Each feature has this many buckets times the cube root of the training tokens, and no fewer than the least.
+BUCKETS_BY_TOKENS = 16
+LEAST_BUCKETS = 1 << 13
 BATCH_TOKENS = 16_384
 RATE = 0.5
+# Least probability that is told from 0.
+TINY = 1e-30
 # Tokens that make up at least one in so many of all tokens are sent to every task: there can be no more than that.
 FREQUENT_SHARE = 1 << 20
 # Distinct tokens a task counts before it passes them on.
@@ -41,16 +48,43 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Tokens:
-    """Tokens of a text chunk, each text closed by an end token."""
+    """Tokens of a text chunk, each text closed by an end token.
+
+    The five lowest bits of a token's number are its class, the next five its branch.
+    """
 
     row: np.ndarray
     number: np.ndarray
-    features: np.ndarray
+    ending: np.ndarray
     rows: int
 
+    def features(self, buckets: int) -> np.ndarray:
+        """Bucket of each context feature (first axis) of every token."""
+        size = len(self.row)
+        position = np.arange(size) - np.flatnonzero(np.diff(self.row, prepend=-1))[self.row]
+
+        def back(values: np.ndarray, steps: int) -> np.ndarray:
+            shifted = np.full(size, 0xFFFF, np.uint64)
+            shifted[steps:] = values[:size - steps]
+            shifted[position < steps] = 0xFFFF
+            return shifted
+
+        word, skipped = back(self.number, 1), back(self.number, 2)
+        endings = [back(self.ending, steps) for steps in (1, 2, 3)]
+        own = (self.number & np.uint64(CLASSES - 1)) * STEP
+        contexts = (word, endings[0] * STEP + endings[1], endings[1] * STEP + endings[2], word + own, skipped + own)
+        kind = np.uint16 if buckets <= 1 << 16 else np.uint32
+        return np.stack([(mix(context + np.uint64(at)) & np.uint64(buckets - 1)).astype(kind) for at, context in enumerate(contexts)])
+
+    def classes(self) -> np.ndarray:
+        return (self.number & np.uint64(CLASSES - 1)).astype(np.int64)
+
+    def branches(self) -> np.ndarray:
+        return (self.number // np.uint64(CLASSES) & np.uint64(CLASSES - 1)).astype(np.int64)
+
 
 def find_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
-    """Hash (its lowest bits are the class) and context features of every token."""
+    """Number and ending of every token."""
     words = find_words(data, offsets, NOT_SPACE)
     place = np.arange(len(words.start)) + words.row
     size = len(place) + words.rows
@@ -58,61 +92,85 @@ def find_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     last = words.hashes(np.maximum(words.end - 2, words.start), words.end) & np.uint64(0xFF)
     ending[place] = last + np.uint64(1)
     number[place] = (words.hashes() & ~np.uint64(CLASSES - 1)) | (last % np.uint64(CLASSES - 1) + np.uint64(1))
-    row = np.repeat(np.arange(words.rows), words.counts() + 1)
-    first = np.flatnonzero(np.diff(row, prepend=-1))
-    position = np.arange(size) - first[row]
-
-    def back(values: np.ndarray, steps: int) -> np.ndarray:
-        shifted = np.full(size, 0xFFFF, np.uint64)
-        shifted[steps:] = values[:size - steps]
-        shifted[position < steps] = 0xFFFF
-        return shifted
-
-    contexts = (back(number, 1), back(ending, 1) * STEP + back(ending, 2), back(ending, 2) * STEP + back(ending, 3))
-    features = np.stack([(mix(context + np.uint64(kind)) % np.uint64(BUCKETS)).astype(np.int64) + kind * BUCKETS
-                         for kind, context in enumerate(contexts)])
-    return Tokens(row, number, features, words.rows)
-
-
-def class_log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each class's probability after each context."""
-    total = weights[features[0]]
-    for feature in features[1:]:
-        total += weights[feature]
-    total -= total.max(1, keepdims=True)
-    return total - np.log(np.exp(total).sum(1, keepdims=True))
-
-
-def gradient_step(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One AdaGrad update of the weights, in place."""
-    error = np.exp(class_log_probabilities(weights, features))
-    error[np.arange(len(classes)), classes] -= 1
-    for feature in features:
-        order = np.argsort(feature, kind="stable")
-        ordered = feature[order]
-        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        slope, used = np.add.reduceat(error[order], starts), ordered[starts]
-        squares[used] += slope ** 2
-        weights[used] -= RATE * slope / np.sqrt(squares[used] + 1)
-
-
-def train_weights(documents: DataFrame) -> np.ndarray:
-    """Class weights learnt from all the given texts, each read once."""
+    return Tokens(np.repeat(np.arange(words.rows), words.counts() + 1), number, ending, words.rows)
+
+
+@dataclass
+class Model:
+    """Weights by feature, bucket and choice, on top of the logarithms of plain frequencies."""
+
+    weights: np.ndarray
+    class_logs: np.ndarray
+    branch_logs: np.ndarray
+
+    @classmethod
+    def untrained(cls, leaf_tokens: np.ndarray, buckets: int) -> Model:
+        """``leaf_tokens`` holds the number of training tokens by class and branch."""
+        counts = leaf_tokens + 1.0
+        return cls(np.zeros((FEATURES, buckets, CLASSES), np.float32), np.log(counts.sum(1)).astype(np.float32),
+                   np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32))
+
+    def choices(self, features: np.ndarray, classes: np.ndarray, branches: np.ndarray) -> list[tuple]:
+        """The two softmaxes of each token: feature numbers, weightless logarithms, and what was chosen."""
+        return [(range(CLASS_FEATURES), np.broadcast_to(self.class_logs, (len(classes), CLASSES)), classes),
+                (range(CLASS_FEATURES, FEATURES), self.branch_logs[classes], branches)]
+
+    def odds(self, kinds: range, logs: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unnormalised probability of every choice, and their sums."""
+        total = logs + self.weights[kinds[0]][features[kinds[0]]]
+        for kind in kinds[1:]:
+            total += self.weights[kind][features[kind]]
+        total -= total.max(1, keepdims=True)
+        np.exp(total, out=total)
+        return total, total.sum(1)
+
+    def log_probabilities(self, features: np.ndarray, classes: np.ndarray, branches: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each token's class and branch after its context."""
+        result = np.zeros(len(classes))
+        for kinds, logs, chosen in self.choices(features, classes, branches):
+            odds, sums = self.odds(kinds, logs, features)
+            result += np.log(np.maximum(odds[np.arange(len(chosen)), chosen], TINY) / sums)
+        return result
+
+    def learn(self, squares: np.ndarray, features: np.ndarray, classes: np.ndarray, branches: np.ndarray) -> None:
+        """One AdaGrad update of the weights."""
+        for kinds, logs, chosen in self.choices(features, classes, branches):
+            error, sums = self.odds(kinds, logs, features)
+            error /= sums[:, None]
+            error[np.arange(len(chosen)), chosen] -= 1
+            for kind in kinds:
+                order = np.argsort(features[kind], kind="stable")
+                ordered = features[kind][order]
+                starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+                slope, used = np.add.reduceat(error[order], starts), ordered[starts]
+                squares[kind][used] += slope ** 2
+                self.weights[kind][used] -= RATE * slope / np.sqrt(squares[kind][used] + 1)
+
+
+def train_model(documents: DataFrame, leaf_tokens: np.ndarray) -> Model:
+    """The model learnt from all the given texts, each read once."""
+    wanted = BUCKETS_BY_TOKENS * float(leaf_tokens.sum()) ** (1 / 3)
+    buckets = max(LEAST_BUCKETS, 1 << round(np.log2(max(wanted, 1))))
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
-        squares, seen = np.zeros_like(weights), np.zeros(len(weights), np.float32)
+        model = Model.untrained(leaf_tokens, buckets)
+        squares, seen = np.zeros_like(model.weights), np.zeros((FEATURES, buckets), np.float32)
         for _, data, offsets in text_chunks(batches):
             tokens = find_tokens(data, offsets)
-            classes = (tokens.number & np.uint64(CLASSES - 1)).astype(np.int64)
-            seen += np.bincount(tokens.features.ravel(), minlength=len(seen))
+            features, classes, branches = tokens.features(buckets), tokens.classes(), tokens.branches()
+            for kind in range(FEATURES):
+                seen[kind] += np.bincount(features[kind], minlength=buckets)
             for at in range(0, len(classes), BATCH_TOKENS):
-                gradient_step(weights, squares, tokens.features[:, at:at + BATCH_TOKENS], classes[at:at + BATCH_TOKENS])
+                part = slice(at, at + BATCH_TOKENS)
+                model.learn(squares, features[:, part], classes[part], branches[part])
         if seen.any():
-            sums = np.column_stack([weights * seen[:, None], seen])
-            blocks = [sums[at:at + BLOCK_ROWS].tobytes() for at in range(0, len(sums), BLOCK_ROWS)]
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array(range(len(blocks)), pa.int32()),
-                "tasks": pa.array([TaskContext.get().partitionId() % TASK_GROUPS] * len(blocks), pa.int32()), "sums": blocks})
+            weights, seen = model.weights.reshape(-1, CLASSES), seen.reshape(-1, 1)
+            for block, at in enumerate(range(0, len(weights), BLOCK_ROWS)):
+                part = slice(at, at + BLOCK_ROWS)
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([block], pa.int32()),
+                    "tasks": pa.array([TaskContext.get().partitionId() % TASK_GROUPS], pa.int32()),
+                    "sums": [np.column_stack([weights[part] * seen[part], seen[part]]).tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -126,11 +184,12 @@ def train_weights(documents: DataFrame) -> np.ndarray:
     schema = "block int, tasks int, sums binary"
     parts = documents.select("text").mapInArrow(learn, schema)
     summed = parts.groupBy("block", "tasks").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
-    weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
-    for row in summed.collect():
+    model = Model.untrained(leaf_tokens, buckets)
+    weights = model.weights.reshape(-1, CLASSES)
+    for row in summed.toLocalIterator():
         sums = np.frombuffer(row["sums"], np.float32).reshape(-1, CLASSES + 1)
         weights[row["block"] * BLOCK_ROWS:][:len(sums)] = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-    return weights
+    return model
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
@@ -177,26 +236,25 @@ def score_documents(documents: DataFrame) -> DataFrame:
     folder = new_run_folder(spark, "token-counts")
     count_tokens(training).write.parquet(folder)
     counts = spark.read.schema("token long, n long").parquet(folder)
-    classes = counts.groupBy(F.col("token").bitwiseAND(CLASSES - 1).alias("kind")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
-    train_tokens, distinct = sum(row["n"] for row in classes), sum(row["distinct"] for row in classes)
-    shares = np.zeros(CLASSES)
-    for row in classes:
-        shares[row["kind"]] = np.log10(row["n"] + row["distinct"] + 1)
+    leaf_tokens, leaf_words = np.zeros(LEAVES, np.int64), np.zeros(LEAVES, np.int64)
+    for leaf, n, words in counts.groupBy(F.col("token").bitwiseAND(LEAVES - 1)).agg(F.sum("n"), F.count("*")).collect():
+        leaf_tokens[leaf], leaf_words[leaf] = n, words
+    train_tokens, distinct = int(leaf_tokens.sum()), int(leaf_words.sum())
+    shares = np.log10(leaf_tokens + leaf_words + 1)
     is_frequent = F.col("n") * FREQUENT_SHARE >= train_tokens
     frequent = counts.where(is_frequent).orderBy("token").toArrow()
     known, logs = frequent["token"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0)
-    shared = spark.sparkContext.broadcast((known, logs, train_weights(training)))
+    shared = spark.sparkContext.broadcast((known, logs, train_model(training, leaf_tokens.reshape(CLASSES, CLASSES).T)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, weights = shared.value
+        known, logs, model = shared.value
         part, done = TaskContext.get().partitionId() << 40, 0
         for batch, data, offsets in text_chunks(batches):
             tokens = find_tokens(data, offsets)
-            kind = (tokens.number & np.uint64(CLASSES - 1)).astype(np.int64)
-            context = np.concatenate([class_log_probabilities(weights, tokens.features[:, at:at + BATCH_TOKENS])[
-                np.arange(len(kind[at:at + BATCH_TOKENS])), kind[at:at + BATCH_TOKENS]]
-                for at in range(0, len(kind), BATCH_TOKENS)]) / np.log(10)
+            features, classes, branches = tokens.features(model.weights.shape[1]), tokens.classes(), tokens.branches()
+            context = np.concatenate([model.log_probabilities(features[:, at:at + BATCH_TOKENS], classes[at:at + BATCH_TOKENS],
+                                                              branches[at:at + BATCH_TOKENS])
+                                      for at in range(0, len(classes), BATCH_TOKENS)]) / np.log(10)
             number = tokens.number.view(np.int64)
             place = np.minimum(np.searchsorted(known, number), max(0, len(known) - 1))
             found = known[place] == number if len(known) else np.zeros(len(number), bool)
@@ -207,7 +265,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 "n_tokens": np.bincount(tokens.row, minlength=batch.num_rows),
                 "n_known": np.bincount(tokens.row[found], minlength=batch.num_rows),
                 "counted": np.bincount(tokens.row[found], logs[place[found]], batch.num_rows).astype(np.float64),
-                "context": np.bincount(tokens.row, context - shares[kind], batch.num_rows),
+                "context": np.bincount(tokens.row, context - shares[classes + CLASSES * branches], batch.num_rows),
                 "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))})
             done += batch.num_rows
 

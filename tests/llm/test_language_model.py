@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import pricepanel.llm.language_model as module
-from pricepanel.llm.language_model import class_log_probabilities, score_documents
+from pricepanel.llm.language_model import CLASSES, FEATURES, Model, score_documents
 
 
 def sample_texts():
@@ -49,10 +49,30 @@ def test_scores(spark, monkeypatch, share):
     assert gain / sum(row.held_out for row in found) > 0.15
 
 
-def test_class_probabilities_sum_to_one():
-    weights = np.random.default_rng(0).normal(size=(50, 8)).astype(np.float32)
-    logs = class_log_probabilities(weights, np.random.default_rng(1).integers(0, 50, (3, 100)))
-    assert np.exp(logs).sum(1) == pytest.approx(np.ones(100), abs=1e-5)
+def test_probabilities_sum_to_one():
+    """Over all classes and their branches, after any context of the class."""
+    rng = np.random.default_rng(0)
+    model = Model.untrained(rng.integers(0, 1000, (CLASSES, CLASSES)), 64)
+    model.weights[:] = rng.normal(size=model.weights.shape)
+    leaf = np.arange(CLASSES * CLASSES)
+    features = np.repeat(rng.integers(0, 64, (FEATURES, 1)), len(leaf), 1)
+    assert np.exp(model.log_probabilities(features, leaf // CLASSES, leaf % CLASSES)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_words_of_a_class_follow_their_context(spark):
+    """Made-up words with one ending, so of one class, each always followed by the same other word."""
+    words = [f"w{i}en" for i in range(40)]
+    rng = random.Random(3)
+    texts = []
+    for _ in range(600):
+        at, text = rng.randrange(40), []
+        for _ in range(60):
+            text.append(words[at])
+            at = (at * 7 + 3) % 40 if rng.random() < 0.9 else rng.randrange(40)
+        texts.append(" ".join(text))
+    rows = score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)).collect()
+    gains = [(r.score - r.base_score) / r.n_tokens for r in rows if r.held_out]
+    assert min(gains) > 0.4
 
 
 def test_empty_table(spark):
