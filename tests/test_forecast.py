@@ -172,3 +172,8 @@ def test_label_options(spark):
     assert (dates(every, "train"), dates(every, "test")) == ([1, 2, 3, 4], [5, 6, 7])
     full = fc.labelled_rows(fc.price_labels(monthly, full_horizon_only=True), registered, "2025-05-01", purge_days=92)
     assert (dates(full, "train"), dates(full, "test")) == ([1], [5])
+
+
+def test_training_tasks_follow_the_cores():
+    """Few rows take few tasks, many rows one per core, and more than fit at once several per core."""
+    assert [fc.training_tasks(rows, 12) for rows in (0, 4_000, 41_000, 4_100_000, 24_600_000)] == [1, 1, 3, 12, 36]
