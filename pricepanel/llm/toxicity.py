@@ -37,6 +37,9 @@ MAX_TERMS = 4_000
 PAIR_TERMS = 3_000
 MIN_PAIR_DEVIATION = 40.0
 
+# Texts whose terms are worked on at once while fitting, which bounds the memory beside the terms themselves.
+BLOCK_TEXTS = 2_000
+
 FACTORS = 4
 STEPS = 200
 RATE = 0.05
@@ -71,11 +74,18 @@ def _margins(bias: float, weights: np.ndarray, factors: np.ndarray, row: np.ndar
     return np.clip(bias + np.bincount(row, weights[term], rows) + ((sums ** 2).sum(1) - own) / 2, -30, 30), sums
 
 
+def _blocks(row: np.ndarray, term: np.ndarray, rows: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The texts block by block: which they are, and row within the block and term of each entry; ``row`` is sorted."""
+    for at in range(0, rows, BLOCK_TEXTS):
+        low, high = np.searchsorted(row, [at, at + BLOCK_TEXTS])
+        yield slice(at, min(at + BLOCK_TEXTS, rows)), row[low:high] - at, term[low:high]
+
+
 def fit_machine(buckets: np.ndarray, row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = FACTORS,
                 steps: int = STEPS, start: np.ndarray | None = None) -> FactorizationMachine:
     """Logistic loss with shrinkage, minimised by Adam over all sampled rows at each step.
 
-    ``start`` holds factors to begin with, as many as asked for.
+    ``row`` is sorted; ``start`` holds factors to begin with, as many as asked for.
     """
     size, rows = len(buckets), len(label)
     rate = (label.sum() + 0.5) / (rows + 1)
@@ -86,13 +96,15 @@ def fit_machine(buckets: np.ndarray, row: np.ndarray, term: np.ndarray, label: n
     bias = np.array([np.log(rate / (1 - rate))])
     state = [(value, np.zeros_like(value), np.zeros_like(value)) for value in (parameters, bias)]
     for step in range(1, steps + 1 if rows else 1):
-        margins, sums = _margins(bias[0], parameters[:, 0], parameters[:, 1:], row, term, rows)
-        error = (1 / (1 + np.exp(-margins)) - label) / rows
-        slope = np.empty_like(parameters)
-        slope[:, 0] = np.bincount(term, error[row], size)
-        slope[:, 1:] = _sum_by(term, error[row][:, None] * (sums[row] - parameters[term, 1:]), size)
+        slope, total = np.zeros_like(parameters), np.zeros(1)
+        for texts, place, used in _blocks(row, term, rows):
+            margins, sums = _margins(bias[0], parameters[:, 0], parameters[:, 1:], place, used, len(label[texts]))
+            error = (1 / (1 + np.exp(-margins)) - label[texts]) / rows
+            slope[:, 0] += np.bincount(used, error[place], size)
+            slope[:, 1:] += _sum_by(used, error[place][:, None] * (sums[place] - parameters[used, 1:]), size)
+            total += error.sum()
         slope += SHRINKAGE / rows ** 0.5 * parameters
-        for (value, mean, square), gradient in zip(state, (slope, np.array([error.sum()])), strict=True):
+        for (value, mean, square), gradient in zip(state, (slope, total), strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient ** 2 - square)
             value -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-9)
@@ -110,7 +122,11 @@ def telling_pairs(row: np.ndarray, term: np.ndarray, error: np.ndarray, size: in
         sums += texts.T @ (texts * part)
         squares += texts.T @ (texts * part ** 2)
     np.fill_diagonal(sums, 0)
-    return np.where(sums ** 2 >= MIN_PAIR_DEVIATION * np.maximum(squares, 1), sums / np.maximum(squares, 1), 0)
+    np.maximum(squares, 1, out=squares)
+    chance = sums ** 2 < MIN_PAIR_DEVIATION * squares
+    sums /= squares
+    sums[chance] = 0
+    return sums
 
 
 def fit_with_pairs(buckets: np.ndarray, alone: np.ndarray, paired: np.ndarray, row: np.ndarray, term: np.ndarray,
@@ -125,7 +141,9 @@ def fit_with_pairs(buckets: np.ndarray, alone: np.ndarray, paired: np.ndarray, r
         return row[place >= 0], place[place >= 0]
 
     machine = fit_machine(buckets[alone], *only(alone), label, steps=STEPS // 4)
-    pairs = telling_pairs(*only(paired), label - machine.scores(*only(alone), len(label)), int(paired.sum()))
+    error = label - np.concatenate([machine.scores(place, used, len(label[texts]))
+                                    for texts, place, used in _blocks(*only(alone), len(label))])
+    pairs = telling_pairs(*only(paired), error, int(paired.sum()))
     joined = np.flatnonzero(pairs.any(1))
     if not len(joined):
         return fit_machine(buckets[alone], *only(alone), label)

@@ -1,6 +1,7 @@
 """Toxicity model on texts made up for the test."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -51,6 +52,17 @@ def test_pairs_count_beyond_single_terms():
     assert ((scores > 0.5) == (label > 0.5)).all()
 
 
+def test_fitting_takes_little_memory_beside_its_terms():
+    rng = np.random.default_rng(3)
+    row, label = np.repeat(np.arange(20_000), 50), (rng.random(20_000) < 0.3).astype(float)
+    term = rng.integers(0, 500, len(row))
+    tracemalloc.start()
+    machine = fit_machine(np.arange(500), row, term, label, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < row.nbytes + term.nbytes and np.isfinite(machine.weights).all()
+
+
 def test_label_that_depends_on_a_pair_alone(spark):
     """Made-up texts that are toxic if exactly one of two words occurs: neither word tells anything by itself."""
     rng = random.Random(5)
