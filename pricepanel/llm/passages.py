@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 from pricepanel.llm.components import connected_components
 from pricepanel.llm.near_duplicates import shared_buckets, similar_links
-from pricepanel.llm.shuffles import frees_shuffles
+from pricepanel.llm.shuffles import frees_shuffles, step_folder
 from pricepanel.llm.words import ALNUM, Words, find_words, mix, shingles, text_chunks
-from pricepanel.session import checkpoint_dir, new_run_folder
+from pricepanel.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -37,8 +37,10 @@ BANDS = 6
 BAND_MINIMA = 3
 # Shortest repeated passage that is removed, in words.
 PASSAGE_WORDS = 20
-# Bits of the filters that hold names and contents of repeated runs; a fuller one lets more runs be looked up, and loses none.
+# Most bits of the filters that hold names and contents of repeated runs, and bits per value where there are fewer;
+# a fuller filter lets more runs be looked up, and loses none.
 FILTER_BITS = 1 << 28
+BITS_PER_VALUE = 64
 
 SEEDS = mix(np.arange(1, BANDS * BAND_MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -180,18 +182,23 @@ def repeated_names(rest: DataFrame) -> np.ndarray:
 
 
 def bit_filter(values: DataFrame) -> np.ndarray:
-    """Bits that tell which hashes (column ``value``) can be among the given ones; its size is fixed."""
+    """Bits that tell which hashes (column ``value``) can be among the given ones; few values take a small filter."""
     bit = F.col("value").bitwiseAND(FILTER_BITS - 1)
     cells = (values.select(F.shiftright(bit, 6).cast("int").alias("cell"), F.expr("shiftleft(1L, cast(value & 63 as int))").alias("bit"))
              .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
     found = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     found[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
-    return found.view(np.uint64)
+    bits = found.view(np.uint64)
+    needed = BITS_PER_VALUE * int(np.bitwise_count(bits).sum())
+    while len(bits) > 1 and 32 * len(bits) >= needed:
+        # half as many bits: the places of the upper half fall onto the lower one
+        bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
+    return bits
 
 
 def can_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which of the hashes a ``bit_filter`` lets pass."""
-    cell = bits[((values & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)).astype(np.int64)]
+    cell = bits[((values >> np.uint64(6)) & np.uint64(len(bits) - 1)).astype(np.int64)]
     return (cell >> (values & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -259,29 +266,40 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> D
     one document stay.  NULL, empty and short texts have no passages, and
     documents without an id are left alone.
     """
+    checkpoint_dir(documents.sparkSession)
+    paragraphs = later_paragraphs(documents, similarity)
+    return merge_spans(paragraphs.unionByName(later_runs(documents, paragraphs)))
+
+
+def later_paragraphs(documents: DataFrame, similarity: float) -> DataFrame:
+    """Paragraphs and whole texts that an earlier document keeps, or one similar to them."""
+    spark = documents.sparkSession
+    with step_folder(spark, "passages") as folder:
+        find_pieces(documents).write.parquet(folder)
+        pieces = spark.read.schema(f"{PLACE}, bands array<long>").parquet(folder)
+        components = similar_paragraphs(documents, pieces, similarity)
+        repeated = (pieces.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .join(components, "content", "left").where("component is not null or low < high")
+                    .select("content", "low", "high", F.coalesce("component", "content").alias("component")).checkpoint())
+        keepers = (repeated.groupBy("component").agg(F.min("low").alias("kept_doc_id"), F.max("high").alias("latest"))
+                   .where("kept_doc_id < latest"))
+        kept = repeated.join(keepers, "component").select("content", "kept_doc_id").checkpoint()
+        return later_pieces(pieces.drop("bands"), kept).checkpoint()
+
+
+def later_runs(documents: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """Runs of words that an earlier document keeps, in what the paragraphs leave, so that each one removed stays somewhere."""
     spark = documents.sparkSession
-    checkpoint_dir(spark)
-    folder = new_run_folder(spark, "passages")
-    find_pieces(documents).write.parquet(f"{folder}/pieces")
-    pieces = spark.read.schema(f"{PLACE}, bands array<long>").parquet(f"{folder}/pieces")
-    components = similar_paragraphs(documents, pieces, similarity)
-    repeated = (pieces.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                .join(components, "content", "left").where("component is not null or low < high")
-                .select("content", "low", "high", F.coalesce("component", "content").alias("component")).checkpoint())
-    keepers = (repeated.groupBy("component").agg(F.min("low").alias("kept_doc_id"), F.max("high").alias("latest"))
-               .where("kept_doc_id < latest"))
-    kept = repeated.join(keepers, "component").select("content", "kept_doc_id").checkpoint()
-    paragraphs = later_pieces(pieces.drop("bands"), kept).checkpoint()
-
-    # runs are looked for in what is left, so that each one removed stays somewhere
-    change_texts(documents.where("doc_id is not null").select("doc_id", "text"), paragraphs, blank_text, "text_key").write.parquet(
-        f"{folder}/rest")
-    rest = spark.read.schema("doc_id long, text string, text_key long").parquet(f"{folder}/rest")
-    find_runs(rest).write.parquet(f"{folder}/runs")
-    runs = spark.read.schema(PLACE).parquet(f"{folder}/runs")
-    first_runs = (runs.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest"))
-                  .where("kept_doc_id < latest").select("content", "kept_doc_id").checkpoint())
-    return merge_spans(paragraphs.unionByName(later_pieces(runs, first_runs).checkpoint()))
+    with step_folder(spark, "passages") as folder:
+        with step_folder(spark, "passages") as rest_folder:
+            change_texts(documents.where("doc_id is not null").select("doc_id", "text"), paragraphs, blank_text,
+                         "text_key").write.parquet(rest_folder)
+            rest = spark.read.schema("doc_id long, text string, text_key long").parquet(rest_folder)
+            find_runs(rest).write.parquet(folder)
+        runs = spark.read.schema(PLACE).parquet(folder)
+        first_runs = (runs.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest"))
+                      .where("kept_doc_id < latest").select("content", "kept_doc_id").checkpoint())
+        return later_pieces(runs, first_runs).checkpoint()
 
 
 def later_pieces(pieces: DataFrame, kept: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
 """Repeated passages in texts made up for the test."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
-from pricepanel.llm.passages import find_pieces, remove_passages, repeated_passages, similar_paragraphs
+import numpy as np
+
+from pricepanel.llm.passages import bit_filter, can_hold, find_pieces, remove_passages, repeated_passages, similar_paragraphs
+from pricepanel.session import table_store
 
 RNG = random.Random(6)
 
@@ -107,3 +112,21 @@ def test_deleted_words_are_exactly_the_repeated_ones(spark):
     left = {row.doc_id: row.text.replace(",", "").split() for row in remove_passages(frame, repeated_passages(frame)).collect()}
     # a paragraph similar to an earlier one goes as a whole, and these texts hold none with a changed word
     assert left == expected
+
+
+def test_filter_is_as_small_as_its_values_allow(spark):
+    hashes = np.random.default_rng(3).integers(-2 ** 63, 2 ** 63 - 1, 21_000)
+    bits = bit_filter(spark.createDataFrame([(int(value),) for value in hashes[:1_000]], "value long"))
+    known = can_hold(bits, hashes.view(np.uint64))
+    assert bits.nbytes <= 16_384 and known[:1_000].all() and known[1_000:].mean() < 0.04
+    none = bit_filter(spark.createDataFrame([], "value long"))
+    assert not can_hold(none, hashes.view(np.uint64)).any()
+
+
+def test_no_table_of_a_step_outlives_it(spark):
+    shared = paragraph()
+    frame = spark.createDataFrame([(1, shared), (2, f"{paragraph()} {shared}"), (3, shared)], "doc_id long, text string")
+    passages = repeated_passages(frame)
+    folder = Path(urlparse(table_store(spark)).path) / "passages"
+    assert not folder.exists() or not list(folder.iterdir())
+    assert {(row.doc_id, row.kept_doc_id) for row in passages.collect()} == {(2, 1), (3, 1)}
