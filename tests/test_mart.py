@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
+from pricepanel.operators import indicators as ind
 from pricepanel.operators.mart import MART_COLUMNS
 from pricepanel.plans import mart
 
@@ -50,3 +53,14 @@ def test_stored_mart_is_built_once_per_input_version_and_equals_a_fresh_build(sp
     assert stored and sinks.versions(spark, root) == stored and second.columns == MART_COLUMNS
     fresh = mart.feature_mart_frame(spark, sf001)
     assert first.exceptAll(fresh).count() == 0 and fresh.exceptAll(first).count() == 0
+
+
+def test_averages_are_exact_and_add_up_whole_cents(spark):
+    # prices made up for the test; as doubles, 0.1 + 0.7 + 0.1 is not 0.9
+    prices = spark.createDataFrame([("a", "normal", f"2024-0{month}-01", p) for month, p in enumerate([0.1, 0.7, 0.1], 1)],
+                                   "card_id string, variant string, day string, p double").withColumn("price_date", F.to_date("day"))
+    last = prices.withColumns(ind.moving_average_columns()).orderBy(F.desc("price_date")).first()
+    assert last["price_ma_3m"] == 0.9 / 3 and last["above_ma_3m"] is False
+    assert last["price_stddev_3m"] == math.sqrt(0.12)
+    # integers add up faster than decimals
+    assert prices.select(F.expr(ind._sum_cents(ind.month_frame(3)))).dtypes[0][1] == "bigint"
